@@ -46,7 +46,7 @@ def measure_columns(raw: DataFrame, names=MEASURES) -> DataFrame:
 def normalised_line(line) -> Column:
     """A delivered line without one trailing carriage return and a leading byte-order mark."""
     c = F.col(line) if isinstance(line, str) else line
-    no_cr = F.regexp_replace(c, "\r$", "")
+    no_cr = F.regexp_replace(c, "\r\\z", "")
     return F.regexp_replace(no_cr, "^" + BYTE_ORDER_MARK, "")
 
 
