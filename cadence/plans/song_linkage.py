@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from cadence.functions.parsing import parse_measure
 from cadence.operators import linkage as lk
-from cadence.plans.song_features import ONE_D_TASKS, assigned_points, run_song_kmeans, task_points
+from cadence.operators import linkage2d as lk2
+from cadence.plans.song_features import COMBINED, ONE_D_TASKS, assigned_points, run_song_kmeans, task_points
 from cadence.sources.tables import SONGS, read_table
 
 K = 3
@@ -102,3 +103,55 @@ def method_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     return g.join(F.broadcast(totals), "task").select(
         F.col("task").alias("feature"), "kmeans_cluster", "linkage_cluster", "n", (F.col("n") / F.col("total")).alias("share")
     )
+
+
+def _combined_points(spark, d, per_track: bool) -> DataFrame:
+    raw = read_table(spark, d, SONGS)
+    if per_track:
+        raw = raw.dropDuplicates(["track_id"])
+    return task_points(raw, (COMBINED,), ("track_id",)).select(F.col("track_id").alias("id"), "x", "y")
+
+
+def linkage_combined_hotness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Three single-linkage clusters on (song hotness, artist hotness) and the least distance between each pair."""
+    _, pairs = lk2.single_linkage_2d(_combined_points(spark, tables_dir, False), K)
+    return spark.createDataFrame(pairs, PAIR_SCHEMA)
+
+
+def linkage_membership_2d(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two-dimensional single-linkage cluster of every track."""
+    membership, _ = lk2.single_linkage_2d(_combined_points(spark, tables_dir, True), K)
+    return membership.select(
+        F.col("id").alias("track_id"), F.col("x").alias("song_hotness"), F.col("y").alias("artist_hotness"), "cluster"
+    )
+
+
+ASSOCIATION_FEATURES = ("loudness", "duration", "tempo", "song_hotness")
+
+
+def combined_hotness_association(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each feature's variance explained by the two-dimensional linkage cluster (eta squared)."""
+    raw = read_table(spark, tables_dir, SONGS).dropDuplicates(["track_id"])
+    feats = [parse_measure(F.col(c)).alias(f"f_{c}") for c in ASSOCIATION_FEATURES]
+    base = raw.select(
+        F.col("track_id").alias("id"),
+        parse_measure(F.col("song_hotness")).alias("x"),
+        parse_measure(F.col("artist_hotness")).alias("y"),
+        *feats,
+    )
+    membership, _ = lk2.single_linkage_2d(base, K)
+    structs = [F.struct(F.lit(c).alias("feature"), F.col(f"f_{c}").alias("v")) for c in ASSOCIATION_FEATURES]
+    long = membership.select("cluster", F.inline(F.array(*structs)))
+    per = long.groupBy("feature", "cluster").agg(
+        F.count(F.lit(1)).alias("nc"), F.avg("v").alias("mc"), F.var_pop("v").alias("vc")
+    )
+    w = per.groupBy("feature").agg((F.sum(F.col("nc") * F.col("mc")) / F.sum("nc")).alias("m"))
+    j = per.join(w, "feature")
+    between = F.col("nc") * (F.col("mc") - F.col("m")) * (F.col("mc") - F.col("m"))
+    g = j.groupBy("feature").agg(
+        F.sum("nc").alias("n"),
+        F.count(F.lit(1)).cast("int").alias("clusters"),
+        F.sum(between).alias("ssb"),
+        F.sum(F.col("nc") * F.col("vc") + between).alias("sst"),
+    )
+    return g.select("feature", "n", "clusters", F.when(F.col("sst") > 0, F.col("ssb") / F.col("sst")).alias("eta_squared"))
