@@ -6,25 +6,73 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.functions.parsing import parse_measure
+from cadence.functions.sql import measure_sql, trimmed_sql
 from cadence.functions.text import present, strip_ws
 from cadence.operators import popularity as pop
 from cadence.sources.tables import SIMILAR, SONGS, TERMS, read_table
 
-# Reference SQL of the popularity job, over views named after the tables.
-ARTIST_POPULARITY_SQL = """
-WITH s AS (
-  SELECT artist_id,
-         avg(coalesce(CASE WHEN regexp_matches(artist_familiarity,
-               '^\\s*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\\s*$')
-               AND isfinite(TRY_CAST(trim(artist_familiarity) AS DOUBLE))
-             THEN TRY_CAST(trim(artist_familiarity) AS DOUBLE) END, 0.0)) AS familiarity,
-         count(*) AS song_count
-  FROM song_info GROUP BY artist_id),
+_FAM = measure_sql("artist_familiarity")
+_HOT = measure_sql("artist_hotness")
+_SA = trimmed_sql("artist_id")
+_SB = trimmed_sql("similar_artist_id")
+
+# Reference SQL (DuckDB, over views named after the tables) of the jobs below.
+ARTIST_FAMILIARITY_SQL = f"SELECT artist_id, avg({_FAM}) AS familiarity FROM song_info GROUP BY artist_id"
+ARTIST_SONG_COUNT_SQL = "SELECT artist_id, count(*) AS song_count FROM song_info GROUP BY artist_id"
+SIMILAR_ARTIST_COUNT_SQL = "SELECT artist_id, count(*) AS similar_count FROM similar_artist GROUP BY artist_id"
+ARTIST_POPULARITY_SQL = f"""
+WITH s AS (SELECT artist_id, avg({_FAM}) AS familiarity, count(*) AS song_count FROM song_info GROUP BY artist_id),
 e AS (SELECT artist_id, count(*) AS similar_count FROM similar_artist GROUP BY artist_id)
-SELECT s.artist_id, familiarity, song_count, similar_count,
-       familiarity * song_count * similar_count AS popularity
+SELECT s.artist_id, familiarity, song_count, similar_count, familiarity * song_count * similar_count AS popularity
 FROM s JOIN e ON s.artist_id = e.artist_id
 """
+TRENDSETTERS_SQL = f"""
+WITH p AS ({ARTIST_POPULARITY_SQL})
+SELECT CAST(row_number() OVER (ORDER BY popularity DESC, artist_id) AS INTEGER) AS rank, artist_id, popularity
+FROM p ORDER BY popularity DESC, artist_id LIMIT 30
+"""
+ARTIST_POPULARITY_DISTINCT_SQL = f"""
+WITH t AS (SELECT DISTINCT ON (track_id) * FROM song_info),
+s AS (SELECT artist_id, avg({_FAM}) AS familiarity, count(DISTINCT song_id) AS songs FROM t GROUP BY artist_id),
+e AS (SELECT {_SA} AS a, {_SB} AS b FROM similar_artist),
+m AS (SELECT a AS artist_id, count(DISTINCT b) AS "similar" FROM e
+      WHERE a IS NOT NULL AND a <> '' AND b IS NOT NULL AND b <> '' AND a <> b GROUP BY a)
+SELECT s.artist_id, familiarity, songs, m."similar", familiarity * songs * m."similar" AS popularity
+FROM s JOIN m ON s.artist_id = m.artist_id
+"""
+ARTISTS_MISSING_POPULARITY_SQL = """
+WITH a AS (SELECT artist_id FROM song_info UNION SELECT artist_id FROM similar_artist UNION SELECT artist_id FROM artist_term),
+f AS (SELECT artist_id,
+        artist_id IN (SELECT artist_id FROM song_info) AS has_songs,
+        artist_id IN (SELECT artist_id FROM similar_artist) AS has_pairs,
+        artist_id IN (SELECT artist_id FROM artist_term) AS has_terms FROM a)
+SELECT * FROM f WHERE NOT has_songs OR NOT has_pairs
+"""
+ARTIST_SUMMARY_SQL = f"""
+WITH b AS (SELECT artist_id, count(*) AS rows, count(DISTINCT track_id) AS tracks, count(DISTINCT song_id) AS songs,
+                  avg({_FAM}) AS familiarity, max({_HOT}) AS hotness FROM song_info GROUP BY artist_id),
+e AS (SELECT artist_id, count(*) AS n FROM similar_artist GROUP BY artist_id),
+t AS (SELECT artist_id, count(DISTINCT term) AS n FROM artist_term WHERE term IS NOT NULL GROUP BY artist_id)
+SELECT b.*, coalesce(e.n, 0) AS similar_rows, coalesce(t.n, 0) AS terms
+FROM b LEFT JOIN e ON b.artist_id = e.artist_id LEFT JOIN t ON b.artist_id = t.artist_id
+"""
+DANGLING_SIMILARITY_EDGES_SQL = f"""
+WITH e AS (SELECT {_SA} AS artist_id, {_SB} AS similar_artist_id FROM similar_artist),
+p AS (SELECT artist_id, similar_artist_id, count(*) AS rows FROM e
+      WHERE artist_id IS NOT NULL AND artist_id <> '' AND similar_artist_id IS NOT NULL AND similar_artist_id <> ''
+      GROUP BY ALL),
+k AS (SELECT DISTINCT {_SA} AS k FROM song_info)
+SELECT artist_id, similar_artist_id, artist_id IN (SELECT k FROM k) AS source_known,
+       similar_artist_id IN (SELECT k FROM k) AS target_known, rows
+FROM p WHERE NOT (artist_id IN (SELECT k FROM k)) OR NOT (similar_artist_id IN (SELECT k FROM k))
+"""
+TERM_ARTIST_COUNTS_SQL = (
+    "SELECT term, count(DISTINCT artist_id) AS artists, count(*) AS rows FROM artist_term WHERE term IS NOT NULL GROUP BY term"
+)
+SONGS_WITH_MANY_TRACKS_SQL = """
+SELECT song_id, count(DISTINCT track_id) AS tracks, count(*) AS rows, count(DISTINCT artist_id) AS artists
+FROM song_info WHERE song_id IS NOT NULL GROUP BY song_id HAVING count(DISTINCT track_id) > 1
+"""
 
 
 def _songs(spark, d):

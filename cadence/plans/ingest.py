@@ -12,6 +12,23 @@ from cadence.sources.tables import SIMILAR, SONG_LINES, SONGS, TERMS, read_table
 from cadence.sources.validate import split_similar, split_terms
 
 
+# Reference SQL (DuckDB, over views named after the tables) of the delivery report.
+DELIVERY_LATENESS_REPORT_SQL = r"""
+WITH l AS (SELECT DISTINCT ON (file_name, line_no) * FROM song_info_lines),
+t AS (SELECT *, regexp_replace(regexp_replace(line, '\r$', ''), '^\x{FEFF}', '') AS text FROM l),
+k AS (SELECT *, CASE WHEN starts_with(text, 'track_id;') THEN 'header'
+                     WHEN regexp_full_match(text, '\s*') THEN 'blank'
+                     WHEN len(string_split(text, ';')) <> 26 OR split_part(text, ';', 1) = '' THEN 'quarantined'
+                     ELSE 'accepted' END AS kind FROM t)
+SELECT file_name, min(sent_at) AS sent_at, min(received_at) AS first_received, max(received_at) AS last_received,
+       count(*) AS lines, count(*) FILTER (WHERE kind = 'header') AS header_lines,
+       count(*) FILTER (WHERE kind = 'blank') AS blank_lines, count(*) FILTER (WHERE kind = 'accepted') AS accepted_lines,
+       count(*) FILTER (WHERE kind = 'quarantined') AS quarantined_lines,
+       min(received_at) > min(sent_at) + INTERVAL 24 HOURS AS late
+FROM k GROUP BY file_name
+"""
+
+
 def delivered_lines(lines_raw: DataFrame) -> DataFrame:
     """Lines once per (file_name, line_no), classified; copies of a line are identical."""
     once = lines_raw.dropDuplicates(["file_name", "line_no"])

@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from cadence.functions.nearest import nearest_1d, nearest_2d
 from cadence.functions.parsing import parse_measure
+from cadence.functions.sql import measure_sql
 from cadence.plans.song_features import (
     CLUSTER_LABELS,
     COMBINED,
@@ -27,6 +28,16 @@ LOUDNESS_CENTRES = ((1, -20.0), (2, -10.0), (3, -5.0))
 HOTNESS_CENTRES = ((0, 0.0, 0.3), (1, 0.4, 0.5), (2, 0.8, 0.8))
 
 
+_LOUD = measure_sql("loudness")
+_NEAREST_LOUDNESS = (
+    f"CASE WHEN abs({_LOUD} + 20.0) <= abs({_LOUD} + 10.0) AND abs({_LOUD} + 20.0) <= abs({_LOUD} + 5.0) THEN 1 "
+    f"WHEN abs({_LOUD} + 10.0) <= abs({_LOUD} + 5.0) THEN 2 ELSE 3 END"
+)
+# Reference SQL (DuckDB, over views named after the tables) of the fixed-centre jobs.
+ASSIGN_NEAREST_1D_SQL = f"SELECT track_id, {_LOUD} AS loudness, {_NEAREST_LOUDNESS} AS cluster FROM song_info"
+UPDATE_CENTROIDS_1D_SQL = f"SELECT cluster, avg(loudness) AS centre, count(*) AS n FROM ({ASSIGN_NEAREST_1D_SQL}) GROUP BY cluster"
+
+
 def _one_feature(spark: SparkSession, tables_dir: str, feature: str) -> DataFrame:
     history, specs = run_song_kmeans(spark, tables_dir, (feature,))
     pts = assigned_points(spark, tables_dir, (feature,), history, specs)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.functions.parsing import MEASURES, is_blank, is_valid_key, is_valid_measure, parse_measure
+from cadence.functions.sql import key_sql, measure_sql
 from cadence.sources import songs as song_src
 from cadence.sources.tables import SONGS, read_table
 
@@ -13,6 +14,31 @@ from cadence.sources.tables import SONGS, read_table
 QUANTILE_MEASURES = ("duration", "loudness", "tempo", "artist_hotness", "song_hotness")
 DECILES = tuple(round(0.1 * i, 1) for i in range(1, 10))
 
+_VALID = "regexp_full_match({c}, '\\s*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\\s*') AND isfinite(TRY_CAST(regexp_replace({c}, '^\\s+|\\s+$', '', 'g') AS DOUBLE))"
+
+# Reference SQL (DuckDB, over views named after the tables) of the jobs below.
+CLEAN_SONG_MEASURES_SQL = (
+    "SELECT track_id, song_id, artist_id, artist_name, album, title, "
+    + ", ".join(f"{measure_sql(c)} AS {c}" for c in ("duration", "loudness", "tempo"))
+    + f", {key_sql('song_key')} AS song_key, "
+    + ", ".join(f"{measure_sql(c)} AS {c}" for c in ("key_confidence", "artist_familiarity", "artist_hotness", "song_hotness"))
+    + " FROM song_info"
+)
+MEASURE_PARSE_FAILURES_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column, count(*) AS rows, count(*) FILTER (WHERE {c} IS NULL) AS nulls, "
+    f"count(*) FILTER (WHERE regexp_full_match({c}, '\\s*')) AS blanks, "
+    f"count(*) FILTER (WHERE {c} IS NOT NULL AND NOT regexp_full_match({c}, '\\s*') AND NOT coalesce({ok}, false)) AS invalid, "
+    f"count(*) FILTER (WHERE coalesce({ok}, false)) AS valid FROM song_info"
+    for c, ok in [(m, _VALID.format(c=m)) for m in MEASURES]
+    + [("song_key", "regexp_full_match(song_key, '[+-]?[0-9]+') AND TRY_CAST(song_key AS INTEGER) IS NOT NULL")]
+)
+SONG_FEATURE_STATS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS feature, count(*) AS n, count(*) FILTER (WHERE NOT coalesce({_VALID.format(c=c)}, false)) AS defaulted, "
+    f"count(*) FILTER (WHERE {measure_sql(c)} = 0.0) AS zeros, min({measure_sql(c)}) AS min, max({measure_sql(c)}) AS max, "
+    f"avg({measure_sql(c)}) AS mean, stddev_pop({measure_sql(c)}) AS stddev FROM song_info"
+    for c in MEASURES
+)
+
 
 def _long_tokens(raw: DataFrame, columns) -> DataFrame:
     """``(feature, token)``: the raw tokens of several columns, one row per row and column."""
