@@ -96,20 +96,75 @@ def distinct_points(points: DataFrame) -> DataFrame:
     return points.groupBy("x", "y").agg(F.min("id").alias("node"), F.count(F.lit(1)).alias("w"))
 
 
-def spanning_tree(dp: DataFrame) -> DataFrame:
-    """Euclidean minimum spanning tree of distinct points ``(node, x, y)`` as ``(a, b, d2)``."""
+def threshold_components(dp: DataFrame, r: float) -> DataFrame:
+    """``(node, comp)``: components of the graph joining points at most ``r`` apart.
+
+    Points are put in square cells of side r/sqrt(2), so all points of one cell
+    are within r of each other and a cell is one unit. Two cells are joined
+    when a pair of their points is within r; such cells are at most two cells
+    apart, and each pair of cells is checked once (half neighbourhood).
+    """
+    side = r / math.sqrt(2.0)
+    cell = F.concat_ws(":", F.floor(F.col("x") / side).cast("string"), F.floor(F.col("y") / side).cast("string"))
+    pts = dp.select(
+        "node", "x", "y", F.floor(F.col("x") / side).alias("cx"), F.floor(F.col("y") / side).alias("cy"), cell.alias("cell")
+    ).cache()
+    offsets = [(dx, dy) for dx in range(-2, 3) for dy in range(-2, 3) if (dx, dy) > (0, 0)]
+    left = pts.select(
+        F.col("cell").alias("ca"), F.col("x").alias("lx"), F.col("y").alias("ly"),
+        F.explode(F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx, dy in offsets])).alias("o"),
+        "cx", "cy",
+    ).select("ca", "lx", "ly", (F.col("cx") + F.col("o.dx")).alias("tx"), (F.col("cy") + F.col("o.dy")).alias("ty"))
+    right = pts.select(F.col("cell").alias("cb"), F.col("x").alias("rx"), F.col("y").alias("ry"), F.col("cx").alias("tx"), F.col("cy").alias("ty"))
+    dx = F.col("lx") - F.col("rx")
+    dy = F.col("ly") - F.col("ry")
+    links = (
+        left.join(right, ["tx", "ty"])
+        .filter(dx * dx + dy * dy <= F.lit(r * r))
+        .select(F.col("ca").alias("a"), F.col("cb").alias("b"))
+        .distinct()
+    )
+    cells = pts.select(F.col("cell").alias("node")).distinct()
+    comps = connected_components(cells, links)
+    out = pts.join(comps.select(F.col("node").alias("cell"), "comp"), "cell").select("node", "comp")
+    pts.unpersist()
+    return out
+
+
+def spanning_tree(dp: DataFrame, k: int = 1):
+    """Longest edges of the Euclidean minimum spanning tree of ``(node, x, y)``.
+
+    Returns ``(labels, edges)``: ``labels`` ``(node, x, y, comp)`` gives each
+    point its component of a threshold graph with at least ``k`` components
+    (points closer than the threshold are contracted first; the tree edges
+    inside a component are all shorter than those between components), and
+    ``edges`` ``(a, b, d2)`` are the tree edges between those components.
+    """
     spark = dp.sparkSession
     stats = dp.agg(F.count(F.lit(1)).alias("n"), F.min("x"), F.max("x"), F.min("y"), F.max("y")).collect()[0]
     n = int(stats["n"])
     empty = spark.createDataFrame([], "a string, b string, d2 double")
+    base = dp.select("node", "x", "y", F.col("node").alias("comp"))
     if n <= 1:
-        return empty
+        return base, empty
     w = (stats[2] - stats[1]) or 0.0
     h = (stats[4] - stats[3]) or 0.0
     extent = max(w, h)
     area = max(w * h, (extent * extent) / n)
-    radius = max(math.sqrt(area / n), extent / n, 1e-12)
-    labels = dp.select("node", "x", "y", F.col("node").alias("comp")).checkpoint(eager=True)
+    spacing = max(math.sqrt(area / n), extent / n, 1e-12)
+    labels = None
+    r = 3.0 * spacing
+    for _ in range(8):
+        comps = threshold_components(dp.select("node", "x", "y"), r).checkpoint(eager=True)
+        if comps.select("comp").distinct().limit(k).count() >= k:
+            labels = dp.select("node", "x", "y").join(comps, "node").checkpoint(eager=True)
+            break
+        r /= 4.0
+    if labels is None:
+        labels = base.checkpoint(eager=True)
+    initial = labels
+    # points of different components are more than r apart
+    radius = 2.0 * r
     rounds = []
     for _ in range(64):
         sizes = labels.groupBy("comp").agg(F.count(F.lit(1)).alias("size"))
@@ -132,9 +187,9 @@ def spanning_tree(dp: DataFrame) -> DataFrame:
         if shortest:
             radius = max(radius, math.sqrt(shortest))
     edges = empty
-    for r in rounds:
-        edges = edges.unionByName(r)
-    return edges.distinct()
+    for e in rounds:
+        edges = edges.unionByName(e)
+    return initial, edges.distinct()
 
 
 def single_linkage_2d(points: DataFrame, k: int = 3):
@@ -145,43 +200,40 @@ def single_linkage_2d(points: DataFrame, k: int = 3):
     """
     spark = points.sparkSession
     dp = distinct_points(points).checkpoint(eager=True)
-    tree = spanning_tree(dp)
+    initial, tree = spanning_tree(dp.select("node", "x", "y"), k)
     cut = tree.orderBy(F.desc("d2"), F.desc("a"), F.desc("b")).limit(max(k - 1, 0)).collect() if k > 1 else []
     cut_keys = spark.createDataFrame([(r["a"], r["b"]) for r in cut], "a string, b string")
     kept = tree.join(cut_keys, ["a", "b"], "left_anti")
-    comps = connected_components(dp.select("node"), kept)
-    labelled = dp.join(comps, "node")
-    summary = labelled.groupBy("comp").agg(F.sum("w").alias("size")).collect()
-    # clusters are named by their least member id; the least node of a component is its least id
+    # tree edges join components of the threshold graph; lift them to component pairs
+    comp_a = initial.select(F.col("node").alias("a"), F.col("comp").alias("ca"))
+    comp_b = initial.select(F.col("node").alias("b"), F.col("comp").alias("cb"))
+    lifted = kept.join(comp_a, "a").join(comp_b, "b").select(F.col("ca").alias("a"), F.col("cb").alias("b"))
+    groups = connected_components(initial.select(F.col("comp").alias("node")).distinct(), lifted)
+    labelled = (
+        dp.join(initial.select("node", F.col("comp").alias("c0")), "node")
+        .join(groups.select(F.col("node").alias("c0"), "comp"), "c0")
+        .select("node", "x", "y", "w", "comp")
+    )
+    summary = labelled.groupBy("comp").agg(F.sum("w").alias("size"), F.min("node").alias("name")).collect()
     size = {r["comp"]: int(r["size"]) for r in summary}
-    name_of = {c: c for c in size}
-    comp_of_node = {}
-    for r in cut:
-        for nd in (r["a"], r["b"]):
-            comp_of_node[nd] = None
-    if comp_of_node:
-        for r in comps.filter(F.col("node").isin(list(comp_of_node))).collect():
-            comp_of_node[r["node"]] = r["comp"]
+    name_of = {r["comp"]: r["name"] for r in summary}
+    ends = sorted({nd for r in cut for nd in (r["a"], r["b"])})
+    comp_of_node = {r["node"]: r["comp"] for r in labelled.filter(F.col("node").isin(ends)).select("node", "comp").collect()} if ends else {}
     adjacent = {}
     for r in cut:
-        ca, cb = comp_of_node[r["a"]], comp_of_node[r["b"]]
-        adjacent[tuple(sorted((ca, cb)))] = math.sqrt(r["d2"])
-    names = sorted(size)
+        key = tuple(sorted((comp_of_node[r["a"]], comp_of_node[r["b"]])))
+        adjacent[key] = math.sqrt(r["d2"])
+    comps = sorted(size, key=lambda c: name_of[c])
     pairs = []
-    for i in range(len(names)):
-        for j in range(i + 1, len(names)):
-            a, b = names[i], names[j]
-            if (a, b) in adjacent:
-                dist = adjacent[(a, b)]
-            else:
-                dist = _cluster_distance(labelled, a, b, size)
+    for i in range(len(comps)):
+        for j in range(i + 1, len(comps)):
+            a, b = comps[i], comps[j]
+            key = tuple(sorted((a, b)))
+            dist = adjacent[key] if key in adjacent else _cluster_distance(labelled, a, b, size)
             pairs.append((name_of[a], name_of[b], size[a], size[b], dist))
-    membership = points.join(
-        F.broadcast(spark.createDataFrame(list(name_of.items()), "comp string, cluster string")).join(
-            labelled.select("x", "y", "comp"), "comp"
-        ).select("x", "y", "cluster"),
-        ["x", "y"],
-    )
+    names = spark.createDataFrame(list(name_of.items()), "comp string, cluster string")
+    mapping = labelled.select("x", "y", "comp").join(F.broadcast(names), "comp").select("x", "y", "cluster")
+    membership = points.join(mapping, ["x", "y"])
     return membership, pairs
 
 
