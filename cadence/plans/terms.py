@@ -72,9 +72,25 @@ def _final(spark: SparkSession, tables_dir: str):
     return history, rows
 
 
+# Distinct terms up to this many are broadcast when joined back to term rows.
+BROADCAST_TERMS = 500_000
+
+
+def _per_term(history, rows: DataFrame) -> DataFrame:
+    """``(term, rounds)``: each distinct term once with its cluster in every round.
+
+    The word-overlap expressions run once per distinct term, not once per row;
+    very common terms therefore cost nothing extra.
+    """
+    bags = tk.distinct_term_bags(rows)
+    per = bags.select("term", F.array(*[tk.assign_cluster(F.col("words"), st.centres) for st in history]).alias("rounds"))
+    n = bags.count()
+    return F.broadcast(per) if n <= BROADCAST_TERMS else per
+
+
 def _assigned_rows(history, rows: DataFrame) -> DataFrame:
-    last = history[-1]
-    return rows.select(tk.assign_cluster(term_words("term"), last.centres).alias("cluster"), "artist_id", "term")
+    per = _per_term(history, rows)
+    return rows.join(per, "term").select(F.element_at("rounds", -1).alias("cluster"), "artist_id", "term")
 
 
 def kmeans_commonality(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -89,13 +105,13 @@ def kmeans_commonality(spark: SparkSession, tables_dir: str, out_dir: str | None
     if not history:
         return rows.limit(0).select(F.lit(None).cast("int").alias("cluster"), "artist_id", "term")
     target = out_dir or output_dir(spark, "term-clusters")
-    words = term_words("term")
-    per_round = F.array(
-        *[F.struct(F.lit(st.round).alias("round"), tk.assign_cluster(words, st.centres).alias("cluster")) for st in history]
+    per = _per_term(history, rows)
+    joined = rows.join(per, "term")
+    all_rounds = joined.select("artist_id", "term", F.posexplode("rounds").alias("pos", "cluster")).select(
+        (F.col("pos") + 1).alias("round"), "cluster", "artist_id", "term"
     )
-    all_rounds = rows.select("artist_id", "term", F.inline(per_round)).select("round", "cluster", "artist_id", "term")
-    write_folders(all_rounds.select("round", "cluster", "artist_id", "term"), f"{target.rstrip('/')}/kmeans_commonality", ["round"])
-    return _assigned_rows(history, rows)
+    write_folders(all_rounds, f"{target.rstrip('/')}/kmeans_commonality", ["round"])
+    return joined.select(F.element_at("rounds", -1).alias("cluster"), "artist_id", "term")
 
 
 def term_cluster_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
