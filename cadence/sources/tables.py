@@ -46,6 +46,18 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spreads a scan that yields fewer partitions than the cluster has cores.
+
+    A table stored as one small file is read by one task; the per-row work
+    that follows (token parsing, per-round expressions, writing) would then
+    run on one core. Large inputs already arrive in many partitions and are
+    left alone, so this costs nothing at scale.
+    """
+    want = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(want) if df.rdd.getNumPartitions() < want else df
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """A catalogue table; callers project the columns they need so the scan prunes."""
-    return spark.read.parquet(table_path(tables_dir, name))
+    return spread(spark.read.parquet(table_path(tables_dir, name)))
