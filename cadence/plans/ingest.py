@@ -44,7 +44,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def append_new(spark: SparkSession, df: DataFrame, path: str, key: list[str]) -> None:
     """Appends the rows whose key the table at ``path`` does not hold yet."""
     if _exists(spark, path):
-        have = spark.read.parquet(path).select(*key)
+        have = spark.read.schema(df.schema).parquet(path).select(*key)
         df = df.join(have, key, "left_anti")
     df.write.mode("append").parquet(path)
 

@@ -34,7 +34,7 @@ def replace_rows(spark: SparkSession, path: str, rows: DataFrame, key: Sequence[
     if not exists(spark, path):
         new.repartition("bucket").write.mode("errorifexists").partitionBy("bucket").parquet(path)
         return
-    current = spark.read.parquet(path)
+    current = spark.read.schema(new.schema).parquet(path)
     touched = new.select("bucket").distinct()
     old = current.join(F.broadcast(touched), "bucket", "left_semi").join(new.select(*key), list(key), "left_anti")
     merged = old.unionByName(new.select(*old.columns))
@@ -52,6 +52,7 @@ def append_new_keys(spark: SparkSession, path: str, rows: DataFrame, key: Sequen
     """Appends the rows whose key the table does not hold yet; the bucket column lets the check prune."""
     new = rows.dropDuplicates(list(key)).withColumn("bucket", bucket_expr(key))
     if exists(spark, path):
-        have = spark.read.parquet(path).select("bucket", *key)
+        # the schema is given so that a table whose writes so far were empty still reads
+        have = spark.read.schema(new.schema).parquet(path).select("bucket", *key)
         new = new.join(have, ["bucket", *key], "left_anti")
     new.write.mode("append").partitionBy("bucket").parquet(path)
