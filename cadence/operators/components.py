@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cadence.session import ensure_checkpoint_dir
+
 LOCAL_LIMIT = 200_000
 
 
@@ -75,6 +77,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
 
 
 def distributed_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+    ensure_checkpoint_dir(nodes.sparkSession)
     labels = nodes.select("node", F.col("node").alias("comp")).distinct().checkpoint(eager=True)
     for _ in range(max_rounds):
         la = labels.select(F.col("node").alias("a"), F.col("comp").alias("ca"))
