@@ -194,7 +194,7 @@ def kmeans_centroid_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def kmeans_error_by_round(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Squared error, clusters used and rows moved per task and round, to judge convergence."""
+    """Squared error, clusters used and rows moved per task and round, to see how fast it converges."""
     history, _ = run_song_kmeans(spark, tables_dir, ONE_D_TASKS)
     rows = []
     for f in ONE_D_TASKS:
