@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cadence.functions.nearest import nearest_1d, nearest_2d
 from cadence.functions.parsing import parse_measure
@@ -13,7 +12,6 @@ from cadence.plans.song_features import (
     CLUSTER_LABELS,
     COMBINED,
     ONE_D_TASKS,
-    ROUNDS,
     assigned_points,
     histogram,
     run_song_kmeans,

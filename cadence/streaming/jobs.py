@@ -20,7 +20,6 @@ from cadence.plans.song_kmeans import LOUDNESS_CENTRES
 from cadence.sources import catalogue, keyed
 from cadence.sources import songs as song_src
 from cadence.sources.tables import SONG_FIELDS
-from cadence.session import work_dir
 
 LINE_SCHEMA = T.StructType(
     [
