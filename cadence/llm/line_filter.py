@@ -98,3 +98,9 @@ def quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     depleted = F.col("removed_words").isNotNull() & ((left < LEAST_WORDS) | (left < LEAST_SHARE * F.col("n_words")))
     out = measures.join(removed, id_col, "left")
     return out.select(*measures.columns, F.coalesce("removed_words", F.lit(0)).cast("long").alias("removed_words"), (~F.col("base_failed") & ~depleted).alias("kept"))
+
+
+def kept_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source") -> DataFrame:
+    """The rows of ``docs`` that the quality rules keep, with their columns unchanged."""
+    dropped = quality_rules(docs, id_col, text_col, host_col).where(~F.col("kept")).select(F.col(id_col).alias("__id"))
+    return docs.join(dropped, docs[id_col] == F.col("__id"), "left_anti")

@@ -96,3 +96,9 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         .join(t.alias("t"), F.col("s.source").eqNullSafe(F.col("t.source")))
         .select(F.col("id").alias(id_col), F.col("s.source").alias(source_col), "size", "source_size", "target", copies.alias("copies"), (copies * F.col("size")).cast("long").alias("taken"))
     )
+
+
+def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", weights: tuple[int, ...] = WEIGHTS, share: float = 1.5, most: float = 2.0) -> DataFrame:
+    """The rows of ``docs`` as often as the mix takes them, with their columns unchanged."""
+    copies = mix_sources(docs, id_col, text_col, source_col, weights, share, most).where("copies > 0").select(F.col(id_col).alias("__id"), F.col("copies").alias("__copies")).distinct()
+    return docs.join(copies, docs[id_col] == F.col("__id")).withColumn("__copy", F.explode(F.sequence(F.lit(1), "__copies"))).select(*[docs[c] for c in docs.columns])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadence.llm import content_dedup, license_scan, line_filter, mixing, packing, token_counts
+from cadence.llm import content_dedup, license_scan, line_filter, mixing, packing, pitman_yor, similarity_join, surrogates, token_counts
 from cadence.llm.text import read_documents
 
 
@@ -38,3 +38,20 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pieces of all documents packed into sequences of 4096 tokens."""
     return packing.pack(read_documents(spark, tables_dir), packing.tokenizer_file("word_bpe_49k.json"), end_id=2)
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability of every document under a model learnt from six sevenths of them."""
+    docs = read_documents(spark, tables_dir)
+    return pitman_yor.score_texts(docs, F.crc32(docs["doc_id"].cast("string")) % 7 == 2)
+
+
+def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Classes of documents that are linked by similar five-word shingles."""
+    return similarity_join.near_duplicates(read_documents(spark, tables_dir))
+
+
+def surrogate_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its personal data replaced, under the key in ``cadence.surrogates.key``."""
+    key = spark.conf.get("cadence.surrogates.key", "change me").encode()
+    return surrogates.replace_personal_data(read_documents(spark, tables_dir), key)
