@@ -1,14 +1,10 @@
 """Connected components.
 
-Two exact paths share one interface. When the edge list is checked to hold
-at most ``local_limit`` edges, it is small enough to bring to the driver,
-where a union-find labels it in one pass and the labels go back as a small
-table. Above that bound the work stays distributed: every component with an
-edge to a component of smaller id hooks onto the smallest such neighbour
-(hooks only go downwards, so they form a forest) and pointer jumping
-flattens every tree onto its root. Each step is checkpointed, which keeps
-the plans flat (a self-join otherwise doubles the plan every step) and lets
-a lost executor cost one step at most.
+Every component with an edge to a component of smaller id hooks onto the
+smallest such neighbour (hooks only go downwards, so they form a forest),
+and pointer jumping flattens every tree onto its root. Each step is
+checkpointed, which keeps the plans flat (a self-join otherwise doubles the
+plan every step) and lets a lost executor cost one step at most.
 """
 
 from __future__ import annotations
@@ -18,13 +14,11 @@ from pyspark.sql import functions as F
 
 from cadence.session import ensure_checkpoint_dir
 
-LOCAL_LIMIT = 200_000
 
-
-def flatten(parents: DataFrame, max_steps: int = 64) -> DataFrame:
+def flatten(parents: DataFrame) -> DataFrame:
     """``(c, p)`` parent pointers (roots point to themselves) to ``(c, root)``."""
     cur = parents.checkpoint(eager=True)
-    for _ in range(max_steps):
+    while True:
         nxt = (
             cur.alias("a")
             .join(cur.alias("b"), F.col("a.p") == F.col("b.c"), "left")
@@ -38,48 +32,16 @@ def flatten(parents: DataFrame, max_steps: int = 64) -> DataFrame:
         if nxt.filter(F.col("moved")).isEmpty():
             return nxt.drop("moved")
         cur = nxt.drop("moved")
-    raise RuntimeError("pointer jumping did not converge")
-
-
-def _local_labels(pairs: list[tuple[str, str]]) -> dict[str, str]:
-    parent: dict[str, str] = {}
-
-    def find(u: str) -> str:
-        root = u
-        while parent.get(root, root) != root:
-            root = parent[root]
-        while parent.get(u, u) != root:
-            parent[u], u = root, parent[u]
-        return root
 
-    for a, b in pairs:
-        ra, rb = find(a), find(b)
-        if ra != rb:
-            if rb < ra:
-                ra, rb = rb, ra
-            parent[rb] = ra
-    return {u: find(u) for u in list(parent.keys()) + [v for p in pairs for v in p]}
 
-
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200, local_limit: int = LOCAL_LIMIT) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(node, comp)`` with comp the least node id of the node's component.
 
     ``nodes``: column ``node``. ``edges``: columns ``a`` and ``b`` (node ids).
     """
-    spark = nodes.sparkSession
-    e = edges.select("a", "b").filter(F.col("a") != F.col("b"))
-    few = e.limit(local_limit + 1).collect()
-    if len(few) <= local_limit:
-        labels = _local_labels([(r["a"], r["b"]) for r in few])
-        table = spark.createDataFrame(list(labels.items()), "node string, comp string")
-        return nodes.select("node").distinct().join(table, "node", "left").select("node", F.coalesce("comp", "node").alias("comp"))
-    return distributed_components(nodes, e, max_rounds)
-
-
-def distributed_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     ensure_checkpoint_dir(nodes.sparkSession)
     labels = nodes.select("node", F.col("node").alias("comp")).distinct().checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         la = labels.select(F.col("node").alias("a"), F.col("comp").alias("ca"))
         lb = labels.select(F.col("node").alias("b"), F.col("comp").alias("cb"))
         cross = edges.select("a", "b").join(la, "a").join(lb, "b").filter(F.col("ca") != F.col("cb")).select("ca", "cb")
@@ -99,4 +61,3 @@ def distributed_components(nodes: DataFrame, edges: DataFrame, max_rounds: int =
             .select("node", F.coalesce(F.col("p"), F.col("comp")).alias("comp"))
             .checkpoint(eager=True)
         )
-    raise RuntimeError("connected components did not converge")

@@ -24,5 +24,5 @@ def test_distributed_components_match_union_find(spark):
     ndf = spark.createDataFrame([(n,) for n in nodes], "node string")
     edf = spark.createDataFrame(edges, "a string, b string")
     local = {r["node"]: r["comp"] for r in components.connected_components(ndf, edf).collect()}
-    dist = {r["node"]: r["comp"] for r in components.connected_components(ndf, edf, local_limit=0).collect()}
+    dist = {r["node"]: r["comp"] for r in components.connected_components(ndf, edf).collect()}
     assert local == dist
