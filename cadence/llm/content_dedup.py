@@ -19,13 +19,19 @@ HOT_SHARE = 1000
 RUNS = 64
 
 
+# What rows are range-partitioned by. The splitters are sampled from the start of the texts, so that the sample stays small;
+# the hash parts texts that start alike, and the run parts the copies of a hot text.
+PLACE = ("start", "hash", "run")
+
+
 def _dealt(rows: DataFrame) -> DataFrame:
-    """Adds ``run``: -1, or for a row of a hot text one of RUNS numbers drawn from its id."""
-    counts = rows.groupBy(F.xxhash64("body").alias("hot_hash")).count()
+    """Adds the columns of PLACE; ``run`` is -1, or for a row of a hot text one of RUNS numbers drawn from its id."""
+    rows = rows.withColumns({"start": F.substring("body", 1, 32), "hash": F.xxhash64("body")})
+    counts = rows.groupBy(F.col("hash").alias("hot_hash")).count()
     total = rows.agg(F.count("*").alias("total"))
     hot = counts.join(F.broadcast(total), F.col("count") * HOT_SHARE > F.col("total")).select("hot_hash")
     run = F.when(F.col("hot_hash").isNull(), F.lit(-1)).otherwise(F.pmod(F.xxhash64("id"), F.lit(RUNS))).cast("int")
-    return rows.join(F.broadcast(hot), F.xxhash64("body") == F.col("hot_hash"), "left").withColumn("run", run).drop("hot_hash")
+    return rows.join(F.broadcast(hot), F.col("hash") == F.col("hot_hash"), "left").withColumn("run", run).drop("hot_hash")
 
 
 def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: str = "min", normalise=None) -> DataFrame:
@@ -42,9 +48,9 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     best = F.min if keep == "min" else F.max
     body: Column = F.coalesce(docs[text_col], F.lit(""))
     rows = docs.select(docs[id_col].alias("id"), (normalise(body) if normalise else body).alias("body"))
-    # The range partitioning on (body, run) already holds each run together, so the window adds a sort but no shuffle.
-    run = Window.partitionBy("body", "run")
-    runs = _dealt(rows).repartitionByRange("body", "run").select(
+    # The range partitioning already holds each run together, so the window adds a sort but no shuffle.
+    run = Window.partitionBy(*PLACE, "body")
+    runs = _dealt(rows).repartitionByRange(*PLACE).select(
         "id", (F.col("run") >= 0).alias("split"), F.sha2("body", 256).alias("sha"), best("id").over(run).alias("run_keep"), F.count("*").over(run).alias("run_size")
     )
     runs = stored(runs, "content-runs")
@@ -67,6 +73,6 @@ def without_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     def first(df: DataFrame, *by: str) -> DataFrame:
         return df.withColumn("place", F.row_number().over(Window.partitionBy(*by).orderBy(order))).where("place = 1").drop("place")
 
-    plain = first(rows.where("run < 0").repartitionByRange("body"), "body")
-    split = first(first(rows.where("run >= 0").repartitionByRange("body", "run"), "body", "run"), "body")
+    plain = first(rows.where("run < 0").repartitionByRange(*PLACE), *PLACE, "body")
+    split = first(first(rows.where("run >= 0").repartitionByRange(*PLACE), *PLACE, "body"), "body")
     return plain.unionByName(split).select("row.*")
