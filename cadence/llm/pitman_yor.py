@@ -136,7 +136,7 @@ def _expand(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, Arrays]:
     if row["bucket"] < 0:
         words &= np.uint64((1 << 24) - 1)
     keys, cell = np.unique((words << LOW) | _cells(row, "contexts", "uint16"), return_inverse=True)
-    cell = np.repeat(cell, _cells(row, "texts_per_context", "uint32"))
+    cell = np.repeat(cell.astype("int32"), _cells(row, "texts_per_context", "uint32"))
     texts, times = _cells(row, "texts", "uint16"), _cells(row, "times", "uint32")
     learnt = texts % 2 == 0
     count = np.bincount(cell[learnt], times[learnt], len(keys)).astype("int64")
@@ -160,7 +160,7 @@ def _seat(count: np.ndarray, tables: np.ndarray, others: np.ndarray, parent: np.
     new = tables.copy()
     low = np.minimum(count, EXACT)
     for n in np.unique(low):
-        for at in np.array_split(np.flatnonzero(low == n), 1 + int((low == n).sum()) * int(n) // 2_000_000):
+        for at in np.array_split(np.flatnonzero(low == n), 1 + int((low == n).sum()) * int(n) // 400_000):
             k = np.arange(n)
             weight = np.cumsum(np.log((CONCENTRATION + discount * (others[at, None] + k)) * parent[at, None]), axis=1) + stirling[n, 1 : n + 1]
             weight = np.cumsum(np.exp(weight - weight.max(axis=1, keepdims=True)), axis=1)
@@ -194,26 +194,19 @@ class Model:
         unseen = 1.0 + self.root_discount * self.types
         return np.where(tables > 0, tables - self.root_discount, unseen) / (1.0 + totals.tables)
 
-    def replay(self, bucket: int, cells: Arrays) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Tables per cell and per cell's word after each sweep so far and the next; the same numbers each time."""
-        context = (cells["key"] & np.uint64(CONTEXTS - 1)).astype("int64")
-        names, word = np.unique(cells["key"] >> LOW, return_inverse=True)
-        count, tables = cells["count"], np.minimum(cells["count"], 1)
-        # A single customer always has one table.
-        several, stirling = np.flatnonzero(count > 1), _stirling(self.discount)
-
-        def of_word(totals: Totals | None) -> np.ndarray:
-            if bucket < 0:
-                return (totals.frequent if totals else self.frequent)[names.astype("int64")][word]
-            return np.bincount(word, tables, len(names))[word]
+    def replay(self, bucket: int, key: np.ndarray, count: np.ndarray, alone: np.ndarray) -> Iterator[np.ndarray]:
+        """Tables per cell after each sweep so far and the next; the same numbers each time.
 
+        Only cells of several customers are given, as a single one always has one table; ``alone`` is how many such tables the cell's word has.
+        """
+        context = (key & np.uint64(CONTEXTS - 1)).astype("int64")
+        names, word = np.unique(key >> LOW, return_inverse=True)
+        tables, stirling = np.ones(len(key), "int64"), _stirling(self.discount)
         for sweep, totals in enumerate(self.totals):
-            parent = self.root(of_word(totals), totals)
-            tables = tables.copy()
-            others = np.maximum(totals.contexts[context[several]] - tables[several], 0)
-            tables[several] = _seat(count[several], tables[several], others, parent[several], self.discount, stirling, np.random.default_rng((sweep, abs(bucket), bucket < 0)))
-            after = self.totals[sweep + 1] if sweep + 1 < len(self.totals) else None
-            yield tables, of_word(after) if after or bucket >= 0 else None
+            of_word = totals.frequent[names.astype("int64")][word] if bucket < 0 else alone + np.bincount(word, tables, len(names))[word]
+            others = np.maximum(totals.contexts[context] - tables, 0)
+            tables = _seat(count, tables, others, self.root(of_word, totals), self.discount, stirling, np.random.default_rng((sweep, abs(bucket), bucket < 0)))
+            yield tables
 
 
 def _sum_by_number(state: DataFrame, work) -> dict[int, int]:
@@ -242,69 +235,94 @@ def _dense(sums: dict[int, int], base: int, size: int) -> np.ndarray:
 
 # Where the shared sums lie among the numbers: by context, then words, then the frequent words.
 CUSTOMERS, TABLES, COUNTS, WORDS, WORD_TABLES = 0, CONTEXTS, 2 * CONTEXTS, 3 * CONTEXTS, 4 * CONTEXTS
+# What a bucket keeps for the sweeps: its cells of several customers, and sums over all its cells.
+STATE = ("key", "count", "alone", "customers", "singles", "counts", "word_counts", "word_singles")
+
+
+def _by_context(key: np.ndarray, values: np.ndarray) -> np.ndarray:
+    return np.bincount((key & np.uint64(CONTEXTS - 1)).astype("int64"), values, CONTEXTS).astype("int64")
 
 
-def _by_context(cells: Arrays, values: np.ndarray) -> np.ndarray:
-    return np.bincount((cells["key"] & np.uint64(CONTEXTS - 1)).astype("int64"), values, CONTEXTS)
+def _by_frequent_word(key: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
+    return np.bincount((key >> LOW).astype("int64"), values, size).astype("int64")
 
 
-def _by_frequent_word(cells: Arrays, values: np.ndarray, size: int) -> np.ndarray:
-    return np.bincount((cells["key"] >> LOW).astype("int64"), values, size)
+def _summary(bucket: int, cells: Arrays, frequent: int) -> dict[str, bytes]:
+    """STATE of a bucket, from the training counts of all its cells."""
+    key, count = cells["key"][cells["count"] > 0], cells["count"][cells["count"] > 0]
+    one, several = (count == 1).astype("int64"), count > 1
+    names, word, tables = np.unique(key >> LOW, return_inverse=True, return_counts=True)
+    root = [0, 0, 0] if bucket < 0 else [(tables == 1).sum(), (tables == 2).sum(), len(names)]
+    state = {"key": key[several], "count": count[several], "alone": np.bincount(word, one, len(names))[word][several], "customers": _by_context(key, count), "singles": _by_context(key, one)}
+    state |= {"counts": np.array([one.sum(), (count == 2).sum(), *root]), "word_counts": np.zeros(0), "word_singles": np.zeros(0)}
+    if bucket < 0:
+        state |= {"word_counts": _by_frequent_word(key, count, frequent), "word_singles": _by_frequent_word(key, one, frequent)}
+    return {c: v.astype("uint64" if c == "key" else "uint32").tobytes() for c, v in state.items()}
 
 
 def _learn(state: DataFrame, frequent: int) -> Model:
     """Runs the sweeps over the buckets' training counts."""
 
     def read(row: dict) -> Arrays:
-        return {"key": np.frombuffer(row["key"], "uint64"), "count": np.frombuffer(row["count"], "uint32").astype("int64")}
+        return {c: np.frombuffer(row[c], "uint64") if c == "key" else np.frombuffer(row[c], "uint32").astype("int64") for c in STATE if c in row}
 
     def first(row: dict) -> Iterator[tuple[int, np.ndarray]]:
-        cells = read(row)
-        count, one = cells["count"], np.minimum(cells["count"], 1)
-        yield CUSTOMERS, _by_context(cells, count)
-        yield TABLES, _by_context(cells, one)
-        yield COUNTS, np.array([(count == 1).sum(), (count == 2).sum(), 0, 0, 0])
+        own = read(row)
+        yield CUSTOMERS, own["customers"]
+        yield TABLES, own["singles"]
+        yield COUNTS, own["counts"]
         if row["bucket"] < 0:
-            yield WORDS, _by_frequent_word(cells, count, frequent)
-            yield WORD_TABLES, _by_frequent_word(cells, one, frequent)
-        else:
-            tables = np.unique(cells["key"][count > 0] >> LOW, return_counts=True)[1]
-            yield COUNTS, np.array([0, 0, (tables == 1).sum(), (tables == 2).sum(), len(tables)])
-
-    sums = _sum_by_number(state, first)
-    n = _dense(sums, COUNTS, 5)
-    words = _dense(sums, WORDS, frequent)
-    discounts = tuple(min(0.95, max(0.05, one / max(1, one + 2 * two))) for one, two in ((n[0], n[1]), (n[2], n[3])))
-    model = Model(_dense(sums, CUSTOMERS, CONTEXTS), words, int(n[4] + (words > 0).sum()), discounts, Totals(_dense(sums, TABLES, CONTEXTS), _dense(sums, WORD_TABLES, frequent)))
+            yield WORDS, own["word_counts"]
+            yield WORD_TABLES, own["word_singles"]
 
-    def sweep(row: dict) -> Iterator[tuple[int, np.ndarray]]:
-        cells = read(row)
-        *_, (tables, _) = model.replay(row["bucket"], cells)
-        yield TABLES, _by_context(cells, tables)
+    def added(row: dict, tables: np.ndarray, key: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        yield TABLES, _by_context(key, tables)
         if row["bucket"] < 0:
-            yield WORD_TABLES, _by_frequent_word(cells, tables, frequent)
+            yield WORD_TABLES, _by_frequent_word(key, tables, frequent)
+
+    def start(row: dict) -> Iterator[tuple[int, np.ndarray]]:
+        key = read(row)["key"]
+        return added(row, np.ones(len(key)), key)
 
+    def sweep(row: dict) -> Iterator[tuple[int, np.ndarray]]:
+        own = read(row)
+        *_, tables = model.replay(row["bucket"], own["key"], own["count"], own["alone"])
+        return added(row, tables, own["key"])
+
+    sums = _sum_by_number(state.drop("key", "count", "alone"), first)
+    n, words = _dense(sums, COUNTS, 5), _dense(sums, WORDS, frequent)
+    singles, word_singles = _dense(sums, TABLES, CONTEXTS), _dense(sums, WORD_TABLES, frequent)
+    cells = state.select("bucket", "key", "count", "alone")
+
+    def totals(work) -> Totals:
+        sums = _sum_by_number(cells, work)
+        return Totals(singles + _dense(sums, TABLES, CONTEXTS), word_singles + _dense(sums, WORD_TABLES, frequent))
+
+    discounts = tuple(min(0.95, max(0.05, one / max(1, one + 2 * two))) for one, two in ((n[0], n[1]), (n[2], n[3])))
+    model = Model(_dense(sums, CUSTOMERS, CONTEXTS), words, int(n[4] + (words > 0).sum()), discounts, totals(start))
     for _ in range(BURN_IN + SAMPLES):
-        sums = _sum_by_number(state, sweep)
-        model.totals.append(Totals(_dense(sums, TABLES, CONTEXTS), _dense(sums, WORD_TABLES, frequent)))
+        model.totals.append(totals(sweep))
     return model
 
 
 def _answers(row: dict, model: Model) -> Iterator[tuple]:
     """For each slice that asked a bucket: log10 probabilities, base scores and known words, summed by text."""
     cell, texts, times, cells = _expand(row)
-    context = (cells["key"] & np.uint64(CONTEXTS - 1)).astype("int64")
-    if row["bucket"] < 0:
-        seen = model.frequent[(cells["key"] >> LOW).astype("int64")]
-    else:
-        names, word = np.unique(cells["key"] >> LOW, return_inverse=True)
-        seen = np.bincount(word, cells["count"], len(names))[word]
+    key, count = cells["key"], cells["count"]
+    context = (key & np.uint64(CONTEXTS - 1)).astype("int64")
+    names, word = np.unique(key >> LOW, return_inverse=True)
+    often = row["bucket"] < 0
+    seen = model.frequent[names.astype("int64")][word] if often else np.bincount(word, count, len(names))[word]
+    tables, several = np.minimum(count, 1), np.flatnonzero(count > 1)
+    alone = np.bincount(word, count == 1, len(names))[word][several].astype("int64")
     chance = np.zeros(len(seen))
-    for k, (tables, of_word) in enumerate(islice(model.replay(row["bucket"], cells), BURN_IN + SAMPLES)):
+    for k, drawn in enumerate(islice(model.replay(row["bucket"], key[several], count[several], alone), BURN_IN + SAMPLES)):
         if k >= BURN_IN:
             totals = model.totals[k + 1]
+            tables[several] = drawn
+            of_word = totals.frequent[names.astype("int64")][word] if often else np.bincount(word, tables, len(names))[word]
             back = (CONCENTRATION + model.discount * totals.contexts[context]) * model.root(of_word, totals)
-            chance += (cells["count"] - model.discount * tables + back) / (CONCENTRATION + model.customers[context]) / SAMPLES
+            chance += (count - model.discount * tables + back) / (CONCENTRATION + model.customers[context]) / SAMPLES
     score, base = np.log10(chance), np.log10((seen + 1) / (model.tokens + model.types + 1))
     at = 0
     for number, asked in zip(row["slice"], row["texts"]):
@@ -334,17 +352,15 @@ def score_texts(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str
     def gather(table: pa.Table) -> pa.Table:
         """All requests to a bucket in one row, with its training counts beside them."""
         table = table.combine_chunks().sort_by("slice")
-        row = {c: table.column(c).to_pylist() for c in ("slice", *asked)} | {"bucket": table.column("bucket")[0].as_py(), "key": None, "count": None}
+        row = {c: table.column(c).to_pylist() for c in ("slice", *asked)} | {"bucket": table.column("bucket")[0].as_py(), **dict.fromkeys(STATE)}
         if row["bucket"] < SLICES:
-            cells = _expand(row)[3]
-            learnt = cells["count"] > 0
-            row |= {"key": cells["key"][learnt].tobytes(), "count": cells["count"][learnt].astype("uint32").tobytes()}
-        return pa.Table.from_pylist([row], schema=pa.schema([("bucket", pa.int64()), ("slice", pa.list_(pa.int64())), *((c, pa.list_(pa.binary())) for c in asked), ("key", pa.binary()), ("count", pa.binary())]))
+            row |= _summary(row["bucket"], _expand(row)[3], len(frequent))
+        return pa.Table.from_pylist([row], schema=pa.schema([("bucket", pa.int64()), ("slice", pa.list_(pa.int64())), *((c, pa.list_(pa.binary())) for c in asked), *((c, pa.binary()) for c in STATE)]))
 
     requests = _requests(docs, 1 + size // BUCKET_BYTES, frequent)
-    state = stored(requests.groupBy("bucket").applyInArrow(gather, "bucket long, slice array<long>, " + ", ".join(f"{c} array<binary>" for c in asked) + ", key binary, count binary"), "word-buckets")
+    state = stored(requests.groupBy("bucket").applyInArrow(gather, "bucket long, slice array<long>, " + ", ".join(f"{c} array<binary>" for c in asked) + "".join(f", {c} binary" for c in STATE)), "word-buckets")
     buckets = state.where(F.col("bucket") < SLICES)
-    model = _learn(buckets.select("bucket", "key", "count"), len(frequent))
+    model = _learn(buckets.select("bucket", *STATE), len(frequent))
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -365,7 +381,7 @@ def score_texts(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str
         n = len(ids)
         return pa.table({"id": ids, "held_out": held.astype(bool), "n_tokens": size, "n_known": sums[2].astype("int64"), "train_tokens": np.full(n, model.tokens), "base_score": sums[1], "score": sums[0]})
 
-    answers = buckets.drop("key", "count").mapInArrow(answer, "slice long, a binary, b binary, c binary, d binary").withColumn("bucket", F.lit(0).cast("long"))
+    answers = buckets.drop(*STATE).mapInArrow(answer, "slice long, a binary, b binary, c binary, d binary").withColumn("bucket", F.lit(0).cast("long"))
     own = state.where(F.col("bucket") >= SLICES).select(F.col("slice")[0].alias("slice"), *[F.col(c)[0].alias(n) for c, n in zip(asked, "abcd")], "bucket")
     scored = answers.unionByName(own).groupBy("slice").applyInArrow(add_up, "id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
     return scored.withColumnRenamed("id", id_col)

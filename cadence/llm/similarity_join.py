@@ -9,8 +9,8 @@ equal blocks. The pairs found are thinned by the Hamming distance of short
 bit sketches, a lower bound of the difference too, and the rest is compared
 in full.
 
-Equal shingle sets are one node. A node is first compared with the one
-partner it shares most blocks with; pairs within the classes that this gives
+Equal shingle sets are one node. A node is first compared with one
+partner, the best connected of those that share its blocks; pairs within the classes that this gives
 need no comparison, so a group of many near copies costs about one each.
 """
 
@@ -171,13 +171,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sets = stored(_sets(docs), "shingle-sets")
     nodes = stored(sets.where("size > 0").groupBy("node").agg(F.min("id").alias("doc"), *[F.first(c).alias(c) for c in ("size", *_sketch())]), "shingle-nodes")
 
-    by_key = Window.partitionBy("key").orderBy("node")
-    shared = _keys(docs).withColumns({"first": F.first("node").over(by_key), "before": F.lag("node").over(by_key), "next": F.lead("node").over(by_key)})
     # Keys that two different nodes hold; the rest, nearly all, end here.
-    shared = stored(shared.where("before is null or before != node").where("first != node or next != node").select("key", "node", "first"), "shared-blocks")
-
-    votes = shared.where("node != first").groupBy("node", "first").count()
-    partner = votes.groupBy("node").agg(F.max_by("first", F.struct("count", "first")).alias("b")).select(F.col("node").alias("a"), "b")
+    by_key = Window.partitionBy("key")
+    shared = _keys(docs).withColumns({"low": F.min("node").over(by_key), "high": F.max("node").over(by_key)}).where("low != high")
+    shared = stored(shared.select("key", "node").distinct(), "shared-blocks")
+
+    # Copies are alike the text they were made from, more than each other. That text shares its blocks with the most others, so it leads its keys.
+    sizes = shared.groupBy("key").agg(F.count("*").alias("holders"))
+    reach = stored(shared.join(sizes, "key").groupBy("node").agg(F.sum("holders").alias("reach")), "reach")
+    led = shared.join(reach, "node")
+    leaders = led.groupBy("key").agg(F.max_by("node", F.struct("reach", "node")).alias("leader"))
+    votes = led.join(leaders, "key").where("node != leader").groupBy("node", "leader").count()
+    partner = votes.groupBy("node").agg(F.max_by("leader", F.struct("count", "leader")).alias("b")).select(F.col("node").alias("a"), "b")
     near = stored(_linked(_close(partner, nodes), nodes, docs), "first-links")
     classes = stored(connected_components(nodes.select("node"), near), "first-classes")
 
