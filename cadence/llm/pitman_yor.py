@@ -32,7 +32,7 @@ CONTEXTS = 1 << 16
 BURN_IN, SAMPLES = 1, 3
 CONCENTRATION = 5.0
 # Text bytes per bucket, which bounds a task's memory.
-BUCKET_BYTES = 12_000_000
+BUCKET_BYTES = 6_000_000
 # Words with a larger share of all words than this are dealt by context too. They are found in a sample of about so many bytes, which only decides where they are counted.
 FREQUENT, SAMPLE_BYTES = 1 / 2000, 30_000_000
 # Up to so many customers, a word's tables are drawn from their exact distribution; further customers sit down in growing parties.

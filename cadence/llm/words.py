@@ -12,7 +12,7 @@ import xxhash
 # Lower-cases A-Z and turns the white space between words into blanks; byte by byte, so other letters stay.
 TABLE = bytes(32 if b == 32 or 9 <= b <= 13 else b + 32 if 65 <= b <= 90 else b for b in range(256))
 # Texts are taken together up to about this many bytes, which bounds the memory of one step.
-SLICE_BYTES = 8_000_000
+SLICE_BYTES = 4_000_000
 
 
 def slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
