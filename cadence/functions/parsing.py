@@ -27,7 +27,7 @@ MEASURES = (
 # A plain decimal number: sign, digits with an optional point, optional exponent.
 DECIMAL_TOKEN = r"^\s*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\s*$"
 # An integer key: optional sign and digits, no blanks.
-INTEGER_TOKEN = r"^[+-]?[0-9]+$"
+INTEGER_TOKEN = r"^[+-]?[0-9]+\z"
 BLANK_TOKEN = r"^\s*$"
 
 _INF = float("inf")

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from cadence.functions.buckets import range_bucket_sql
 
 ROWS_PER_BUCKET = 1_000_000
-MAX_BUCKETS = 4096
 
 
 def distinct_values(points: DataFrame) -> DataFrame:
@@ -37,10 +36,10 @@ def neighbour_gaps(dv: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     counts = {r["task"]: int(r["n"]) for r in dv.groupBy("task").agg(F.count(F.lit(1)).alias("n")).collect()}
     bucket_sql = []
     for task, n in counts.items():
-        b = min(MAX_BUCKETS, max(1, math.ceil(n / ROWS_PER_BUCKET)))
+        b = max(1, math.ceil(n / ROWS_PER_BUCKET))
         if b > 1:
             fr = [i / b for i in range(1, b)]
-            q = dv.filter(F.col("task") == task).agg(F.percentile_approx("x", fr, 1000).alias("q")).collect()[0]["q"]
+            q = dv.filter(F.col("task") == task).agg(F.percentile_approx("x", fr, 10 * b).alias("q")).collect()[0]["q"]
             bucket_sql.append((task, range_bucket_sql("x", q)))
     if bucket_sql:
         cases = " ".join(f"WHEN task = '{t.replace(chr(39), chr(39) * 2)}' THEN {sql}" for t, sql in bucket_sql)

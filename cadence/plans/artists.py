@@ -218,7 +218,7 @@ def songs_with_many_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return g.filter(F.col("tracks") > 1)
 
 
-def approx_distinct_songs_per_artist(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Distinct songs per artist estimated by HyperLogLog++ sketches, merged across partitions."""
+def approx_distinct_songs_per_artist(spark: SparkSession, tables_dir: str, lg_buckets: int = 14) -> DataFrame:
+    """Distinct songs per artist estimated by HyperLogLog sketches, merged across partitions; small counts are near exact."""
     s = _songs(spark, tables_dir).select("artist_id", "song_id").filter(F.col("song_id").isNotNull())
-    return s.groupBy("artist_id").agg(F.approx_count_distinct("song_id", rsd).cast("bigint").alias("songs_estimate"))
+    return s.groupBy("artist_id").agg(F.hll_sketch_estimate(F.hll_sketch_agg("song_id", lg_buckets)).cast("bigint").alias("songs_estimate"))

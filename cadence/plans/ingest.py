@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.session import output_dir
-from cadence.sources import catalogue
+from cadence.sources import catalogue, versions
 from cadence.sources import songs as song_src
 from cadence.sources.tables import SIMILAR, SONG_LINES, SONGS, TERMS, read_table
 from cadence.sources.validate import split_similar, split_terms
@@ -35,15 +35,9 @@ def delivered_lines(lines_raw: DataFrame) -> DataFrame:
     return song_src.classify_lines(once)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def append_new(spark: SparkSession, df: DataFrame, path: str, key: list[str]) -> None:
     """Appends the rows whose key the table at ``path`` does not hold yet."""
-    if _exists(spark, path):
+    if versions.exists(spark, path):
         have = spark.read.schema(df.schema).parquet(path).select(*key)
         df = df.join(have, key, "left_anti")
     df.write.mode("append").parquet(path)
@@ -65,15 +59,17 @@ def load_song_info(spark: SparkSession, tables_dir: str, out_dir: str | None = N
         append_new(spark, quarantined, f"{target}/quarantine", ["file_name", "line_no"])
     finally:
         lines.unpersist()
-    return spark.read.parquet(f"{target}/songs")
+    # The folder may hold the songs of earlier deliveries too.
+    own = read_table(spark, tables_dir, SONG_LINES).select("file_name", "line_no")
+    return spark.read.parquet(f"{target}/songs").join(own, ["file_name", "line_no"], "left_semi")
 
 
 def load_similar_artists(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validated directed pairs: ids trimmed, pairs missing an id quarantined with a reason."""
     target = out_dir or output_dir(spark, "similar-artists")
     accepted, quarantined = split_similar(read_table(spark, tables_dir, SIMILAR))
-    accepted.write.mode("errorifexists").parquet(f"{target}/edges")
-    quarantined.write.mode("errorifexists").parquet(f"{target}/quarantine")
+    versions.write_once(accepted, f"{target}/edges")
+    versions.write_once(quarantined, f"{target}/quarantine")
     return spark.read.parquet(f"{target}/edges")
 
 
@@ -81,8 +77,8 @@ def load_artist_terms(spark: SparkSession, tables_dir: str, out_dir: str | None
     """Validated terms: artist ids trimmed, rows missing artist or term quarantined with a reason."""
     target = out_dir or output_dir(spark, "artist-terms")
     accepted, quarantined = split_terms(read_table(spark, tables_dir, TERMS))
-    accepted.write.mode("errorifexists").parquet(f"{target}/terms")
-    quarantined.write.mode("errorifexists").parquet(f"{target}/quarantine")
+    versions.write_once(accepted, f"{target}/terms")
+    versions.write_once(quarantined, f"{target}/quarantine")
     return spark.read.parquet(f"{target}/terms")
 
 
@@ -109,7 +105,7 @@ def merge_song_deliveries(spark: SparkSession, tables_dir: str, out_dir: str | N
         f"{target}/quarantine",
         ["file_name", "line_no"],
     )
-    catalogue.upsert(spark, path, accepted_deliveries(lines_raw), f"{target}/_staging")
+    catalogue.upsert(spark, path, accepted_deliveries(lines_raw))
     return catalogue.read(spark, path)
 
 

@@ -67,19 +67,12 @@ def closest_song_pair(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).cache()
     try:
         dv = tracks.groupBy("x").agg(F.count(F.lit(1)).alias("c"), F.min("track_id").alias("t1")).cache()
-        dups = dv.filter(F.col("c") >= 2).select("x", "t1")
-        if not dups.isEmpty():
-            second = (
-                tracks.join(dups, "x")
-                .filter(F.col("track_id") > F.col("t1"))
-                .groupBy("x", "t1")
-                .agg(F.min("track_id").alias("t2"))
-            )
-            best = second.orderBy("t1", "t2").limit(1).select(
-                F.col("t1").alias("track_a"), F.col("t2").alias("track_b"), F.col("x").alias("loudness_a"),
-                F.col("x").alias("loudness_b"), F.lit(0.0).alias("distance"),
-            )
-            return spark.createDataFrame(best.collect(), schema)
+        # Of the tracks that share a value, the least id and the next one with the same value.
+        tie = dv.filter(F.col("c") >= 2).orderBy("t1").first()
+        if tie:
+            x, t1 = tie["x"], tie["t1"]
+            t2 = tracks.filter((F.col("x") == x) & (F.col("track_id") > t1)).agg(F.min("track_id")).first()[0]
+            return spark.createDataFrame([(t1, t2, x, x, 0.0)], schema)
         gaps = lk.neighbour_gaps(dv.select(F.lit("x").alias("task"), "x", "t1"), carry=("t1",))
         a = F.least("lo_t1", "hi_t1")
         b = F.greatest("lo_t1", "hi_t1")

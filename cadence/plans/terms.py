@@ -71,10 +71,6 @@ def _final(spark: SparkSession, tables_dir: str):
     return history, rows
 
 
-# Distinct terms up to this many are broadcast when joined back to term rows.
-BROADCAST_TERMS = 500_000
-
-
 def _per_term(history, rows: DataFrame) -> DataFrame:
     """``(term, rounds)``: each distinct term once with its cluster in every round.
 
@@ -82,9 +78,7 @@ def _per_term(history, rows: DataFrame) -> DataFrame:
     very common terms therefore cost nothing extra.
     """
     bags = tk.distinct_term_bags(rows)
-    per = bags.select("term", F.array(*[tk.assign_cluster(F.col("words"), st.centres) for st in history]).alias("rounds"))
-    n = bags.count()
-    return F.broadcast(per) if n <= BROADCAST_TERMS else per
+    return bags.select("term", F.array(*[tk.assign_cluster(F.col("words"), st.centres) for st in history]).alias("rounds"))
 
 
 def _assigned_rows(history, rows: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 OUTPUT_CONF = "cadence.output.dir"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "cadence") -> SparkSession:
+def build_session(master: str = "local[*]", shuffle_partitions: int = 200, app: str = "cadence") -> SparkSession:
     """A session with adaptive execution on and the web UI off."""
     builder = (
         SparkSession.builder.master(master)
@@ -45,6 +45,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="cadence-checkpoints-")
         spark.conf.set(CHECKPOINT_CONF, configured)
     sc.setCheckpointDir(configured)
@@ -60,10 +62,10 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
 def output_dir(spark: SparkSession, purpose: str) -> str:
     """Where a job writes its result folders.
 
-    ``cadence.output.dir`` names the root when set; otherwise a fresh folder
-    under the shared checkpoint folder is used.
+    A fresh folder for each run, under ``cadence.output.dir`` when set and
+    otherwise under the shared checkpoint folder.
     """
     root = spark.conf.get(OUTPUT_CONF, None)
     if root:
-        return os.path.join(root, purpose)
+        return os.path.join(root, f"{purpose}-{uuid.uuid4().hex[:12]}")
     return work_dir(spark, purpose)

@@ -1,39 +1,23 @@
 """The song catalogue table: one row per track, upserted by version.
 
-The table is stored as Parquet partitioned by a hash bucket of ``track_id``.
-An upsert touches only the buckets of the delivered tracks: the merged rows
-of those buckets are first written to a staging folder and then swapped in
-with dynamic partition overwrite, so untouched buckets are never rewritten
-and a batch that is run again (after a restart) gives the same table,
-because the winner of each track is decided by its version key
-``(sent_at, file_name, line_no)`` and never by arrival order.
+An upsert writes the merged catalogue as a new version of the table and then
+switches to it, so a stop on the way loses nothing. A batch that is run again
+gives the same table, because the winner of each track is decided by its
+version key ``(sent_at, file_name, line_no)`` and never by arrival order.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cadence.sources import versions
 from cadence.sources.songs import TYPED_COLUMNS
 
-BUCKETS = 64
 VERSION_COLS = ("version_sent_at", "version_file", "version_line")
 CATALOGUE_COLUMNS = TYPED_COLUMNS + ("version_sent_at",)
 
 
-def bucket_of(track_id) -> F.Column:
-    col = F.col(track_id) if isinstance(track_id, str) else track_id
-    return F.pmod(F.xxhash64(col), F.lit(BUCKETS)).cast("int")
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def initial_catalogue(typed_songs: DataFrame) -> DataFrame:
     """One row per track from typed song records whose copies are identical."""
     base = typed_songs.dropDuplicates(["track_id"])
@@ -42,14 +26,13 @@ def initial_catalogue(typed_songs: DataFrame) -> DataFrame:
         F.lit(None).cast("timestamp").alias("version_sent_at"),
         F.lit(None).cast("string").alias("version_file"),
         F.lit(None).cast("long").alias("version_line"),
-    ).withColumn("bucket", bucket_of("track_id"))
+    )
 
 
 def create(spark: SparkSession, path: str, typed_songs: DataFrame) -> None:
     """Writes the starting catalogue unless the table already exists."""
-    if _exists(spark, path):
-        return
-    initial_catalogue(typed_songs).repartition("bucket").write.mode("errorifexists").partitionBy("bucket").parquet(path)
+    if versions.latest(spark, path) is None:
+        versions.replace(initial_catalogue(typed_songs), path)
 
 
 def latest_versions(deliveries: DataFrame) -> DataFrame:
@@ -71,20 +54,17 @@ def latest_versions(deliveries: DataFrame) -> DataFrame:
     ).select(*TYPED_COLUMNS, *VERSION_COLS)
 
 
-def upsert(spark: SparkSession, path: str, deliveries: DataFrame, staging_root: str) -> None:
+def upsert(spark: SparkSession, path: str, deliveries: DataFrame) -> None:
     """Merges delivered records (typed, with sent_at, file_name, line_no) into the catalogue."""
-    winners = latest_versions(deliveries).withColumn("bucket", bucket_of("track_id"))
-    current = spark.read.parquet(path)
-    touched = winners.select("bucket").distinct()
-    old = current.join(F.broadcast(touched), "bucket", "left_semi")
+    current = versions.read(spark, path)
     key = F.struct(F.col("version_sent_at"), F.col("version_file"), F.col("version_line"))
-    both = old.select(*TYPED_COLUMNS, *VERSION_COLS, "bucket", F.lit(0).alias("src")).unionByName(
-        winners.select(*TYPED_COLUMNS, *VERSION_COLS, "bucket", F.lit(1).alias("src"))
+    both = current.select(*TYPED_COLUMNS, *VERSION_COLS, F.lit(0).alias("src")).unionByName(
+        latest_versions(deliveries).withColumn("src", F.lit(1))
     )
     # Per track keep the row with the newest version. Struct ordering puts null
     # fields first, so a catalogue row without a version loses to any delivery;
     # equal versions keep the stored row.
-    ranked = both.groupBy("bucket", "track_id").agg(
+    ranked = both.groupBy("track_id").agg(
         F.max(
             F.struct(
                 key.alias("k"),
@@ -93,17 +73,8 @@ def upsert(spark: SparkSession, path: str, deliveries: DataFrame, staging_root:
             )
         ).alias("m")
     )
-    merged = ranked.select("bucket", "track_id", "m.row.*").select(*TYPED_COLUMNS, *VERSION_COLS, "bucket")
-    staging = f"{staging_root.rstrip('/')}/upsert-{uuid.uuid4().hex[:12]}"
-    merged.repartition("bucket").write.mode("errorifexists").partitionBy("bucket").parquet(staging)
-    fresh = spark.read.parquet(staging)
-    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        fresh.select(*TYPED_COLUMNS, *VERSION_COLS, "bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
+    versions.replace(ranked.select("track_id", "m.row.*").select(*TYPED_COLUMNS, *VERSION_COLS), path)
 
 
 def read(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*CATALOGUE_COLUMNS)
+    return versions.read(spark, path).select(*CATALOGUE_COLUMNS)

@@ -1,58 +1,30 @@
-"""A keyed Parquet table updated in place, bucket by bucket.
+"""Keyed Parquet tables: replacing the rows of changed keys, and appending rows of new keys.
 
-Rows are partitioned by a hash bucket of the key. An update rewrites only
-the buckets that hold changed keys: their new content (old rows of other
-keys plus the new rows) is written to a staging folder first and then
-swapped in with dynamic partition overwrite. Replaying the same update gives
-the same table, which is what a restarted stream needs.
+Running the same update again gives the same table, which is what a
+restarted stream needs.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-BUCKETS = 64
+from cadence.sources import versions
 
 
-def bucket_expr(key: Sequence[str]) -> F.Column:
-    return F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(BUCKETS)).cast("int")
-
-
-def exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-def replace_rows(spark: SparkSession, path: str, rows: DataFrame, key: Sequence[str], staging_root: str) -> None:
+def replace_rows(spark: SparkSession, path: str, rows: DataFrame, key: Sequence[str]) -> None:
     """Rows of ``rows`` replace the rows with the same key; other rows stay."""
-    new = rows.withColumn("bucket", bucket_expr(key))
-    if not exists(spark, path):
-        new.repartition("bucket").write.mode("errorifexists").partitionBy("bucket").parquet(path)
-        return
-    current = spark.read.schema(new.schema).parquet(path)
-    touched = new.select("bucket").distinct()
-    old = current.join(F.broadcast(touched), "bucket", "left_semi").join(new.select(*key), list(key), "left_anti")
-    merged = old.unionByName(new.select(*old.columns))
-    staging = f"{staging_root.rstrip('/')}/replace-{uuid.uuid4().hex[:12]}"
-    merged.repartition("bucket").write.mode("errorifexists").partitionBy("bucket").parquet(staging)
-    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        spark.read.parquet(staging).write.mode("overwrite").partitionBy("bucket").parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
+    current = versions.read(spark, path, rows.schema)
+    if current is not None:
+        rows = current.join(rows.select(*key), list(key), "left_anti").select(*rows.columns).unionByName(rows)
+    versions.replace(rows, path)
 
 
 def append_new_keys(spark: SparkSession, path: str, rows: DataFrame, key: Sequence[str]) -> None:
-    """Appends the rows whose key the table does not hold yet; the bucket column lets the check prune."""
-    new = rows.dropDuplicates(list(key)).withColumn("bucket", bucket_expr(key))
-    if exists(spark, path):
+    """Appends the rows whose key the table does not hold yet."""
+    new = rows.dropDuplicates(list(key))
+    if versions.exists(spark, path):
         # the schema is given so that a table whose writes so far were empty still reads
-        have = spark.read.schema(new.schema).parquet(path).select("bucket", *key)
-        new = new.join(have, ["bucket", *key], "left_anti")
-    new.write.mode("append").partitionBy("bucket").parquet(path)
+        new = new.join(spark.read.schema(new.schema).parquet(path).select(*key), list(key), "left_anti")
+    new.write.mode("append").parquet(path)

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from cadence.functions.nearest import nearest_1d
 from cadence.functions.parsing import parse_measure
 from cadence.plans.song_kmeans import LOUDNESS_CENTRES
-from cadence.sources import catalogue, keyed
+from cadence.sources import catalogue, keyed, versions
 from cadence.sources import songs as song_src
 from cadence.sources.tables import SONG_FIELDS
 
@@ -63,7 +63,7 @@ def ingest_song_lines(spark: SparkSession, source: str, out_dir: str, checkpoint
         keyed.append_new_keys(spark, f"{out_dir}/quarantine", quarantined, LINE_KEY)
 
     q = _run(_source(spark, source, LINE_SCHEMA, files_per_batch), handle, ckpt, available_now)
-    return q if q is not None else spark.read.parquet(f"{out_dir}/songs").drop("bucket")
+    return q if q is not None else spark.read.parquet(f"{out_dir}/songs")
 
 
 def merge_song_lines(spark: SparkSession, source: str, catalogue_path: str, out_dir: str, checkpoint: str | None = None,
@@ -78,7 +78,7 @@ def merge_song_lines(spark: SparkSession, source: str, catalogue_path: str, out_
         accepted = song_src.parse_accepted_lines(lines, keep=("file_name", "line_no", "sent_at")).cache()
         try:
             if not accepted.isEmpty():
-                catalogue.upsert(spark, catalogue_path, accepted, f"{out_dir}/_staging")
+                catalogue.upsert(spark, catalogue_path, accepted)
         finally:
             accepted.unpersist()
 
@@ -106,14 +106,19 @@ def stream_popularity(spark: SparkSession, source: str, similar: DataFrame, out_
             "similar_count",
             (F.col("fam_sum") / F.col("song_count") * F.col("song_count") * F.col("similar_count")).alias("popularity"),
         )
-        keyed.replace_rows(spark, f"{out_dir}/popularity", rows, ["artist_id"], f"{out_dir}/_staging")
+        rows = rows.persist()  # read twice below; the stateful aggregation runs once
+        try:
+            keyed.replace_rows(spark, f"{out_dir}/popularity", rows, ["artist_id"])
+        finally:
+            rows.unpersist()
 
     writer = state.writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", ckpt)
     if available_now:
         writer.trigger(availableNow=True).start().awaitTermination()
-        if not keyed.exists(spark, f"{out_dir}/popularity"):
+        table = versions.read(spark, f"{out_dir}/popularity")
+        if table is None:
             return spark.createDataFrame([], "artist_id string, familiarity double, song_count bigint, similar_count bigint, popularity double")
-        return spark.read.parquet(f"{out_dir}/popularity").drop("bucket")
+        return table
     return writer.start()
 
 
@@ -131,4 +136,4 @@ def score_loudness(spark: SparkSession, source: str, out_dir: str, checkpoint: s
         keyed.append_new_keys(spark, f"{out_dir}/scores", scored, LINE_KEY)
 
     q = _run(_source(spark, source, LINE_SCHEMA, files_per_batch), handle, ckpt, available_now)
-    return q if q is not None else spark.read.parquet(f"{out_dir}/scores").drop("bucket")
+    return q if q is not None else spark.read.parquet(f"{out_dir}/scores")
