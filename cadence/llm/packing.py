@@ -23,7 +23,7 @@ from cadence.llm.text import stored
 from cadence.llm.token_cache import encoder
 
 # Remainders of one group; groups are packed independently.
-GROUP_PIECES = 2000
+GROUP_PIECES = 500
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
