@@ -21,6 +21,7 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,6 +45,14 @@ LOW = np.uint64(16)
 Arrays = dict[str, np.ndarray]
 
 
+def _packed(values: np.ndarray) -> bytes:
+    return zstandard.ZstdCompressor(level=1).compress(values.tobytes())
+
+
+def _unpacked(data: bytes, dtype: str) -> np.ndarray:
+    return np.frombuffer(zstandard.ZstdDecompressor().decompress(data), dtype)
+
+
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash, context class and text number of every token; each text ends with END."""
     words, counts = hashed_words(texts)
@@ -98,8 +107,8 @@ def _requests(docs: DataFrame, buckets: int, frequent: np.ndarray) -> DataFrame:
             words = k[cell] >> LOW
             word = np.flatnonzero(np.concatenate(([True], words[1:] != words[:-1])))
             yield (
-                int(of[a]), slice_id, words[word].tobytes(), np.diff(np.append(word, len(cell))).astype("uint32").tobytes(), (k[cell] & np.uint64(CONTEXTS - 1)).astype("uint16").tobytes(),
-                np.diff(np.append(cell, b - a)).astype("uint32").tobytes(), texts[a:b].tobytes(), times[a:b].astype("uint32").tobytes(),
+                int(of[a]), slice_id, _packed(words[word]), _packed(np.diff(np.append(word, len(cell))).astype("uint32")), _packed((k[cell] & np.uint64(CONTEXTS - 1)).astype("uint16")),
+                _packed(np.diff(np.append(cell, b - a)).astype("uint32")), _packed(texts[a:b]), _packed(times[a:b].astype("uint32")),
             )
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,7 +125,7 @@ def _requests(docs: DataFrame, buckets: int, frequent: np.ndarray) -> DataFrame:
                     place = np.searchsorted(frequent, words)
                     often = np.isin(words, frequent)
                     size = np.bincount(texts, minlength=len(batch))
-                    rows = [(SLICES + number, number, batch.column(0).to_numpy().tobytes(), held_out.tobytes(), size.tobytes(), b"", b"", b"")]
+                    rows = [(SLICES + number, number, _packed(batch.column(0).to_numpy()), _packed(held_out), _packed(size), b"", b"", b"")]
                     rows += grouped((words[~often] << LOW) | contexts[~often], texts[~often], held_out, lambda k: ((k >> np.uint64(32)) * n) >> np.uint64(32), number)
                     # Frequent words go by their number, into buckets of their own by context.
                     own = (contexts[often] * n) >> LOW
@@ -127,7 +136,7 @@ def _requests(docs: DataFrame, buckets: int, frequent: np.ndarray) -> DataFrame:
 
 
 def _cells(row: dict, column: str, dtype: str) -> np.ndarray:
-    return np.frombuffer(b"".join(row[column]), dtype)
+    return np.concatenate([_unpacked(part, dtype) for part in row[column]])
 
 
 def _expand(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, Arrays]:
@@ -257,14 +266,14 @@ def _summary(bucket: int, cells: Arrays, frequent: int) -> dict[str, bytes]:
     state |= {"counts": np.array([one.sum(), (count == 2).sum(), *root]), "word_counts": np.zeros(0), "word_singles": np.zeros(0)}
     if bucket < 0:
         state |= {"word_counts": _by_frequent_word(key, count, frequent), "word_singles": _by_frequent_word(key, one, frequent)}
-    return {c: v.astype("uint64" if c == "key" else "uint32").tobytes() for c, v in state.items()}
+    return {c: _packed(v.astype("uint64" if c == "key" else "uint32")) for c, v in state.items()}
 
 
 def _learn(state: DataFrame, frequent: int) -> Model:
     """Runs the sweeps over the buckets' training counts."""
 
     def read(row: dict) -> Arrays:
-        return {c: np.frombuffer(row[c], "uint64") if c == "key" else np.frombuffer(row[c], "uint32").astype("int64") for c in STATE if c in row}
+        return {c: _unpacked(row[c], "uint64") if c == "key" else _unpacked(row[c], "uint32").astype("int64") for c in STATE if c in row}
 
     def first(row: dict) -> Iterator[tuple[int, np.ndarray]]:
         own = read(row)
@@ -326,7 +335,7 @@ def _answers(row: dict, model: Model) -> Iterator[tuple]:
     score, base = np.log10(chance), np.log10((seen + 1) / (model.tokens + model.types + 1))
     at = 0
     for number, asked in zip(row["slice"], row["texts"]):
-        part = slice(at, at := at + len(asked) // 2)
+        part = slice(at, at := at + len(_unpacked(asked, "uint16")))
         who, place = np.unique(texts[part], return_inverse=True)
         c, n = cell[part], times[part]
         sums = [np.bincount(place, n * v[c], len(who)) for v in (score, base, seen > 0)]
@@ -358,7 +367,7 @@ def score_texts(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str
         return pa.Table.from_pylist([row], schema=pa.schema([("bucket", pa.int64()), ("slice", pa.list_(pa.int64())), *((c, pa.list_(pa.binary())) for c in asked), *((c, pa.binary()) for c in STATE)]))
 
     requests = _requests(docs, 1 + size // BUCKET_BYTES, frequent)
-    state = stored(requests.groupBy("bucket").applyInArrow(gather, "bucket long, slice array<long>, " + ", ".join(f"{c} array<binary>" for c in asked) + "".join(f", {c} binary" for c in STATE)), "word-buckets")
+    state = stored(requests.groupBy("bucket").applyInArrow(gather, "bucket long, slice array<long>, " + ", ".join(f"{c} array<binary>" for c in asked) + "".join(f", {c} binary" for c in STATE)), "word-buckets", compression="none")
     buckets = state.where(F.col("bucket") < SLICES)
     model = _learn(buckets.select("bucket", *STATE), len(frequent))
 
@@ -372,7 +381,7 @@ def score_texts(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str
         """Adds the buckets' answers for each text of a slice."""
         rows = table.sort_by("bucket").select(["bucket", "a", "b", "c", "d"]).to_pylist()
         own = rows.pop()
-        ids, held, size = (np.frombuffer(own[c], "int64") for c in "abc")
+        ids, held, size = (_unpacked(own[c], "int64") for c in "abc")
         sums = np.zeros((3, len(ids)))
         for row in rows:
             who = np.frombuffer(row["a"], "uint16")

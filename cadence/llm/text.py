@@ -36,12 +36,12 @@ def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(os.path.join(tables_dir, "documents.parquet"))
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
+def stored(df: DataFrame, purpose: str, compression: str = "snappy") -> DataFrame:
     """Writes a table into the shared work folder and reads it back.
 
     Later steps then start from files that every executor can reach, instead
     of repeating the work behind ``df`` or losing it with an executor.
     """
     path = f"{work_dir(df.sparkSession, purpose)}/table"
-    df.write.parquet(path)
+    df.write.option("compression", compression).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
