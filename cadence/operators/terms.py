@@ -28,7 +28,7 @@ from cadence.functions.words import bag_intersection_size, python_words, term_wo
 class TermRound:
     round: int
     centres: dict[int, list[str]]  # bags used to assign in this round
-    members: dict[int, int] = field(default_factory=dict)  # distinct terms received
+    members: dict[int, int] = field(default_factory=dict)  # term rows received
 
 
 def term_rows(terms_raw: DataFrame) -> DataFrame:
@@ -63,10 +63,13 @@ def assign_cluster(words: Column, centres: dict[int, list[str]]) -> Column:
 def update_centres(assigned: DataFrame) -> tuple[dict[int, list[str]], dict[int, int]]:
     """Multiset intersection of the bags of each cluster's member terms.
 
-    ``assigned`` has ``term``, ``words`` and ``cluster`` with each term once.
-    Returns the new bags and the number of member terms per cluster.
+    ``assigned`` has ``term``, ``words``, ``rows`` and ``cluster`` with each term once.
+    Returns the new bags and the number of member rows per cluster.
     """
-    members = assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("m"))
+    members = assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("m"), F.sum("rows").alias("rows")).collect()
+    if not members:
+        return {}, {}
+    terms = F.create_map(*[F.lit(int(v)) for r in members for v in (r["cluster"], r["m"])])
     per_word = (
         assigned.select("cluster", "term", F.explode("words").alias("word"))
         .groupBy("cluster", "term", "word")
@@ -74,8 +77,8 @@ def update_centres(assigned: DataFrame) -> tuple[dict[int, list[str]], dict[int,
         .groupBy("cluster", "word")
         .agg(F.count(F.lit(1)).alias("n_with"), F.min("cnt").alias("least"))
     )
-    common = per_word.join(F.broadcast(members), "cluster").filter(F.col("n_with") == F.col("m"))
-    counts = {int(r["cluster"]): int(r["m"]) for r in members.collect()}
+    common = per_word.filter(F.col("n_with") == terms[F.col("cluster")])
+    counts = {int(r["cluster"]): int(r["rows"]) for r in members}
     bags: dict[int, list[str]] = {c: [] for c in counts}
     for r in common.select("cluster", "word", "least").collect():
         bags[int(r["cluster"])].extend([r["word"]] * int(r["least"]))
@@ -98,9 +101,10 @@ def run_term_kmeans(rows: DataFrame, seeds: Sequence[tuple[int, str, str, float]
         for r in range(1, rounds + 1):
             if not centres:
                 break
-            assigned = bags.select("term", "words", assign_cluster(F.col("words"), centres).alias("cluster"))
+            assigned = bags.select("term", "words", "rows", assign_cluster(F.col("words"), centres).alias("cluster")).cache()
             state = TermRound(r, dict(centres))
             new_centres, counts = update_centres(assigned)
+            assigned.unpersist()
             state.members = counts
             history.append(state)
             if r < rounds:

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cadence.plans.song_features import ONE_D_TASKS, cluster_songs, track_labels
 from cadence.session import output_dir
-from cadence.sources import catalogue, versions
+from cadence.sources import catalogue, delimited, versions
 from cadence.sources import songs as song_src
-from cadence.sources.tables import SIMILAR, SONG_LINES, SONGS, TERMS, read_table
+from cadence.sources.tables import SIMILAR, SONG_FILES, SONG_LINES, SONGS, TERMS, read_table
 from cadence.sources.validate import split_similar, split_terms
 
 
@@ -28,6 +29,19 @@ SELECT file_name, min(sent_at) AS sent_at, min(received_at) AS first_received, m
 FROM k GROUP BY file_name
 """
 
+DELIVERY_COMPLETENESS_SQL = """
+WITH m AS (SELECT file_name, any_value(line_count) AS expected FROM song_info_files GROUP BY file_name),
+l AS (SELECT DISTINCT file_name, line_no FROM song_info_lines),
+c AS (SELECT file_name, any_value(expected) AS expected_lines, count(line_no) AS received_lines,
+             count(*) FILTER (WHERE line_no BETWEEN 1 AND expected) AS numbered
+      FROM m FULL JOIN l USING (file_name) GROUP BY file_name)
+SELECT file_name, expected_lines, received_lines, greatest(expected_lines, 0) - numbered AS missing_lines,
+       CASE WHEN received_lines = 0 THEN 'absent' WHEN expected_lines IS NULL THEN 'unannounced'
+            WHEN greatest(expected_lines, 0) > numbered THEN 'incomplete'
+            WHEN received_lines > expected_lines THEN 'surplus' ELSE 'complete' END AS status
+FROM (SELECT file_name, expected_lines, received_lines, CASE WHEN expected_lines IS NOT NULL THEN numbered END AS numbered FROM c)
+"""
+
 
 def delivered_lines(lines_raw: DataFrame) -> DataFrame:
     """Lines once per (file_name, line_no), classified; copies of a line are identical."""
@@ -124,3 +138,75 @@ def delivery_lateness_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     late = F.col("first_received") > F.col("sent_at") + F.expr("INTERVAL 24 HOURS")
     return g.withColumn("late", late)
+
+
+def delivery_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every announced or delivered file with the lines expected, received and missing, and what that makes it.
+
+    ``absent`` files sent no line, ``unannounced`` ones have no line count in
+    the manifest; others are ``incomplete``, ``surplus`` or ``complete``.
+    """
+    manifest = read_table(spark, tables_dir, SONG_FILES).groupBy("file_name").agg(F.max("line_count").alias("expected"))
+    arrived = read_table(spark, tables_dir, SONG_LINES).select("file_name", "line_no").distinct()
+    files = manifest.join(arrived, "file_name", "full").groupBy("file_name").agg(
+        F.max("expected").alias("expected_lines"),
+        F.count("line_no").alias("received_lines"),
+        F.count_if(F.col("line_no").between(F.lit(1), F.col("expected"))).alias("numbered"),
+    )
+    missing = F.when(F.col("expected_lines").isNotNull(), F.greatest("expected_lines", F.lit(0)) - F.col("numbered"))
+    status = (
+        F.when(F.col("received_lines") == 0, "absent")
+        .when(F.col("expected_lines").isNull(), "unannounced")
+        .when(F.col("missing_lines") > 0, "incomplete")
+        .when(F.col("received_lines") > F.col("expected_lines"), "surplus")
+        .otherwise("complete")
+    )
+    return files.withColumn("missing_lines", missing).select("file_name", "expected_lines", "received_lines", "missing_lines", status.alias("status"))
+
+
+def import_text_files(spark: SparkSession, songs: str, similar: str, terms: str, out_dir: str | None = None) -> DataFrame:
+    """Imports folders of ';' text files of songs, similar artists and artist terms, each file with a header line.
+
+    Writes typed tables to ``<out>/songs``, ``similar_artists`` and
+    ``artist_terms``, and song lines without 26 fields or without a track id
+    to ``<out>/quarantine`` with a reason. Returns one row per accepted line:
+    ``source``, ``artist_id``, ``item`` (track, similar artist or term) and,
+    for songs, the measures.
+    """
+    target = out_dir or output_dir(spark, "text-import")
+    accepted, quarantined = delimited.song_records(delimited.read_lines(spark, songs))
+    tables = {
+        "songs": accepted,
+        "quarantine": quarantined,
+        "similar_artists": delimited.first_fields(delimited.read_lines(spark, similar), ("artist_id", "similar_artist_id")),
+        "artist_terms": delimited.first_fields(delimited.read_lines(spark, terms), ("artist_id", "term")),
+    }
+    for name, table in tables.items():
+        versions.write_once(table, f"{target}/{name}")
+    measures = ("duration", "loudness", "tempo", "artist_familiarity", "artist_hotness", "song_hotness")
+    items = {"songs": "track_id", "similar_artists": "similar_artist_id", "artist_terms": "term"}
+    parts = [
+        spark.read.parquet(f"{target}/{name}").select(
+            F.lit(name).alias("source"), "artist_id", F.col(item).alias("item"), *[F.col(m) if name == "songs" else F.lit(None).cast("double").alias(m) for m in measures]
+        )
+        for name, item in items.items()
+    ]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def recluster_after_deliveries(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Tracks by their loudness, length, tempo and hotness group before and after the deliveries are merged.
+
+    Both catalogues are clustered with every track counted once. The new
+    catalogue stays at ``<out>/catalogue`` and every track's new groups at
+    ``<out>/groups``. New tracks have the old group ``added``.
+    """
+    target = out_dir or output_dir(spark, "recluster")
+    old = read_table(spark, tables_dir, SONGS).dropDuplicates(["track_id"])
+    new = merge_song_deliveries(spark, tables_dir, target)
+    typed = {"measure": lambda c: c}
+    versions.write_once(track_labels(new, *cluster_songs(new, **typed), **typed), f"{target}/groups")
+    before = track_labels(old, *cluster_songs(old))
+    pairs = spark.read.parquet(f"{target}/groups").alias("n").join(before.alias("o"), "track_id", "left")
+    moves = [F.struct(F.lit(t).alias("feature"), F.coalesce(f"o.{t}", F.lit("added")).alias("old_label"), F.col(f"n.{t}").alias("new_label")) for t in ONE_D_TASKS]
+    return pairs.select(F.inline(F.array(*moves))).groupBy("feature", "old_label", "new_label").agg(F.count(F.lit(1)).alias("tracks"))

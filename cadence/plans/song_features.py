@@ -24,19 +24,21 @@ CLUSTER_LABELS = {
     "tempo": {1: "slow", 2: "medium", 3: "fast"},
     "song_hotness": {1: "cool", 2: "mild", 3: "hot"},
 }
+COMBINED_LABELS = {0: "cool", 1: "mild", 2: "hot"}
 
 ROUNDS = 10
 
 
-def task_points(raw: DataFrame, tasks: Sequence[str], extra: Sequence[str] = ()) -> DataFrame:
+def task_points(raw: DataFrame, tasks: Sequence[str], extra: Sequence[str] = (), measure=parse_measure) -> DataFrame:
     """Long form ``(task, x, y, *extra)``: one row per input row and task.
 
     ``y`` is the artist hotness for the combined task and 0.0 otherwise.
+    ``measure`` gives a column's number; typed songs need no parsing.
     """
     needed = set()
     for t in tasks:
         needed.update(COMBINED_AXES if t == COMBINED else (t,))
-    parsed = raw.select(*extra, *[parse_measure(F.col(c)).alias(c) for c in sorted(needed)])
+    parsed = raw.select(*extra, *[measure(F.col(c)).alias(c) for c in sorted(needed)])
     kept = parsed.columns[: len(extra)]
     structs = []
     for t in tasks:
@@ -68,9 +70,19 @@ def run_song_kmeans(
     combined_seeds: Sequence[tuple] | None = None,
     rounds: int = ROUNDS,
 ) -> tuple[dict[str, list[RoundState]], dict[str, KMeansTask]]:
-    """Runs the chosen song tasks on one shared histogram; returns the history per task."""
-    raw = read_table(spark, tables_dir, SONGS)
-    hist = histogram(task_points(raw, tasks)).cache()
+    """Runs the chosen song tasks over the song table; returns the history per task."""
+    return cluster_songs(read_table(spark, tables_dir, SONGS), tasks, combined_seeds, rounds)
+
+
+def cluster_songs(
+    songs: DataFrame,
+    tasks: Sequence[str] = ONE_D_TASKS,
+    combined_seeds: Sequence[tuple] | None = None,
+    rounds: int = ROUNDS,
+    measure=parse_measure,
+) -> tuple[dict[str, list[RoundState]], dict[str, KMeansTask]]:
+    """Runs the chosen tasks on one shared histogram of the songs, every row counted."""
+    hist = histogram(task_points(songs, tasks, measure=measure)).cache()
     try:
         one_d = [t for t in tasks if t != COMBINED]
         seeds = quartile_seeds(hist, one_d) if one_d else {}
@@ -114,3 +126,16 @@ def assigned_points(
     if expr is None:
         return pts.limit(0).withColumn("cluster", F.lit(None).cast("int"))
     return pts.withColumn("cluster", expr).filter(F.col("cluster").isNotNull())
+
+
+def track_labels(songs: DataFrame, history: dict[str, list[RoundState]], specs: dict[str, KMeansTask], measure=parse_measure) -> DataFrame:
+    """``(track_id, <task>...)``: each row's final cluster of every task, by name; null only if nothing was clustered."""
+    needed = sorted({c for t in specs for c in (COMBINED_AXES if t == COMBINED else (t,))})
+    typed = songs.select("track_id", *[measure(F.col(c)).alias(f"m_{c}") for c in needed])
+    labels = []
+    for t, spec in specs.items():
+        axes = COMBINED_AXES if t == COMBINED else (t, t)
+        cluster = final_assignment(spec, history[t], *[F.col(f"m_{c}") for c in axes])
+        names = F.create_map(*[F.lit(v) for item in (COMBINED_LABELS if t == COMBINED else CLUSTER_LABELS[t]).items() for v in item])
+        labels.append((F.lit(None).cast("string") if cluster is None else names[cluster]).alias(t))
+    return typed.select("track_id", *labels)

@@ -16,6 +16,7 @@ from cadence.plans.song_features import (
     histogram,
     run_song_kmeans,
     task_points,
+    track_labels,
 )
 from cadence.operators.kmeans import quartile_seeds as exact_quartile_seeds
 from cadence.sources.tables import SONGS, read_table
@@ -240,3 +241,15 @@ def hotness_by_feature_cluster(spark: SparkSession, tables_dir: str) -> DataFram
         F.avg("hot").alias("mean_hotness"),
         F.avg(F.when(F.col("hot") == 0.0, 1.0).otherwise(0.0)).alias("zero_share"),
     )
+
+
+def song_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The names of every track's final clusters: loudness, length, tempo, hotness and combined hotness.
+
+    All song rows are clustered; copies of a track give one row. The combined
+    clusters start from the fixed centres.
+    """
+    history, specs = run_song_kmeans(spark, tables_dir, ONE_D_TASKS + (COMBINED,), combined_seeds=list(HOTNESS_CENTRES))
+    tracks = read_table(spark, tables_dir, SONGS).dropDuplicates(["track_id"])
+    names = {"loudness": "loudness_label", "duration": "length_label", "tempo": "tempo_label", "song_hotness": "hotness_label", COMBINED: "combined_label"}
+    return track_labels(tracks, history, specs).select("track_id", *[F.col(t).alias(name) for t, name in names.items()])

@@ -10,7 +10,7 @@ from cadence.operators import popularity as pop
 from cadence.operators import terms as tk
 from cadence.session import output_dir
 from cadence.sources.tables import SIMILAR, SONGS, TERMS, read_table
-from cadence.sources.text import write_folders
+from cadence.sources.text import read_folders, write_folders
 
 SEEDS = 30
 ROUNDS = 10
@@ -107,6 +107,28 @@ def kmeans_commonality(spark: SparkSession, tables_dir: str, out_dir: str | None
     return joined.select(F.element_at("rounds", -1).alias("cluster"), "artist_id", "term")
 
 
+def read_saved_term_clusters(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Term clusters of all rounds read back from the ``kmeans_commonality/<round>`` text folders.
+
+    With no ``root``, the clustering first runs on the tables and writes a
+    fresh set of folders. Returns ``(round, cluster, artist_id, term)``.
+    """
+    schema = "cluster int, artist_id string, term string"
+    if root is None:
+        root = output_dir(spark, "term-clusters")
+        if kmeans_commonality(spark, tables_dir, out_dir=root).isEmpty():
+            return spark.createDataFrame([], f"round int, {schema}")
+    saved = read_folders(spark, f"{root.rstrip('/')}/kmeans_commonality", schema, 1, ["round"])
+    return saved.select(F.col("round").cast("int").alias("round"), "cluster", "artist_id", "term")
+
+
+def term_kmeans_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Centre words and member rows of every term cluster in each round."""
+    history, _ = _final(spark, tables_dir)
+    rows = [(st.round, c, sorted(words), st.members.get(c, 0)) for st in history for c, words in st.centres.items()]
+    return spark.createDataFrame(rows, "round int, cluster int, words array<string>, members bigint")
+
+
 def term_cluster_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows, artists, distinct terms and centre words of each final term cluster."""
     history, rows = _final(spark, tables_dir)

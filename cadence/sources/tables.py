@@ -38,6 +38,7 @@ SONG_FIELDS = (
 
 SONGS = "song_info"
 SONG_LINES = "song_info_lines"
+SONG_FILES = "song_info_files"
 SIMILAR = "similar_artist"
 TERMS = "artist_term"
 
