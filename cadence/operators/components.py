@@ -16,48 +16,33 @@ from cadence.session import ensure_checkpoint_dir
 
 
 def flatten(parents: DataFrame) -> DataFrame:
-    """``(c, p)`` parent pointers (roots point to themselves) to ``(c, root)``."""
-    cur = parents.checkpoint(eager=True)
+    """Pointers ``(c, p)`` of all but the roots to ``(c, p)`` with p the root."""
     while True:
         nxt = (
-            cur.alias("a")
-            .join(cur.alias("b"), F.col("a.p") == F.col("b.c"), "left")
-            .select(
-                F.col("a.c").alias("c"),
-                F.coalesce(F.col("b.p"), F.col("a.p")).alias("p"),
-                (F.coalesce(F.col("b.p"), F.col("a.p")) != F.col("a.p")).alias("moved"),
-            )
-            .checkpoint(eager=True)
+            parents.alias("a")
+            .join(parents.alias("b"), F.col("a.p") == F.col("b.c"), "left")
+            .select(F.col("a.c").alias("c"), F.coalesce("b.p", "a.p").alias("p"), F.col("b.p").isNotNull().alias("moved"))
+            .checkpoint()
         )
-        if nxt.filter(F.col("moved")).isEmpty():
-            return nxt.drop("moved")
-        cur = nxt.drop("moved")
+        parents = nxt.select("c", "p")
+        if nxt.filter("moved").isEmpty():
+            return parents
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(node, comp)`` with comp the least node id of the node's component.
 
-    ``nodes``: column ``node``. ``edges``: columns ``a`` and ``b`` (node ids).
+    ``nodes``: column ``node``, with every node of an edge. ``edges``: columns ``a`` and ``b`` (node ids).
     """
     ensure_checkpoint_dir(nodes.sparkSession)
-    labels = nodes.select("node", F.col("node").alias("comp")).distinct().checkpoint(eager=True)
-    while True:
-        la = labels.select(F.col("node").alias("a"), F.col("comp").alias("ca"))
-        lb = labels.select(F.col("node").alias("b"), F.col("comp").alias("cb"))
-        cross = edges.select("a", "b").join(la, "a").join(lb, "b").filter(F.col("ca") != F.col("cb")).select("ca", "cb")
-        hooks = (
-            cross.select(F.greatest("ca", "cb").alias("c"), F.least("ca", "cb").alias("o"))
-            .groupBy("c")
-            .agg(F.min("o").alias("p"))
-            .checkpoint(eager=True)
-        )
-        if hooks.isEmpty():
-            return labels
-        comps = labels.select(F.col("comp").alias("c")).distinct()
-        parents = comps.join(hooks, "c", "left").select("c", F.coalesce("p", "c").alias("p"))
-        roots = flatten(parents)
-        labels = (
-            labels.join(roots, labels["comp"] == roots["c"], "left")
-            .select("node", F.coalesce(F.col("p"), F.col("comp")).alias("comp"))
-            .checkpoint(eager=True)
-        )
+    labels = nodes.select("node", F.col("node").alias("comp")).distinct()
+    # Edges between components; those within one are dropped as components merge.
+    a, b = F.col("a"), F.col("b")
+    cross = edges.filter(a != b).select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct().checkpoint()
+    while not cross.isEmpty():
+        roots = flatten(cross.groupBy(a.alias("c")).agg(F.min("b").alias("p")).checkpoint())
+        for end in ("a", "b"):
+            cross = cross.join(roots.withColumnRenamed("c", end), end, "left").withColumn(end, F.coalesce("p", end)).drop("p")
+        cross = cross.filter(a != b).select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct().checkpoint()
+        labels = labels.join(roots.withColumnRenamed("c", "comp"), "comp", "left").select("node", F.coalesce("p", "comp").alias("comp")).checkpoint()
+    return labels

@@ -24,7 +24,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadence.operators.components import connected_components
+from cadence.operators.components import connected_components, flatten
 from cadence.session import ensure_checkpoint_dir
 
 OFFSETS = [(dx, dy) for dx in (-1, 0, 1) for dy in (-1, 0, 1)]
@@ -176,12 +176,13 @@ def spanning_tree(dp: DataFrame, k: int = 1):
         searching = sizes.filter(F.col("comp") != F.lit(top[0]["comp"])).select("comp")
         chosen, _ = shortest_edges(labels, searching, radius)
         rounds.append(chosen.select("a", "b", "d2"))
-        merged = connected_components(
-            labels.select(F.col("comp").alias("node")), chosen.select(F.col("comp").alias("a"), F.col("other").alias("b"))
-        )
+        # Each searching component points to its nearest one. Only two that share their edge point to each other; the lesser is the root.
+        nearest = chosen.select(F.col("comp").alias("c"), F.col("other").alias("p"))
+        mutual = nearest.select(F.col("p").alias("c"), F.col("c").alias("p")).filter("c < p")
+        merged = flatten(nearest.join(mutual, ["c", "p"], "left_anti").checkpoint())
         labels = (
-            labels.join(merged.select(F.col("node").alias("comp"), F.col("comp").alias("new")), "comp")
-            .select("node", "x", "y", F.col("new").alias("comp"))
+            labels.join(merged.withColumnRenamed("c", "comp"), "comp", "left")
+            .select("node", "x", "y", F.coalesce("p", "comp").alias("comp"))
             .checkpoint(eager=True)
         )
         # no later shortest edge is shorter than every edge of this round
