@@ -40,6 +40,9 @@ ENTITY = re.compile(
     r"|(?P<secret>(?<!\w)AKIA[A-Z0-9]{16}(?!\w)|(?<=password=)[^\s\"',;]+|(?<![\w])[0-9a-f]{40}(?!\w))"
     rf"|(?<![{LETTER}])(?P<title>{'|'.join(TITLES)})(?P<gap>\.? )(?P<name>[A-ZÀ-ÖØ-ÞА-ЯЁ][{LETTER}-]+(?: [A-ZÀ-ÖØ-ÞА-ЯЁ][{LETTER}-]+)?)"
 )
+# In texts without an e-mail address or password, entities start with one of these characters and not after a Latin letter.
+STARTS = "+(0-9a-fA" + "".join(sorted({t[0] for t in TITLES}))
+PLAIN_ENTITY = re.compile(f"(?<![A-Za-z])(?=[{STARTS}])(?:{ENTITY.pattern})")
 # Each character is replaced by one of its own class; others stay.
 CLASSES = ("aeiou", "bcdfghjklmnpqrstvwxyz", "0123456789", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ")
 
@@ -87,7 +90,8 @@ def _luhn(digits: str) -> int:
 
 def entities(text: str) -> Iterator[re.Match]:
     """The entities of a text; a number of a card's form without a valid check digit is none."""
-    for found in ENTITY.finditer(text):
+    pattern = ENTITY if "@" in text or "password=" in text else PLAIN_ENTITY
+    for found in pattern.finditer(text):
         digits = canonical(found)[1] if found.lastgroup == "card" else ""
         if not digits or _luhn(digits[:-1]) == int(digits[-1]):
             yield found
