@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from cadence.plans import artists
+from cadence.plans import artists, ingest
 from cadence.sources import keyed, text, versions
 
 
@@ -46,3 +46,26 @@ def test_distinct_song_estimates_are_within_five_percent(spark, sf001):
     exact = {r[0]: r[1] for r in artists._songs(spark, sf001).where("song_id is not null").groupBy("artist_id").agg(F.count_distinct("song_id")).collect()}
     for r in artists.approx_distinct_songs_per_artist(spark, sf001).collect():
         assert abs(r["songs_estimate"] - exact[r["artist_id"]]) <= 0.05 * exact[r["artist_id"]]
+
+
+def test_any_text_is_read_back_as_it_was(spark, tmp_path):
+    """The texts are made up to hold everything that comma text treats specially."""
+    texts = ["", " a  b ", 'say "x", y', "back\\slash\\", '\\"', "two\nlines", "cr\rlf\r\n", "ﬁlm, música", '"', "#x"]
+    df = spark.createDataFrame([(1, k, t) for k, t in enumerate(texts)], "round int, k int, t string")
+    text.write_folders(df, str(tmp_path / "saved"), ["round"])
+    back = text.read_folders(spark, str(tmp_path / "saved"), "k int, t string", 1, ["round"])
+    assert [r["t"] for r in back.orderBy("k").collect()] == texts
+
+
+def test_import_drops_headers_and_quarantines_lines(spark, tmp_path):
+    """The records are made up for the test."""
+    song = ";".join(["TR1", *["x"] * 4, " 200.5 ", "nan", *["x"] * 9, "AR1", 'A "quoted" name', *["x"] * 8])
+    files = {"songs": ["header", song, song + ";more", song.replace("TR1", "", 1)], "similar": ["header", "AR1;AR2;x", "AR1;"], "terms": ["header", "AR1; Rock ;x"]}
+    for name, lines in files.items():
+        for k in range(2):
+            (tmp_path / name).mkdir(exist_ok=True)
+            (tmp_path / name / f"{k}.txt").write_text("\n".join(lines) + "\n")
+    out = ingest.import_text_files(spark, *[str(tmp_path / name) for name in files], out_dir=str(tmp_path / "out"))
+    got = sorted((r["source"], r["artist_id"], r["item"], r["duration"], r["loudness"]) for r in out.collect())
+    assert got[::2] == got[1::2] == [("artist_terms", "AR1", " Rock ", None, None), ("similar_artists", "AR1", "", None, None), ("similar_artists", "AR1", "AR2", None, None), ("songs", "AR1", "TR1", 200.5, 0.0)]
+    assert spark.read.parquet(str(tmp_path / "out/quarantine")).count() == 4
