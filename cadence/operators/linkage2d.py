@@ -1,95 +1,134 @@
-"""Exact two-dimensional single linkage by Borůvka's minimum spanning tree.
+"""Exact two-dimensional single linkage on grids of occupied cells.
 
 Single linkage to k clusters is the Euclidean minimum spanning tree of the
-distinct points less its k-1 longest edges. The tree is built by Borůvka
-rounds. In a round each component, except the largest, finds its shortest
-edge to another component (by the cut property such an edge is in the tree),
-and the components joined by those edges are merged. Leaving out the largest
-component is safe, since every other component still merges, and it keeps
-the big interior of the data out of the search.
-
-The shortest foreign edge of a component is found on a grid of cell size R:
-two points at most R apart lie in the same or neighbouring cells, so an
-equi-join on cell ids finds every pair within R. A cell whose neighbourhood
-holds one component only cannot start such an edge and is skipped. A
-component that finds nothing within R looks again with 2R. Edges are ordered
-by (squared length, lower node, higher node), a strict order that makes the
-tree unique and every tie rule exact.
+distinct points less its k-1 longest edges, so short edges never matter.
+Points are put in square cells, and cells that touch are joined. With the
+widest cells that still leave k groups, every cut edge is at least a side
+long; cells of a quarter of that side therefore join only points that no cut
+separates. This looks at occupied cells alone, however many points they hold.
+
+Few groups are left. Borůvka rounds find the tree edges between them: each
+group, except the largest, finds its shortest edge to another one. Pairs of
+cells bound the distance of their points from both sides; pairs that cannot
+hold the shortest edge are dropped and the others split into smaller cells,
+until few points are left to compare. Edges are ordered by (squared length,
+lower node, higher node), which makes the tree unique and every tie exact.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadence.operators.components import connected_components, flatten
-from cadence.session import ensure_checkpoint_dir
+from cadence.session import stored
 
-OFFSETS = [(dx, dy) for dx in (-1, 0, 1) for dy in (-1, 0, 1)]
+# Cells per search radius.
+FINE = 8
+# Comparisons for each point that are cheaper than splitting cells again.
+COMPARISONS = 100
+# Keeps pairs of cells whose bounds differ by rounding only.
+SLACK = 1 + 1e-9
 
 
-def _cells(df: DataFrame, radius: float, prefix: str = "") -> DataFrame:
-    r = F.lit(float(radius))
-    return df.withColumn(f"{prefix}cx", F.floor(F.col(f"{prefix}x") / r)).withColumn(f"{prefix}cy", F.floor(F.col(f"{prefix}y") / r))
+def _cell(value, side: float) -> Column:
+    """Cell number as a double, which holds any number of cells; exact, as sides are powers of two."""
+    scaled = F.col(value) / F.lit(side)
+    near = F.rint(scaled)
+    return near - F.when(near > scaled, 1.0).otherwise(0.0)
 
 
-def _neighbour_cells():
-    return F.explode(F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx, dy in OFFSETS]))
+def _cells(df: DataFrame, side: float) -> DataFrame:
+    return df.withColumns({"cx": _cell("x", side), "cy": _cell("y", side)})
+
+
+def _shifted(offsets: list[tuple[int, int]]) -> Column:
+    return F.inline(F.array(*[F.struct((F.col("cx") + dx).alias("tx"), (F.col("cy") + dy).alias("ty")) for dx, dy in offsets]))
+
+
+AROUND = [(dx, dy) for dx in (-1, 0, 1) for dy in (-1, 0, 1)]
+
+
+def touching_cells(points: DataFrame, side: float) -> DataFrame:
+    """``(cx, cy, comp)``: occupied cells, with one ``comp`` for those linked by touching cells."""
+    cells = stored(_cells(points, side).select("cx", "cy").distinct(), "cells")
+    ahead = cells.select("cx", "cy", _shifted([o for o in AROUND if o > (0, 0)]))
+    links = ahead.join(cells.select(F.col("cx").alias("tx"), F.col("cy").alias("ty")), ["tx", "ty"], "left_semi")
+    links = links.select(F.struct("cx", "cy").alias("a"), F.struct(F.col("tx").alias("cx"), F.col("ty").alias("cy")).alias("b"))
+    groups = connected_components(cells.select(F.struct("cx", "cy").alias("node")), links)
+    return groups.select("node.cx", "node.cy", F.col("comp").cast("string").alias("comp"))
+
+
+def _bounded(pairs: DataFrame, side: float, radius: float) -> DataFrame:
+    """Pairs of cells that can hold the shortest edge of their searching component."""
+    dx, dy = F.abs(F.col("ax") - F.col("bx")), F.abs(F.col("ay") - F.col("by"))
+    none = F.lit(0.0)
+    pairs = pairs.withColumns({"least": F.hypot(F.greatest(dx - 1, none), F.greatest(dy - 1, none)) * side, "most": F.hypot(dx + 1, dy + 1) * side})
+    reach = pairs.groupBy("comp").agg(F.least(F.min("most"), F.lit(radius)).alias("reach"))
+    return stored(pairs.join(reach, "comp").filter(F.col("least") <= F.col("reach") * SLACK).select("comp", "other", "ax", "ay", "an", "bx", "by", "bn"), "cell-pairs")
+
+
+def _ends(df: DataFrame, side: float, end: str, comp: str, *columns: Column) -> DataFrame:
+    """Points or cells keyed as one end of a pair of cells of this side."""
+    return df.select(F.col("comp").alias(comp), _cell("x", side).alias(f"{end}x"), _cell("y", side).alias(f"{end}y"), *columns)
 
 
 def nearest_foreign(labels: DataFrame, searching: DataFrame, radius: float, targets: DataFrame | None = None) -> DataFrame:
     """Shortest edge of length <= radius from each searching component to another component.
 
     ``labels``: ``(node, x, y, comp)``; ``searching``: ``(comp)``; ``targets``
-    optionally limits the far end to some components. Returns ``(comp, other,
-    d2, a, b)`` for the components that found one, ``a < b`` being the nodes.
+    optionally limits the far end to some components; ``radius`` is a power of
+    two. Returns ``(comp, other, d2, a, b)`` for the components that found
+    one, ``a < b`` being the nodes.
     """
-    cells = _cells(labels, radius)
-    stats = cells.groupBy("cx", "cy").agg(F.min("comp").alias("lo"), F.max("comp").alias("hi"))
-    around = (
-        stats.select("lo", "hi", "cx", "cy", _neighbour_cells().alias("o"))
-        .select((F.col("cx") + F.col("o.dx")).alias("cx"), (F.col("cy") + F.col("o.dy")).alias("cy"), "lo", "hi")
-        .groupBy("cx", "cy")
-        .agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
-        .filter(F.col("lo") != F.col("hi"))
-        .select("cx", "cy")
-    )
-    left = cells.join(searching, "comp", "left_semi").join(around, ["cx", "cy"], "left_semi")
-    left = left.select(
-        F.col("node").alias("ln"), F.col("x").alias("lx"), F.col("y").alias("ly"), F.col("comp").alias("lc"),
-        _neighbour_cells().alias("o"), "cx", "cy",
-    ).select("ln", "lx", "ly", "lc", (F.col("cx") + F.col("o.dx")).alias("tcx"), (F.col("cy") + F.col("o.dy")).alias("tcy"))
-    right = cells
-    if targets is not None:
-        right = right.join(targets, "comp", "left_semi")
-    right = right.select(F.col("node").alias("rn"), F.col("x").alias("rx"), F.col("y").alias("ry"), F.col("comp").alias("rc"),
-                         F.col("cx").alias("tcx"), F.col("cy").alias("tcy"))
-    dx = F.col("lx") - F.col("rx")
-    dy = F.col("ly") - F.col("ry")
-    d2 = dx * dx + dy * dy
-    pairs = left.join(right, ["tcx", "tcy"]).filter((F.col("lc") != F.col("rc")))
-    pairs = pairs.select("lc", "rc", d2.alias("d2"), F.least("ln", "rn").alias("a"), F.greatest("ln", "rn").alias("b"))
-    pairs = pairs.filter(F.col("d2") <= F.lit(float(radius) ** 2))
-    best = pairs.groupBy("lc").agg(F.min(F.struct("d2", "a", "b", "rc")).alias("m"))
-    return best.select(F.col("lc").alias("comp"), F.col("m.rc").alias("other"), F.col("m.d2").alias("d2"), F.col("m.a").alias("a"), F.col("m.b").alias("b"))
-
-
-def shortest_edges(labels: DataFrame, searching: DataFrame, radius: float, targets: DataFrame | None = None, max_doublings: int = 80):
-    """Shortest foreign edge of every searching component, doubling the radius for those still missing."""
-    found = None
-    pending = searching.checkpoint(eager=True)
-    r = radius
-    for _ in range(max_doublings):
-        got = nearest_foreign(labels, pending, r, targets).checkpoint(eager=True)
+    # Only neighbourhoods of several components matter.
+    wide = _cells(labels, radius).groupBy("cx", "cy").agg(F.min("comp").alias("low"), F.max("comp").alias("high"))
+    mixed = wide.select("low", "high", _shifted(AROUND)).groupBy("tx", "ty").agg(F.min("low").alias("low"), F.max("high").alias("high")).filter("low != high")
+    side = radius / FINE
+    fine = labels.groupBy("comp", _cell("x", side).alias("x"), _cell("y", side).alias("y")).agg(F.count(F.lit(1)).alias("n"))
+    fine = stored(_cells(fine, FINE).join(mixed.select(F.col("tx").alias("cx"), F.col("ty").alias("cy")), ["cx", "cy"], "left_semi"), "cells")
+    left = fine.join(searching, "comp", "left_semi").select("comp", F.col("x").alias("ax"), F.col("y").alias("ay"), F.col("n").alias("an"), _shifted(AROUND))
+    right = fine if targets is None else fine.join(targets, "comp", "left_semi")
+    right = right.select(F.col("comp").alias("other"), F.col("x").alias("bx"), F.col("y").alias("by"), F.col("n").alias("bn"), F.col("cx").alias("tx"), F.col("cy").alias("ty"))
+    pairs = _bounded(left.join(right, ["tx", "ty"]).filter("comp != other"), side, radius)
+
+    # Smaller cells, as long as they save comparisons and each point has many left.
+    enough, before = COMPARISONS * labels.count(), math.inf
+    while enough < (work := pairs.agg(F.sum(F.col("an") * F.col("bn"))).first()[0] or 0) < before:
+        before, half = work, side / 2
+        cells = labels.groupBy("comp", _cell("x", half).alias("x"), _cell("y", half).alias("y")).agg(F.count(F.lit(1)).alias("n"))
+        for end, comp in (("a", "comp"), ("b", "other")):
+            smaller = _ends(cells, 2.0, end, comp, F.col("x").alias(f"{end}x2"), F.col("y").alias(f"{end}y2"), F.col("n").alias(f"{end}n"))
+            pairs = pairs.drop(f"{end}n").join(smaller, [comp, f"{end}x", f"{end}y"])
+        pairs = _bounded(pairs.select("comp", "other", "an", "bn", *[F.col(f"{c}2").alias(c) for c in ("ax", "ay", "bx", "by")]), half, radius)
+        side = half
+
+    for end, comp in (("a", "comp"), ("b", "other")):
+        points = _ends(labels, side, end, comp, *[F.col(c).alias(f"{end}_{c}") for c in ("node", "x", "y")])
+        pairs = pairs.join(points, [comp, f"{end}x", f"{end}y"])
+    dx, dy = F.col("a_x") - F.col("b_x"), F.col("a_y") - F.col("b_y")
+    edges = pairs.select("comp", "other", (dx * dx + dy * dy).alias("d2"), F.least("a_node", "b_node").alias("a"), F.greatest("a_node", "b_node").alias("b"))
+    best = edges.filter(F.col("d2") <= radius**2).groupBy("comp").agg(F.min(F.struct("d2", "a", "b", "other")).alias("m"))
+    return best.select("comp", "m.other", "m.d2", "m.a", "m.b")
+
+
+def power_of_two(length: float) -> float:
+    """The least power of two that is no shorter than ``length``."""
+    return 2.0 ** math.ceil(math.log2(length))
+
+
+def shortest_edges(labels: DataFrame, searching: DataFrame, radius: float, targets: DataFrame | None = None) -> DataFrame:
+    """Shortest foreign edge of every searching component, with a wider radius for those still missing."""
+    found, radius = None, power_of_two(radius)
+    while True:
+        got = stored(nearest_foreign(labels, searching, radius, targets), "edges")
         found = got if found is None else found.unionByName(got)
-        left = pending.join(got.select("comp"), "comp", "left_anti").checkpoint(eager=True)
-        if left.isEmpty():
-            return found.checkpoint(eager=True), r
-        pending = left
-        r *= 2.0
-    raise RuntimeError("nearest foreign point search did not finish")
+        searching = stored(searching.join(got.select("comp"), "comp", "left_anti"), "searching")
+        if searching.isEmpty():
+            return found
+        radius *= 8.0
 
 
 def distinct_points(points: DataFrame) -> DataFrame:
@@ -97,98 +136,44 @@ def distinct_points(points: DataFrame) -> DataFrame:
     return points.groupBy("x", "y").agg(F.min("id").alias("node"), F.count(F.lit(1)).alias("w"))
 
 
-def threshold_components(dp: DataFrame, r: float) -> DataFrame:
-    """``(node, comp)``: components of the graph joining points at most ``r`` apart.
-
-    Points are put in square cells of side r/sqrt(2), so all points of one cell
-    are within r of each other and a cell is one unit. Two cells are joined
-    when a pair of their points is within r; such cells are at most two cells
-    apart, and each pair of cells is checked once (half neighbourhood).
-    """
-    side = r / math.sqrt(2.0)
-    cell = F.concat_ws(":", F.floor(F.col("x") / side).cast("string"), F.floor(F.col("y") / side).cast("string"))
-    pts = dp.select(
-        "node", "x", "y", F.floor(F.col("x") / side).alias("cx"), F.floor(F.col("y") / side).alias("cy"), cell.alias("cell")
-    ).cache()
-    offsets = [(dx, dy) for dx in range(-2, 3) for dy in range(-2, 3) if (dx, dy) > (0, 0)]
-    left = pts.select(
-        F.col("cell").alias("ca"), F.col("x").alias("lx"), F.col("y").alias("ly"),
-        F.explode(F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx, dy in offsets])).alias("o"),
-        "cx", "cy",
-    ).select("ca", "lx", "ly", (F.col("cx") + F.col("o.dx")).alias("tx"), (F.col("cy") + F.col("o.dy")).alias("ty"))
-    right = pts.select(F.col("cell").alias("cb"), F.col("x").alias("rx"), F.col("y").alias("ry"), F.col("cx").alias("tx"), F.col("cy").alias("ty"))
-    dx = F.col("lx") - F.col("rx")
-    dy = F.col("ly") - F.col("ry")
-    links = (
-        left.join(right, ["tx", "ty"])
-        .filter(dx * dx + dy * dy <= F.lit(r * r))
-        .select(F.col("ca").alias("a"), F.col("cb").alias("b"))
-        .distinct()
-    )
-    cells = pts.select(F.col("cell").alias("node")).distinct()
-    comps = connected_components(cells, links)
-    out = pts.join(comps.select(F.col("node").alias("cell"), "comp"), "cell").select("node", "comp")
-    pts.unpersist()
-    return out
-
-
 def spanning_tree(dp: DataFrame, k: int = 1):
     """Longest edges of the Euclidean minimum spanning tree of ``(node, x, y)``.
 
-    Returns ``(labels, edges)``: ``labels`` ``(node, x, y, comp)`` gives each
-    point its component of a threshold graph with at least ``k`` components
-    (points closer than the threshold are contracted first; the tree edges
-    inside a component are all shorter than those between components), and
-    ``edges`` ``(a, b, d2)`` are the tree edges between those components.
+    Returns ``(labels, edges)``: ``labels`` ``(node, x, y, comp)`` puts points
+    that none of the ``k - 1`` longest tree edges separates into groups, and
+    ``edges`` ``(a, b, d2)`` are the tree edges between those groups, the
+    ``k - 1`` longest among them.
     """
     spark = dp.sparkSession
-    ensure_checkpoint_dir(spark)
-    stats = dp.agg(F.count(F.lit(1)).alias("n"), F.min("x"), F.max("x"), F.min("y"), F.max("y")).collect()[0]
-    n = int(stats["n"])
+    dp = dp.select("node", "x", "y")
+    n, left, right, low, high = dp.agg(F.count(F.lit(1)), F.min("x"), F.max("x"), F.min("y"), F.max("y")).first()
     empty = spark.createDataFrame([], "a string, b string, d2 double")
-    base = dp.select("node", "x", "y", F.col("node").alias("comp"))
     if n <= 1:
-        return base, empty
-    w = (stats[2] - stats[1]) or 0.0
-    h = (stats[4] - stats[3]) or 0.0
-    extent = max(w, h)
-    area = max(w * h, (extent * extent) / n)
-    spacing = max(math.sqrt(area / n), extent / n, 1e-12)
-    labels = None
-    r = 3.0 * spacing
-    for _ in range(8):
-        comps = threshold_components(dp.select("node", "x", "y"), r).checkpoint(eager=True)
-        if comps.select("comp").distinct().limit(k).count() >= k:
-            labels = dp.select("node", "x", "y").join(comps, "node").checkpoint(eager=True)
-            break
-        r /= 4.0
-    if labels is None:
-        labels = base.checkpoint(eager=True)
-    initial = labels
-    # points of different components are more than r apart
-    radius = 2.0 * r
-    rounds = []
-    for _ in range(64):
+        return dp.withColumn("comp", F.col("node")), empty
+    side = power_of_two(max(right - left, high - low))
+    if n <= k:
+        labels = stored(dp.withColumn("comp", F.col("node")), "groups")
+    else:
+        while True:
+            side /= 4.0
+            if _cells(dp, side).select("cx", "cy").distinct().limit(k).count() == k and touching_cells(dp, side).select("comp").distinct().limit(k).count() == k:
+                break
+        # Points of touching cells are at most 2 * sqrt(2) sides apart, less than the side found.
+        labels = stored(_cells(dp, side / 4).join(touching_cells(dp, side / 4), ["cx", "cy"]).select("node", "x", "y", "comp"), "groups")
+    initial, rounds = labels, []
+    while True:
         sizes = labels.groupBy("comp").agg(F.count(F.lit(1)).alias("size"))
         top = sizes.orderBy(F.desc("size"), F.asc("comp")).limit(2).collect()
         if len(top) < 2:
             break
         searching = sizes.filter(F.col("comp") != F.lit(top[0]["comp"])).select("comp")
-        chosen, _ = shortest_edges(labels, searching, radius)
+        chosen = shortest_edges(labels, searching, 4 * side)
         rounds.append(chosen.select("a", "b", "d2"))
         # Each searching component points to its nearest one. Only two that share their edge point to each other; the lesser is the root.
         nearest = chosen.select(F.col("comp").alias("c"), F.col("other").alias("p"))
         mutual = nearest.select(F.col("p").alias("c"), F.col("c").alias("p")).filter("c < p")
-        merged = flatten(nearest.join(mutual, ["c", "p"], "left_anti").checkpoint())
-        labels = (
-            labels.join(merged.withColumnRenamed("c", "comp"), "comp", "left")
-            .select("node", "x", "y", F.coalesce("p", "comp").alias("comp"))
-            .checkpoint(eager=True)
-        )
-        # no later shortest edge is shorter than every edge of this round
-        shortest = chosen.agg(F.min("d2")).collect()[0][0]
-        if shortest:
-            radius = max(radius, math.sqrt(shortest))
+        merged = flatten(stored(nearest.join(mutual, ["c", "p"], "left_anti"), "pointers"))
+        labels = stored(labels.join(merged.withColumnRenamed("c", "comp"), "comp", "left").select("node", "x", "y", F.coalesce("p", "comp").alias("comp")), "groups")
     edges = empty
     for e in rounds:
         edges = edges.unionByName(e)
@@ -202,8 +187,7 @@ def single_linkage_2d(points: DataFrame, k: int = 3):
     member id) and rows ``(cluster_a, cluster_b, size_a, size_b, distance)``.
     """
     spark = points.sparkSession
-    ensure_checkpoint_dir(spark)
-    dp = distinct_points(points).checkpoint(eager=True)
+    dp = stored(distinct_points(points), "points")
     initial, tree = spanning_tree(dp.select("node", "x", "y"), k)
     cut = tree.orderBy(F.desc("d2"), F.desc("a"), F.desc("b")).limit(max(k - 1, 0)).collect() if k > 1 else []
     cut_keys = spark.createDataFrame([(r["a"], r["b"]) for r in cut], "a string, b string")
@@ -233,7 +217,7 @@ def single_linkage_2d(points: DataFrame, k: int = 3):
         for j in range(i + 1, len(comps)):
             a, b = comps[i], comps[j]
             key = tuple(sorted((a, b)))
-            dist = adjacent[key] if key in adjacent else _cluster_distance(labelled, a, b, size)
+            dist = adjacent[key] if key in adjacent else _cluster_distance(labelled, a, b, size, math.sqrt(cut[0]["d2"]))
             pairs.append((name_of[a], name_of[b], size[a], size[b], dist))
     names = spark.createDataFrame(list(name_of.items()), "comp string, cluster string")
     mapping = labelled.select("x", "y", "comp").join(F.broadcast(names), "comp").select("x", "y", "cluster")
@@ -241,16 +225,13 @@ def single_linkage_2d(points: DataFrame, k: int = 3):
     return membership, pairs
 
 
-def _cluster_distance(labelled: DataFrame, a: str, b: str, size: dict) -> float:
-    """Least distance between members of two clusters, searched from the smaller one."""
+def _cluster_distance(labelled: DataFrame, a: str, b: str, size: dict, longest_cut: float) -> float:
+    """Least distance between members of two clusters, searched from the smaller one.
+
+    Clusters that no cut edge joins are mostly further apart than the longest cut edge.
+    """
     spark = labelled.sparkSession
     small, big = (a, b) if size[a] <= size[b] else (b, a)
-    two = labelled.filter(F.col("comp").isin([a, b])).select("node", "x", "y", "comp").checkpoint(eager=True)
-    ext = two.agg(F.min("x"), F.max("x"), F.min("y"), F.max("y"), F.count(F.lit(1))).collect()[0]
-    n = int(ext[4])
-    extent = max(ext[1] - ext[0], ext[3] - ext[2], 1e-12)
-    radius = max(extent / math.sqrt(max(n, 1)), 1e-12)
-    found, _ = shortest_edges(
-        two, spark.createDataFrame([(small,)], "comp string"), radius, spark.createDataFrame([(big,)], "comp string")
-    )
-    return math.sqrt(found.collect()[0]["d2"])
+    two = stored(labelled.filter(F.col("comp").isin([a, b])).select("node", "x", "y", "comp"), "two-clusters")
+    found = shortest_edges(two, spark.createDataFrame([(small,)], "comp string"), longest_cut, spark.createDataFrame([(big,)], "comp string"))
+    return math.sqrt(found.first()["d2"])

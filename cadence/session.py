@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 OUTPUT_CONF = "cadence.output.dir"
@@ -59,6 +59,19 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{base}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, purpose: str, compression: str = "snappy") -> DataFrame:
+    """Writes a table into the shared work folder and reads it back.
+
+    Later steps then start from files that every executor can reach, instead
+    of repeating the work behind ``df`` or losing it with an executor. Unlike a
+    checkpoint, the table read back carries none of the constraints that the
+    planner derived for ``df``, which pile up over many rounds.
+    """
+    path = f"{work_dir(df.sparkSession, purpose)}/table"
+    df.write.option("compression", compression).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def output_dir(spark: SparkSession, purpose: str) -> str:
     """Where a job writes its result folders.
 

@@ -6,6 +6,7 @@ import math
 import random
 
 import duckdb
+import pytest
 
 from cadence.operators import linkage as lk
 from cadence.operators.linkage2d import single_linkage_2d
@@ -49,10 +50,12 @@ def test_pair_distances_are_least_member_distances(spark, sf001):
     assert all(r["cluster_a"] < r["cluster_b"] for r in rows)
 
 
-def test_two_dimensions_match_naive_merging(spark):
+@pytest.mark.parametrize("far", [3.0, 1e9])
+def test_two_dimensions_match_naive_merging(spark, far):
     rng = random.Random(3)
     pts = [(f"p{i:03d}", round(rng.random(), 2), round(rng.random(), 2)) for i in range(60)]
-    pts += [("z1", 3.0, 3.0), ("z2", 3.0, 3.1), ("q", -2.0, 0.0), ("p000b", pts[0][1], pts[0][2])]
+    pts += [(f"l{i}", 0.0, round(rng.random(), 3)) for i in range(30)]
+    pts += [("z1", far, 3.0), ("z2", 3.0, 3.1), ("q", -2.0, 0.0), ("p000b", pts[0][1], pts[0][2])]
     df = spark.createDataFrame(pts, "id string, x double, y double")
     membership, pairs = single_linkage_2d(df, 3)
     groups = {}
