@@ -19,6 +19,10 @@ from cadence.plans import song_kmeans
 from cadence.sources.tables import SONGS, read_table
 
 TRAIN_PERCENT = 80
+# Of these, so many fit the trees among which the others choose.
+FIT_PERCENT = 60
+# Depth 0 is the majority class.
+TREE_DEPTHS = (0, 2, 5)
 REGRESSION_SETS = {"loudness": ["loudness"], "duration": ["duration"], "tempo": ["tempo"], "all": ["loudness", "duration", "tempo"]}
 CLASSIFIER_SETS = {
     "loudness": ["loudness"],
@@ -29,9 +33,9 @@ CLASSIFIER_SETS = {
 }
 
 
-def is_train(track_id) -> F.Column:
+def is_train(track_id, percent: int = TRAIN_PERCENT) -> F.Column:
     c = F.col(track_id) if isinstance(track_id, str) else track_id
-    return F.pmod(F.xxhash64(c), F.lit(100)) < F.lit(TRAIN_PERCENT)
+    return F.pmod(F.xxhash64(c), F.lit(100)) < F.lit(percent)
 
 
 def hotness_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,13 +71,32 @@ def hotness_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(out, "feature_set string, n_train bigint, n_test bigint, rmse double, baseline_rmse double, r2 double")
 
 
+def _right(model, rows: DataFrame) -> tuple[int, float]:
+    """Number of rows and the share of them that the model labels rightly."""
+    hit = F.avg(F.when(F.col("prediction") == F.col("label"), 1.0).otherwise(0.0))
+    return tuple(model.transform(rows).agg(F.count(F.lit(1)), F.coalesce(hit, F.lit(0.0))).first())
+
+
+def best_depth(tree: DecisionTreeClassifier, fit: DataFrame, choose: DataFrame) -> int:
+    """The depth that labels ``choose`` best; a deeper tree must gain more than chance (two standard errors)."""
+    best, share = TREE_DEPTHS[0], None
+    for depth in TREE_DEPTHS:
+        n, right = _right(tree.copy({tree.maxDepth: depth}).fit(fit), choose)
+        if share is None or right > share + 2 * (share * (1 - share) / max(1, n)) ** 0.5:
+            best, share = depth, right
+    return best
+
+
 def combined_hotness_classifier(spark: SparkSession, tables_dir: str, seed: int | None = None) -> DataFrame:
-    """Decision trees predicting the combined-hotness k-means cluster, against the majority class."""
+    """Decision trees predicting the combined-hotness k-means cluster, against the majority class.
+
+    Each tree's depth is chosen on part of the training rows, so that features which say nothing give the majority class.
+    """
     labelled = song_kmeans.kmeans_combined_hotness(spark, tables_dir, seed=seed).select("track_id", "cluster").dropDuplicates(["track_id"])
     raw = read_table(spark, tables_dir, SONGS).dropDuplicates(["track_id"])
     feats = raw.select("track_id", *[parse_measure(F.col(c)).alias(c) for c in ("loudness", "duration", "tempo", "song_hotness")])
     data = feats.join(labelled, "track_id").select(
-        "*", F.col("cluster").cast("double").alias("label"), is_train("track_id").alias("train")
+        "*", F.col("cluster").cast("double").alias("label"), is_train("track_id").alias("train"), is_train("track_id", FIT_PERCENT).alias("fit")
     ).cache()
     try:
         train, test = data.filter("train"), data.filter("NOT train")
@@ -83,8 +106,9 @@ def combined_hotness_classifier(spark: SparkSession, tables_dir: str, seed: int
         out = []
         for name, cols in CLASSIFIER_SETS.items():
             va = VectorAssembler(inputCols=cols, outputCol="features")
-            tree = DecisionTreeClassifier(featuresCol="features", labelCol="label", maxDepth=5, minInstancesPerNode=50, seed=7)
-            model = tree.fit(va.transform(train))
+            tree = DecisionTreeClassifier(featuresCol="features", labelCol="label", minInstancesPerNode=50, seed=7)
+            depth = best_depth(tree, va.transform(train.filter("fit")), va.transform(train.filter("NOT fit")))
+            model = tree.copy({tree.maxDepth: depth}).fit(va.transform(train))
             pred = model.transform(va.transform(test))
             m = pred.agg(
                 F.count(F.lit(1)).alias("n"),
