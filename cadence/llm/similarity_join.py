@@ -153,9 +153,12 @@ def _linked(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
                     keep.append(100 * common >= PERCENT * (len(x) + len(y) - common))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    texts = docs.join(nodes.join(ends, "node").select(F.col("doc").alias("id"), "node"), "id").select("node", "body")
-    both = pairs.join(texts.select(F.col("node").alias("a"), F.col("body").alias("text_a")), "a").join(texts.select(F.col("node").alias("b"), F.col("body").alias("text_b")), "b")
+    # Texts are looked up by document, so that they move once for each end of a pair.
+    both = pairs
+    for end in ("a", "b"):
+        both = both.join(nodes.select(F.col("node").alias(end), F.col("doc").alias(f"doc_{end}")), end)
+    for end in ("a", "b"):
+        both = both.join(docs.select(F.col("id").alias(f"doc_{end}"), F.col("body").alias(f"text_{end}")), f"doc_{end}")
     return both.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
 
@@ -173,13 +176,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     # Keys that two different nodes hold; the rest, nearly all, end here.
     by_key = Window.partitionBy("key")
-    shared = _keys(docs).withColumns({"low": F.min("node").over(by_key), "high": F.max("node").over(by_key)}).where("low != high")
-    shared = stored(shared.select("key", "node").distinct(), "shared-blocks")
+    shared = _keys(docs).withColumns({"low": F.min("node").over(by_key), "high": F.max("node").over(by_key), "holders": F.count("*").over(by_key)}).where("low != high")
+    shared = stored(shared.select("key", "node", "holders").distinct(), "shared-blocks")
 
     # Copies are alike the text they were made from, more than each other. That text shares its blocks with the most others, so it leads its keys.
-    sizes = shared.groupBy("key").agg(F.count("*").alias("holders"))
-    reach = stored(shared.join(sizes, "key").groupBy("node").agg(F.sum("holders").alias("reach")), "reach")
-    led = shared.join(reach, "node")
+    reach = stored(shared.groupBy("node").agg(F.sum("holders").alias("reach")), "reach")
+    led = shared.select("key", "node").join(reach, "node")
     leaders = led.groupBy("key").agg(F.max_by("node", F.struct("reach", "node")).alias("leader"))
     votes = led.join(leaders, "key").where("node != leader").groupBy("node", "leader").count()
     partner = votes.groupBy("node").agg(F.max_by("leader", F.struct("count", "leader")).alias("b")).select(F.col("node").alias("a"), "b")
