@@ -9,6 +9,7 @@ from cadence.functions.parsing import parse_measure
 from cadence.operators import linkage as lk
 from cadence.operators import linkage2d as lk2
 from cadence.plans.song_features import COMBINED, ONE_D_TASKS, assigned_points, run_song_kmeans, task_points
+from cadence.session import stored
 from cadence.sources.tables import SONGS, read_table
 
 K = 3
@@ -162,7 +163,7 @@ def linkage_cut_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     points = _points(spark, tables_dir, ONE_D_TASKS, False)
     values = lk.distinct_values(points).cache()
     gaps = lk.neighbour_gaps(values, carry=("min_id",)).select("task", F.col("lo_min_id").alias("a"), F.col("hi_min_id").alias("b"), F.col("gap").alias("distance")).cache()
-    distinct = lk2.distinct_points(_combined_points(spark, tables_dir, False)).checkpoint()
+    distinct = stored(lk2.distinct_points(_combined_points(spark, tables_dir, False)), "points")
     _, tree = lk2.spanning_tree(distinct.select("node", "x", "y"), K)
     trees = [(t, gaps.filter(F.col("task") == t)) for t in ONE_D_TASKS] + [(COMBINED, tree.select("a", "b", F.sqrt("d2").alias("distance")).cache())]
     rows = []
