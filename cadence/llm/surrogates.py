@@ -4,7 +4,8 @@ An entity's letters and digits are put through a keyed permutation of all
 values of its format, so equal entities get equal surrogates in every
 document and different ones stay different. What a permutation cannot rule
 out is checked over the whole table: surrogates that meet, or that are
-another entity of the corpus, are drawn again.
+another entity of the corpus, are drawn again, and get longer when the format
+has no free value.
 """
 
 from __future__ import annotations
@@ -43,6 +44,10 @@ ENTITY = re.compile(
 # In texts without an e-mail address or password, entities start with one of these characters and not after a Latin letter.
 STARTS = "+(0-9a-fA" + "".join(sorted({t[0] for t in TITLES}))
 PLAIN_ENTITY = re.compile(f"(?<![A-Za-z])(?=[{STARTS}])(?:{ENTITY.pattern})")
+# A password written like this is hidden already.
+MASK = re.compile(r"[*•●∙·.…#_-]+")
+# After so many draws in a value's own format, surrogates are lengthened, so that a free one always exists.
+SAME_FORMAT = 3
 # Each character is replaced by one of its own class; others stay.
 CLASSES = ("aeiou", "bcdfghjklmnpqrstvwxyz", "0123456789", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ")
 
@@ -79,6 +84,10 @@ def permuted_text(text: str, key: bytes, tweak: str, classes: list[str]) -> str:
     return "".join(reversed(out))
 
 
+def _drawn_text(length: int, alphabet: str, key: bytes, *of: object) -> str:
+    return "".join(alphabet[_number(key, *of, k) % len(alphabet)] for k in range(length))
+
+
 def _class(char: str) -> str:
     return next((c for c in CLASSES if char in c), "")
 
@@ -89,9 +98,11 @@ def _luhn(digits: str) -> int:
 
 
 def entities(text: str) -> Iterator[re.Match]:
-    """The entities of a text; a number of a card's form without a valid check digit is none."""
+    """The entities of a text; a masked password is none, nor is a number of a card's form without a valid check digit."""
     pattern = ENTITY if "@" in text or "password=" in text else PLAIN_ENTITY
     for found in pattern.finditer(text):
+        if found.lastgroup == "secret" and MASK.fullmatch(found["secret"]):
+            continue
         digits = canonical(found)[1] if found.lastgroup == "card" else ""
         if not digits or _luhn(digits[:-1]) == int(digits[-1]):
             yield found
@@ -111,7 +122,7 @@ def canonical(found: re.Match) -> tuple[str, str]:
 @lru_cache(maxsize=100_000)
 def surrogate(kind: str, value: str, attempt: int, key: bytes) -> str:
     """The replacement of a canonical value, canonical itself."""
-    tweak = f"{kind}\0{attempt}"
+    tweak, longer = f"{kind}\0{attempt}", max(0, attempt + 1 - SAME_FORMAT)
     if kind == "ip":
         number = 0
         for part in value.split("."):
@@ -125,16 +136,19 @@ def surrogate(kind: str, value: str, attempt: int, key: bytes) -> str:
         code = max(0, len(value) - 10)
         # Area and exchange codes that start with 2 to 9 keep doing so.
         classes = [("01" if d in "01" else "23456789") if k in (0, 3) else CLASSES[2] for k, d in enumerate(value[code:])]
-        return value[:code] + permuted_text(value[code:], key, tweak, classes)
+        return value[:code] + permuted_text(value[code:], key, tweak, classes) + _drawn_text(longer, CLASSES[2], key, tweak, value)
     if kind == "email":
         name, at, host = value.partition("@")
         host, dot, suffix = host.rpartition(".")
         own = lambda part, of: permuted_text(part, key, f"{of}{attempt}", [("abcdefghijklmnopqrstuvwxyz" if c.isalpha() else CLASSES[2]) if c.isascii() and c.isalnum() else "" for c in part])
-        return own(name, "mailbox") + at + own(host, "host") + dot + suffix
+        return own(name, "mailbox") + _drawn_text(longer, CLASSES[2], key, tweak, value) + at + own(host, "host") + dot + suffix
     if kind == "secret":
-        fixed = 4 if value.startswith("AKIA") else 0
-        classes = ["0123456789abcdef" if re.fullmatch("[0-9a-f]+", value) else "0123456789" if c.isdigit() and c.isascii() else "ABCDEFGHIJKLMNOPQRSTUVWXYZ" if "A" <= c <= "Z" else "abcdefghijklmnopqrstuvwxyz" if "a" <= c <= "z" else "" for c in value[fixed:]]
-        return value[:fixed] + permuted_text(value[fixed:], key, tweak, classes)
+        fixed = 4 if re.fullmatch("AKIA[A-Z0-9]{16}", value) else 0
+        classes = ["0123456789abcdef" if re.fullmatch("[0-9a-f]+", value) and not value.isdigit() else "0123456789" if c.isdigit() and c.isascii() else "ABCDEFGHIJKLMNOPQRSTUVWXYZ" if "A" <= c <= "Z" else "abcdefghijklmnopqrstuvwxyz" if "a" <= c <= "z" else "" for c in value[fixed:]]
+        if not any(classes) or not value.isascii():
+            # Characters without a class would stay in clear.
+            return _drawn_text(len(value) + longer, "abcdefghijklmnopqrstuvwxyz0123456789", key, tweak, value)
+        return value[:fixed] + permuted_text(value[fixed:], key, tweak, classes) + _drawn_text(longer, CLASSES[2], key, tweak, value)
     *given, family = value.split(" ")
     names = GIVEN[kind[-1], "cyrillic" if re.search("[а-яё]", value) else "latin"]
     # The family name does not depend on the given name, so that mentions without it still refer to the same person.
@@ -146,7 +160,7 @@ def in_style_of(new: str, old: str) -> str:
     """Writes a canonical value with the separators and capitals of the replaced text."""
     if new.isdigit():
         digits = iter(new)
-        return "".join(next(digits) if c.isdigit() else c for c in old)
+        return "".join([next(digits) if c.isdigit() else c for c in old] + list(digits))
     if old.isupper():
         return new.upper()
     return re.sub(r"(^|[ -])(\w)", lambda m: m[1] + m[2].upper(), new) if old[:1].isupper() else new

@@ -43,6 +43,14 @@ def test_different_entities_stay_different(spark):
     assert out == [r["text"] for r in replaced(spark, people + phones)]
 
 
+def test_formats_without_free_values_get_longer_surrogates(spark):
+    """Masks stay; passwords that fill their format, or have no letter or digit, are still replaced."""
+    texts = [f"password={p}" for p in ("***", *range(10), "!?!", "тайна")]
+    out = [r["text"] for r in replaced(spark, texts)]
+    assert out[0] == texts[0] and len(set(out)) == len(texts) and not set(out[1:]) & set(texts)
+    assert all(x.partition("=")[2].isdigit() for x in out[1:11])
+
+
 def test_permutations_are_one_to_one():
     for size in (1, 2, 10, 1000):
         assert sorted(surrogates._permuted(k, size, KEY, "t") for k in range(size)) == list(range(size))
