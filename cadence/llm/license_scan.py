@@ -1,10 +1,12 @@
 """License scanning by an exact set-similarity join with notice templates.
 
-Words are ordered by their frequency in the corpus, rarest first. A text
-block that holds the required share of a template's words must hold one of
-the template's few rarest words (prefix filter), enough template words in
-all (length filter), and enough of them after the first match (positional
-filter). The blocks that pass are compared in full, so no match is missed.
+A notice may be wrapped over several lines, so a text's blocks are its word
+windows of a little more than a template's length. Words are ordered by their
+frequency in the corpus, rarest first. A window that holds the required share
+of a template's words must hold one of the template's few rarest words (prefix
+filter), and around it enough of the words that follow in this order (length
+and positional filter). The windows around the places that pass are compared
+in full, so no match is missed.
 """
 
 from __future__ import annotations
@@ -27,7 +29,7 @@ PHRASES = {
     "mit license": "mit",
 }
 
-# Lines of well-known license notices, with the label that each supports.
+# Parts of well-known license notices, with the label that each supports.
 TEMPLATES = (
     ("gpl-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("gpl-notice", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License"),
@@ -51,33 +53,45 @@ def _template_words(text: str) -> list[str]:
     return sorted(set("".join(c if c.isalnum() else " " for c in text.lower()).split()))
 
 
-def template_blocks(docs: DataFrame, templates=TEMPLATES, threshold: float = 0.8, id_col: str = "id", words_col: str = "words", text_col: str = "body") -> DataFrame:
-    """Every (document, line, template) in which the line holds at least ``threshold`` of the template's words."""
+def _span(text: str) -> int:
+    """Words of a block that is compared with a template: its own length and some room for inserted words."""
+    n = len("".join(c if c.isalnum() else " " for c in text).split())
+    return n + 3 + n // 4
+
+
+def template_blocks(docs: DataFrame, templates=TEMPLATES, threshold: float = 0.8, id_col: str = "id", words_col: str = "words") -> DataFrame:
+    """The (document, template) matches of blocks that hold at least ``threshold`` of the template's words; a match may repeat."""
     spark = docs.sparkSession
-    named = [(label, _template_words(text)) for label, text in templates]
-    vocabulary = sorted({w for _, ws in named for w in ws})
+    named = [(label, _template_words(text), _span(text)) for label, text in templates]
+    vocabulary = sorted({w for _, ws, _ in named for w in ws})
     # Corpus frequency of the templates' own words; only these few are counted.
     counted = docs.select(F.explode(F.array_intersect(words_col, F.array(*map(F.lit, vocabulary)))).alias("word")).groupBy("word").count()
     frequency = dict.fromkeys(vocabulary, 0) | {r["word"]: r["count"] for r in counted.collect()}
-    order = {w: k for k, w in enumerate(sorted(vocabulary, key=lambda w: (frequency[w], w)))}
     index = []
-    for k, (_, ws) in enumerate(named):
-        ranks = sorted(order[w] for w in ws)
-        need = math.ceil(threshold * len(ranks) - 1e-9)
-        index += [(rank, at, k, len(ranks), need) for at, rank in enumerate(ranks[: len(ranks) - need + 1])]
-    prefixes = spark.createDataFrame(index, "rank int, place int, template int, size int, need int")
-    contents = spark.createDataFrame([(k, label, sorted(order[w] for w in ws)) for k, (label, ws) in enumerate(named)], "template int, label string, ranks array<int>")
-    rare = [w for w, k in order.items() if k in {i[0] for i in index}]
-
-    ranks = F.map_from_arrays(F.array(*[F.lit(w) for w in order]), F.array(*[F.lit(k) for k in order.values()]))
-    lines = docs.where(F.arrays_overlap(words_col, F.array(*map(F.lit, rare)))).select(id_col, F.posexplode(F.split(text_col, "\n")).alias("line", "text"))
-    held = lines.select(id_col, "line", F.sort_array(F.transform(F.array_intersect(_words(F.col("text")), F.array(*[F.lit(w) for w in order])), lambda w: F.element_at(ranks, w))).alias("held"))
-    keys = held.where(F.size("held") > 0).select(id_col, "line", "held", F.posexplode("held").alias("at", "rank"))
+    for label, ws, span in named:
+        ws = sorted(ws, key=lambda w: (frequency[w], w))
+        need = math.ceil(threshold * len(ws) - 1e-9)
+        index += [(w, label, ws, ws[at:], need, span) for at, w in enumerate(ws[: len(ws) - need + 1])]
+    prefixes = spark.createDataFrame(index, "word string, label string, own array<string>, after array<string>, need int, span int")
+    rare = F.array(*[F.lit(w) for w in sorted({i[0] for i in index})])
+    reach = max(span for *_, span in named) - 1
+
+    def surroundings(words: Column) -> Column:
+        at = F.filter(F.transform(words, lambda w, k: F.when(F.array_contains(rare, w), k)), lambda k: k.isNotNull())
+        return F.transform(at, lambda k: F.struct(F.get(words, k).alias("word"), F.least(k, F.lit(reach)).alias("at"), F.slice(words, F.greatest(k - reach, F.lit(0)) + 1, F.lit(2 * reach + 1)).alias("near")))
+
+    places = docs.where(F.arrays_overlap(words_col, rare)).select(id_col, F.explode(let(F.col(words_col), surroundings)).alias("p")).select(id_col, "p.*")
     # The templates are a fixed list in the program, which bounds what is broadcast.
-    may_reach = (F.size("held") >= F.col("need")) & (F.least("place", "at") + F.least(F.col("size") - F.col("place"), F.size("held") - F.col("at")) >= F.col("need"))
-    pairs = keys.join(F.broadcast(prefixes), "rank").where(may_reach).select(id_col, "line", "held", "template", "need", "size").distinct()
-    common = F.size(F.array_intersect("held", "ranks"))
-    return pairs.join(F.broadcast(contents), "template").where(common >= F.col("need")).select(id_col, "line", "label", (common / F.col("size")).alias("containment"))
+    near = places.join(F.broadcast(prefixes), "word").where(F.size(F.array_intersect("near", "after")) >= F.col("need"))
+
+    def held(start: Column) -> Column:
+        """How many of the template's words the block from this place on holds."""
+        block = F.slice("near", start + 1, F.col("span"))
+        return F.size(F.array_intersect(block, "own"))
+
+    starts = F.sequence(F.greatest(F.col("at") - F.col("span") + 1, F.lit(0)), F.col("at"))
+    best = near.select(id_col, "label", "need", F.size("own").alias("size"), F.array_max(F.transform(starts, held)).alias("common"))
+    return best.where("common >= need").select(id_col, "label", (F.col("common") / F.col("size")).alias("containment"))
 
 
 def _follows(words: Column, n: int, word: str):
@@ -91,11 +105,11 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     ``n_words``; ``n_base``, ``first_word`` and ``last_word`` for the places
     of the phrases (null without any); ``base_labels`` and ``labels`` (the
     notices' too), comma-joined; ``score``, the largest share of a notice
-    found in a line, or 1 with a phrase. A null text is empty. Ids are
+    found in a block, or 1 with a phrase. A null text is empty. Ids are
     unique; other columns are ignored.
     """
     body = F.coalesce(docs[text_col], F.lit(""))
-    docs = docs.select(docs[id_col].alias("id"), body.alias("body"), _words(body).alias("words"))
+    docs = docs.select(docs[id_col].alias("id"), _words(body).alias("words"))
 
     def starts(words: Column, phrase: str, label: str) -> Column:
         first, *rest = phrase.split(" ")

@@ -103,6 +103,17 @@ def test_license_places_and_notices(spark, docs, corpus):
     assert len(by_id(license_scan.scan_licenses(docs))) == len(corpus)
 
 
+def test_wrapped_notices_are_found(spark):
+    texts = {
+        "mit-grant": "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files (the \"Software\"), to deal\nin the Software",
+        "bsd-notice": " * Redistribution and use in source and binary forms, with or without\n * modification, are permitted provided that the following conditions\n * are met:",
+        "gpl,gpl-notice": "This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU General Public License as published by",
+    }
+    rows = [(k, "some words before it\n" * 30 + t + "\nand after" * 30) for k, t in enumerate(texts.values())]
+    out = by_id(license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert [out[k]["labels"] for k in range(len(texts))] == list(texts)
+
+
 def test_mix_reaches_targets(spark, docs, corpus):
     rows = [(k, "w " * (k % 50), None if k % 10 == 9 else f"s{min(k % 10, 5)}", "size") for k in range(6000)]
     df = spark.createDataFrame(rows, "doc_id long, text string, source string, size string")
