@@ -43,6 +43,17 @@ TEMPLATES = (
     ("all-rights-reserved", "All rights reserved."),
 )
 
+# Phrases that tell a notice from those of other licenses or versions; a block must hold them all.
+TELLING = {
+    "gpl-3.0": ("gnu general public license", "version 3"),
+    "gpl-notice": ("gnu general public license",),
+    "apache-2.0": ("apache", "2 0"),
+    "mit-notice": ("mit",),
+    "cc-by-4.0": ("creative commons attribution 4 0",),
+    "cc-by-nc-4.0": ("by nc 4 0",),
+    "all-rights-reserved": ("all rights reserved",),
+}
+
 
 def _words(text: Column) -> Column:
     """Lower-case words. Lower-casing beyond A-Z changes no border and no word of a phrase or template."""
@@ -71,8 +82,8 @@ def template_blocks(docs: DataFrame, templates=TEMPLATES, threshold: float = 0.8
     for label, ws, span in named:
         ws = sorted(ws, key=lambda w: (frequency[w], w))
         need = math.ceil(threshold * len(ws) - 1e-9)
-        index += [(w, label, ws, ws[at:], need, span) for at, w in enumerate(ws[: len(ws) - need + 1])]
-    prefixes = spark.createDataFrame(index, "word string, label string, own array<string>, after array<string>, need int, span int")
+        index += [(w, label, ws, ws[at:], need, span, [f" {p} " for p in TELLING.get(label, ())]) for at, w in enumerate(ws[: len(ws) - need + 1])]
+    prefixes = spark.createDataFrame(index, "word string, label string, own array<string>, after array<string>, need int, span int, telling array<string>")
     rare = F.array(*[F.lit(w) for w in sorted({i[0] for i in index})])
     reach = max(span for *_, span in named) - 1
 
@@ -85,9 +96,10 @@ def template_blocks(docs: DataFrame, templates=TEMPLATES, threshold: float = 0.8
     near = places.join(F.broadcast(prefixes), "word").where(F.size(F.array_intersect("near", "after")) >= F.col("need"))
 
     def held(start: Column) -> Column:
-        """How many of the template's words the block from this place on holds."""
+        """How many of the template's words the block from this place on holds; 0 without those that tell it from others."""
         block = F.slice("near", start + 1, F.col("span"))
-        return F.size(F.array_intersect(block, "own"))
+        told = let(F.concat(F.lit(" "), F.concat_ws(" ", block), F.lit(" ")), lambda text: F.forall("telling", lambda p: F.contains(text, p)))
+        return F.when(told, F.size(F.array_intersect(block, "own"))).otherwise(0)
 
     starts = F.sequence(F.greatest(F.col("at") - F.col("span") + 1, F.lit(0)), F.col("at"))
     best = near.select(id_col, "label", "need", F.size("own").alias("size"), F.array_max(F.transform(starts, held)).alias("common"))

@@ -114,6 +114,18 @@ def test_wrapped_notices_are_found(spark):
     assert [out[k]["labels"] for k in range(len(texts))] == list(texts)
 
 
+def test_similar_licenses_are_told_apart(spark):
+    texts = {
+        "Released under the BSD License.": "", "Licensed under CC BY 4.0.": "cc-by", "Released under the terms of the MIT License.": "mit,mit-notice",
+        "This work is licensed under the GNU General Public License, version 2.": "gpl",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License": "",
+        "It was released " + "long ago " * 20 + "under the old rules " + "of mit " * 20 + "with a license": "",
+    }
+    out = by_id(license_scan.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert [out[k]["labels"] for k in range(len(texts))] == list(texts.values())
+    assert out[0]["score"] == out[5]["score"] == 0
+
+
 def test_mix_reaches_targets(spark, docs, corpus):
     rows = [(k, "w " * (k % 50), None if k % 10 == 9 else f"s{min(k % 10, 5)}", "size") for k in range(6000)]
     df = spark.createDataFrame(rows, "doc_id long, text string, source string, size string")
