@@ -2,9 +2,10 @@
 
 Lines are normalised and hashed, and the documents that hold each line are
 counted per host. Lines in more documents than a limit are boilerplate and
-are removed; documents of which little remains are rejected. A line whose
-documents consist mostly of such lines belongs to a copied document, which
-is for deduplication to settle, so it stays.
+are removed; documents of which little remains are rejected. Only the lines of
+one copied document stay, as copies are for deduplication to settle: their
+holders consist mostly of common lines and share them all. A menu also stands
+on pages with a text of their own, however many pages have none.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ MAX_REPEAT_PERCENT = 20
 
 # A line in more documents of a host than this is boilerplate.
 MAX_DOCS = 100
+# A line belongs to a copied document if at least this share of its holders are copies.
+COPIES_SHARE = 0.99
 # A document is depleted when fewer words, or a smaller share of its words, remain.
 LEAST_WORDS = 5
 LEAST_SHARE = 0.2
@@ -70,12 +73,13 @@ def boilerplate_words(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         .select("id", "host", "doc_words", "body", F.xxhash64(normal).alias("hash"), word_count(F.col("line")).alias("words"))
     )
     counted = lines.select("host", "hash", "body").distinct().groupBy("host", "hash").agg(F.count("*").alias("docs")).where(F.col("docs") > max_docs)
-    common = stored(counted.select(F.col("host").alias("in_host"), F.col("hash").alias("in_hash")), "common-lines")
-    held = lines.join(common, F.col("host").eqNullSafe(F.col("in_host")) & (F.col("hash") == F.col("in_hash"))).groupBy("id", "host", "body", "hash").agg(F.sum("words").alias("words"), F.max("doc_words").alias("doc_words"))
+    common = stored(counted.select(F.col("host").alias("in_host"), F.col("hash").alias("in_hash"), "docs"), "common-lines")
+    held = lines.join(common, F.col("host").eqNullSafe(F.col("in_host")) & (F.col("hash") == F.col("in_hash"))).groupBy("id", "host", "body", "hash").agg(F.sum("words").alias("words"), F.max("doc_words").alias("doc_words"), F.max("docs").alias("docs"))
     held = stored(held, "held-lines")
-    share = held.groupBy("id", "body").agg((F.sum("words") / F.max("doc_words")).alias("share"))
-    # Copied documents are made of common lines; boilerplate stands in documents that are not.
-    boilerplate = held.join(share, ["id", "body"]).groupBy("host", "hash").agg(F.avg("share").alias("share")).where("share < 0.5").select(F.col("host").alias("in_host"), F.col("hash").alias("in_hash"))
+    holders = held.groupBy("id", "body").agg((F.sum("words") / F.max("doc_words")).alias("share"), F.min("docs").alias("rarest"))
+    # Copies have the same common lines, small changes aside; a common line in few of a line's holders shows that they are different documents.
+    is_copy = (F.col("share") >= 0.5) & (F.col("rarest") * 2 >= F.col("docs"))
+    boilerplate = held.join(holders, ["id", "body"]).groupBy("host", "hash").agg(F.avg(is_copy.cast("int")).alias("copies")).where(F.col("copies") < COPIES_SHARE).select(F.col("host").alias("in_host"), F.col("hash").alias("in_hash"))
     return (
         held.join(boilerplate, F.col("host").eqNullSafe(F.col("in_host")) & (F.col("hash") == F.col("in_hash")))
         .groupBy("id")

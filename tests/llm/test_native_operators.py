@@ -77,6 +77,17 @@ def test_boilerplate_lines_are_removed_and_copies_left_alone(spark):
     assert not any(out[k]["kept"] for k in range(3)) and all(out[10 + k]["kept"] for k in range(30))
 
 
+def test_stubs_are_rejected_where_they_are_the_majority(spark):
+    """Pages made up for the test: most hold little but the menu and footer; one story is copied under the same menu."""
+    menu, footer = "menu home about contact login help search news", "all our pages are made with care since 1999"
+    rows = [(k, f"{menu}\nx{k} y{k}\n{footer}", "a") for k in range(90)]
+    rows += [(100 + k, f"{menu}\n{' '.join(f'w{k}n{i}' for i in range(300))}\n{footer}", "a") for k in range(30)]
+    rows += [(200 + k, f"{menu}\nseen by k{k}\n" + "\n".join(f"shared line number {i} of the long story" for i in range(9) if i != k % 9), "a") for k in range(20)]
+    out = by_id(line_filter.quality_rules(spark.createDataFrame(rows, "doc_id long, text string, source string"), max_docs=10))
+    assert not any(out[k]["kept"] for k in range(90)) and all(out[100 + k]["kept"] for k in range(30))
+    assert all(out[200 + k]["removed_words"] == 8 for k in range(20))
+
+
 def test_license_places_and_notices(spark, docs, corpus):
     texts = [
         "Free. Licensed under the Apache License, Version 2.0.\nmore apache LICENSE here",
