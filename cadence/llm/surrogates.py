@@ -49,7 +49,12 @@ MASK = re.compile(r"[*•●∙·.…#_-]+")
 # After so many draws in a value's own format, surrogates are lengthened, so that a free one always exists.
 SAME_FORMAT = 3
 # Each character is replaced by one of its own class; others stay.
-CLASSES = ("aeiou", "bcdfghjklmnpqrstvwxyz", "0123456789", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ")
+CLASSES = ("aeiou", "bcdfghjklmnpqrstvwxyz", "0123456789", "аеёиоуыэюя", "бвгджзйклмнпрстфхцчшщ", "àáâãäåæèéêëìíîïòóôõöøùúûüý", "çðñþ")
+# Syllables of composed names.
+SYLLABLES = {
+    "latin": [c + v for c in "bdfgklmnprstvz" for v in "aeiou"],
+    "cyrillic": [c + v for c in "бвгдзклмнпрстф" for v in "аеиоу"],
+}
 
 
 def _number(key: bytes, *parts: object) -> int:
@@ -119,6 +124,14 @@ def canonical(found: re.Match) -> tuple[str, str]:
     return kind, value if kind == "secret" else value.lower()
 
 
+def drawn_parts(kind: str, value: str) -> list[tuple[str, str]]:
+    """What surrogates are drawn for: a name's given and family name apart, anything else as a whole."""
+    if not kind.startswith("name"):
+        return [(kind, value)]
+    *given, family = value.split(" ")
+    return [("given" + kind[4:], g) for g in given] + [("family", family)]
+
+
 @lru_cache(maxsize=100_000)
 def surrogate(kind: str, value: str, attempt: int, key: bytes) -> str:
     """The replacement of a canonical value, canonical itself."""
@@ -149,11 +162,18 @@ def surrogate(kind: str, value: str, attempt: int, key: bytes) -> str:
             # Characters without a class would stay in clear.
             return _drawn_text(len(value) + longer, "abcdefghijklmnopqrstuvwxyz0123456789", key, tweak, value)
         return value[:fixed] + permuted_text(value[fixed:], key, tweak, classes) + _drawn_text(longer, CLASSES[2], key, tweak, value)
-    *given, family = value.split(" ")
-    names = GIVEN[kind[-1], "cyrillic" if re.search("[а-яё]", value) else "latin"]
-    # The family name does not depend on the given name, so that mentions without it still refer to the same person.
-    new = permuted_text(family, key, f"family{attempt // len(names)}", [_class(c) for c in family])
-    return " ".join([names[(_number(key, kind, g) + attempt) % len(names)].lower() for g in given] + [new])
+    script = "cyrillic" if re.search("[а-яё]", value) else "latin"
+    syllables = SYLLABLES[script]
+    if kind == "family":
+        return permuted_text(value, key, tweak, [_class(c) for c in value]) + "".join(syllables[_number(key, tweak, value, k) % len(syllables)] for k in range(longer))
+    # The first to draw a listed name has it alone; others get it with a composed one, from a space that grows with each draw.
+    names, number = GIVEN[kind[-1], script], _number(key, tweak, value)
+    number, listed = divmod(number, len(names))
+    composed = ""
+    for _ in range(attempt and attempt + 2):
+        number, k = divmod(number, len(syllables))
+        composed += syllables[k]
+    return names[listed].lower() + (f"-{composed}" if composed else "")
 
 
 def in_style_of(new: str, old: str) -> str:
@@ -172,7 +192,7 @@ def replace_entities(text: str, key: bytes, attempts: dict[tuple[str, str], int]
     for found in entities(text):
         kind, value = canonical(found)
         kinds.append(kind.partition("-")[0])
-        made = surrogate(kind, value, attempts.get((kind, value), 0), key)
+        made = " ".join(surrogate(*part, attempts.get(part, 0), key) for part in drawn_parts(kind, value))
         start, end = found.span(found.lastgroup)
         out += [text[at:start], made if kind == "secret" else in_style_of(made, text[start:end])]
         at = end
@@ -192,7 +212,9 @@ def redrawn_entities(found: DataFrame, key: bytes) -> DataFrame:
         # Of the entities that meet in one surrogate, the one drawn first keeps it.
         keeper = drawn.groupBy("kind", "new").agg(F.min_by("value", F.struct("attempt", "value")).alias("keeper"))
         checked = drawn.join(keeper, ["kind", "new"]).join(real, ["kind", "new"], "left")
-        again = F.col("real").isNotNull() | (F.col("keeper") != F.col("value"))
+        # A given name may be another person's, as the family name is nobody's.
+        taken = F.when(F.col("kind").startswith("given"), F.col("new") == F.col("value")).otherwise(F.col("real").isNotNull())
+        again = taken | (F.col("keeper") != F.col("value"))
         if not checked.where(again).take(1):
             return drawn.where("attempt > 0").select("kind", "value", "attempt")
         attempt = F.col("attempt") + again.cast("int")
@@ -210,7 +232,7 @@ def replace_personal_data(docs: DataFrame, key: bytes, id_col: str = "doc_id", t
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame([(i, *e) for i, text in zip(batch["id"], batch["body"]) if text for e in {canonical(m) for m in entities(text)}], columns=["id", "kind", "value"])
+            yield pd.DataFrame([(i, *e) for i, text in zip(batch["id"], batch["body"]) if text for e in {part for m in entities(text) for part in drawn_parts(*canonical(m))}], columns=["id", "kind", "value"])
 
     found = stored(rows.mapInPandas(find, "id long, kind string, value string"), "entities")
     redrawn = stored(redrawn_entities(found.select("kind", "value").distinct(), key), "redrawn")

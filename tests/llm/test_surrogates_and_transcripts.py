@@ -43,6 +43,14 @@ def test_different_entities_stay_different(spark):
     assert out == [r["text"] for r in replaced(spark, people + phones)]
 
 
+def test_a_large_family_keeps_one_name(spark):
+    rng = random.Random(5)
+    people = [f"Mr {''.join(rng.choices('abcdefgh', k=6)).capitalize()} Stone" for _ in range(60)]
+    out = [r["text"].split(" ") for r in replaced(spark, [*people, "Mr Stone", "Mr Éé"])]
+    assert {x[-1] for x in out[:61]} == {out[60][1]} != {"Stone"} and len({x[1] for x in out[:60]}) == 60
+    assert out[61][1] != "Éé"
+
+
 def test_formats_without_free_values_get_longer_surrogates(spark):
     """Masks stay; passwords that fill their format, or have no letter or digit, are still replaced."""
     texts = [f"password={p}" for p in ("***", *range(10), "!?!", "тайна")]
