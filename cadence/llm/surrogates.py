@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -35,12 +36,15 @@ GIVEN = {
 }
 ENTITY = re.compile(
     r"(?P<email>(?<![\w.+-])[A-Za-z0-9][\w.+-]*@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}(?!\w))"
-    r"|(?P<phone>(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]?\d{2,4}){2,3}(?![\w-])|(?<!\w)\(\d{3}\) \d{3}-\d{4}(?!\w))"
+    r"|(?P<phone>(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]?\d{2,4}){2,3}(?![\w-])|(?<!\w)\(\d{3}\) \d{3}-\d{4}(?!\w)"
+    r"|(?<![\w.+-])(?:1-)?\d{3}-\d{3}-\d{4}(?![\w-])|(?<![\w.+-])(?:1\.)?\d{3}\.\d{3}\.\d{4}(?!\w|[.-]\w))"
     r"|(?P<ip>(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\w|\.\d))"
     r"|(?P<card>(?<![\w.-])[2-6]\d{3}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\w-]))"
     r"|(?P<secret>(?<!\w)AKIA[A-Z0-9]{16}(?!\w)|(?<=password=)[^\s\"',;]+|(?<![\w])[0-9a-f]{40}(?!\w))"
     rf"|(?<![{LETTER}])(?P<title>{'|'.join(TITLES)})(?P<gap>\.? )(?P<name>[A-ZÀ-ÖØ-ÞА-ЯЁ][{LETTER}-]+(?: [A-ZÀ-ÖØ-ÞА-ЯЁ][{LETTER}-]+)?)"
 )
+# Words that may follow "Miss" in a title or sentence; alone, they are no mention of a person.
+NO_NAMES = frozenset("a an and as at but by for from he her here his how i if in is it my no not of on or our she so that the their then there these they this those to was we what when where who why with you your".split())
 # In texts without an e-mail address or password, entities start with one of these characters and not after a Latin letter.
 STARTS = "+(0-9a-fA" + "".join(sorted({t[0] for t in TITLES}))
 PLAIN_ENTITY = re.compile(f"(?<![A-Za-z])(?=[{STARTS}])(?:{ENTITY.pattern})")
@@ -132,6 +136,28 @@ def drawn_parts(kind: str, value: str) -> list[tuple[str, str]]:
     return [("given" + kind[4:], g) for g in given] + [("family", family)]
 
 
+def mentions(text: str) -> list[tuple[int, int, str, str]]:
+    """Start, end, kind and canonical value of all entities in order, with the untitled mentions of people who have a title elsewhere in the text."""
+    found = [(*m.span(m.lastgroup), *canonical(m)) for m in entities(text)]
+    known: dict[str, tuple[str, str]] = {}
+    for start, end, kind, value in found:
+        family = value.rpartition(" ")[2]
+        if kind.startswith("name") and family not in NO_NAMES:
+            for written, meant in ((text[start:end], value), (text[start:end].rpartition(" ")[2], family)):
+                known.setdefault(written, (kind, meant))
+                known.setdefault(written.upper(), (kind, meant))
+    if not known:
+        return found
+    names = "|".join(map(re.escape, sorted(known, key=len, reverse=True)))
+    starts = [start for start, *_ in found]
+    untitled = []
+    for m in re.finditer(rf"(?<!\w)(?:{names})(?!\w)", text):
+        after = bisect(starts, m.start())
+        if (not after or found[after - 1][1] <= m.start()) and (after == len(found) or m.end() <= starts[after]):
+            untitled.append((*m.span(), *known[m[0]]))
+    return sorted(found + untitled)
+
+
 @lru_cache(maxsize=100_000)
 def surrogate(kind: str, value: str, attempt: int, key: bytes) -> str:
     """The replacement of a canonical value, canonical itself."""
@@ -189,11 +215,9 @@ def in_style_of(new: str, old: str) -> str:
 def replace_entities(text: str, key: bytes, attempts: dict[tuple[str, str], int]) -> tuple[str, list[str]]:
     """The text with surrogates, and the kinds of the entities replaced."""
     out, kinds, at = [], [], 0
-    for found in entities(text):
-        kind, value = canonical(found)
+    for start, end, kind, value in mentions(text):
         kinds.append(kind.partition("-")[0])
         made = " ".join(surrogate(*part, attempts.get(part, 0), key) for part in drawn_parts(kind, value))
-        start, end = found.span(found.lastgroup)
         out += [text[at:start], made if kind == "secret" else in_style_of(made, text[start:end])]
         at = end
     return "".join([*out, text[at:]]), kinds
@@ -225,14 +249,14 @@ def replace_personal_data(docs: DataFrame, key: bytes, id_col: str = "doc_id", t
     """One row per document: its id, the text with surrogates, ``n_entities`` and the sorted ``kinds`` found.
 
     Finds e-mail addresses, phone and card numbers, IP addresses, access keys
-    and passwords, and names after a title. All other text stays as it is; a
+    and passwords, and names after a title with their other mentions in the text. All other text stays as it is; a
     null text stays null. Ids are unique; other columns are ignored.
     """
     rows = docs.select(docs[id_col].cast("long").alias("id"), docs[text_col].alias("body"))
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame([(i, *e) for i, text in zip(batch["id"], batch["body"]) if text for e in {part for m in entities(text) for part in drawn_parts(*canonical(m))}], columns=["id", "kind", "value"])
+            yield pd.DataFrame([(i, *e) for i, text in zip(batch["id"], batch["body"]) if text for e in {part for *_, kind, value in mentions(text) for part in drawn_parts(kind, value)}], columns=["id", "kind", "value"])
 
     found = stored(rows.mapInPandas(find, "id long, kind string, value string"), "entities")
     redrawn = stored(redrawn_entities(found.select("kind", "value").distinct(), key), "redrawn")

@@ -51,6 +51,15 @@ def test_a_large_family_keeps_one_name(spark):
     assert out[61][1] != "Éé"
 
 
+def test_untitled_mentions_and_plain_phone_numbers(spark):
+    first, second = (r["text"] for r in replaced(spark, ["Mr John Smith called. Smith said that John Smith's number is 743-555-3824.", "I Miss You. You know (743) 555-3824; Smithers at 12-34-5678"]))
+    given, family = first.split(" ")[1:3]
+    phone = first.rsplit(" ", 1)[1].strip(".")
+    assert first == f"Mr {given} {family} called. {family} said that {given} {family}'s number is {phone}."
+    assert family != "Smith" and phone != "743-555-3824" and f"({phone[:3]}) {phone[4:]};" in second
+    assert ". You know" in second and second.endswith("Smithers at 12-34-5678")
+
+
 def test_formats_without_free_values_get_longer_surrogates(spark):
     """Masks stay; passwords that fill their format, or have no letter or digit, are still replaced."""
     texts = [f"password={p}" for p in ("***", *range(10), "!?!", "тайна")]
