@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadence.llm import content_dedup, license_scan, line_filter, mixing, packing, pitman_yor, similarity_join, surrogates, token_counts
-from cadence.llm.text import read_documents
+from cadence.llm import (
+    content_dedup, filter_audit, language_id, license_scan, line_filter, mixing, packing,
+    pitman_yor, similarity_join, source_divergence, surrogates, token_counts,
+)
+from cadence.llm.text import read_documents, read_labels
 
 
 def prefix_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,3 +58,23 @@ def surrogate_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its personal data replaced, under the key in ``cadence.surrogates.key``."""
     key = spark.conf.get("cadence.surrogates.key", "change me").encode()
     return surrogates.replace_personal_data(read_documents(spark, tables_dir), key)
+
+
+def filter_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five filters remove from each language at every place of every order of them."""
+    flags = filter_audit.labelled(filter_audit.filter_flags(read_documents(spark, tables_dir)), read_labels(spark, tables_dir))
+    filters = {"short": "A", "repetitive": "B", "shouting": "C", "symbols": "D", "copy": "E"}
+    steps = filter_audit.filter_interactions(flags.withColumnsRenamed(filters), list(filters.values()), ["good", "toxic"])
+    order = F.array_join("filter_order", "").alias("filter_order")
+    return steps.select("part", order, "step", "kept", "removed", "redundant", "unique_fails", F.col("lost_good").alias("good_lost"), F.col("lost_toxic").alias("toxic_lost"), "shapley")
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted language of every document, with profiles learnt from three quarters of them."""
+    docs = read_documents(spark, tables_dir)
+    return language_id.identify_languages(docs, F.crc32(docs["doc_id"].cast("string")) % 4 == 2)
+
+
+def source_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language differ, and by which words."""
+    return source_divergence.source_divergence(read_documents(spark, tables_dir))

@@ -36,6 +36,10 @@ def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(os.path.join(tables_dir, "documents.parquet"))
 
 
+def read_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spark.read.parquet(os.path.join(tables_dir, "labels.parquet"))
+
+
 def stored(df: DataFrame, purpose: str, compression: str = "snappy") -> DataFrame:
     """Writes a table into the shared work folder and reads it back.
 
