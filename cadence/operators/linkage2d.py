@@ -1,4 +1,8 @@
-"""Exact two-dimensional single linkage on grids of occupied cells.
+"""Exact two-dimensional single linkage.
+
+Mostly few boxes of points tell the clusters apart (``box_tree``). The rest of
+this module is for points spread so evenly that they do not; it works on grids
+of occupied cells by joins alone, so that nothing has to fit on one machine.
 
 Single linkage to k clusters is the Euclidean minimum spanning tree of the
 distinct points less its k-1 longest edges, so short edges never matter.
@@ -22,6 +26,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cadence.operators.box_tree import SAME, cut_tree
 from cadence.operators.components import connected_components, flatten
 from cadence.session import stored
 
@@ -180,6 +185,17 @@ def spanning_tree(dp: DataFrame, k: int = 1):
     return initial, edges.distinct()
 
 
+def cut_edges(points: DataFrame, k: int) -> list[tuple[str, str, float, int]]:
+    """The ``k - 1`` longest spanning-tree edges of ``points`` ``(id, x, y)``: both ends, length, and tree edges of that length."""
+    dp = stored(distinct_points(points), "points")
+    if found := cut_tree(dp, k):
+        edges = [(a, b, math.sqrt(d2)) for a, b, d2 in found.edges]
+        return [(*e, sum(abs(length - e[2]) <= SAME * e[2] for *_, length in edges)) for e in edges[: k - 1]]
+    tree = stored(spanning_tree(dp, k)[1].select("a", "b", F.sqrt("d2").alias("distance")), "tree")
+    longest = tree.orderBy(F.desc("distance"), "a", "b").limit(k - 1).collect()
+    return [(*r, tree.filter(F.abs(F.col("distance") - r["distance"]) <= SAME * r["distance"]).count()) for r in longest]
+
+
 def single_linkage_2d(points: DataFrame, k: int = 3):
     """Clusters of ``points`` ``(id, x, y)`` by single linkage.
 
@@ -188,6 +204,9 @@ def single_linkage_2d(points: DataFrame, k: int = 3):
     """
     spark = points.sparkSession
     dp = stored(distinct_points(points), "points")
+    if found := cut_tree(dp, k):
+        size = dict(found.clusters)
+        return found.members(points), [(a, b, size[a], size[b], distance) for a, b, distance in found.pairs]
     initial, tree = spanning_tree(dp.select("node", "x", "y"), k)
     cut = tree.orderBy(F.desc("d2"), F.desc("a"), F.desc("b")).limit(max(k - 1, 0)).collect() if k > 1 else []
     cut_keys = spark.createDataFrame([(r["a"], r["b"]) for r in cut], "a string, b string")

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from cadence.functions.parsing import parse_measure
 from cadence.operators import linkage as lk
 from cadence.operators import linkage2d as lk2
+from cadence.operators.box_tree import SAME
 from cadence.plans.song_features import COMBINED, ONE_D_TASKS, assigned_points, run_song_kmeans, task_points
-from cadence.session import stored
 from cadence.sources.tables import SONGS, read_table
 
 K = 3
@@ -151,10 +151,6 @@ def combined_hotness_association(spark: SparkSession, tables_dir: str) -> DataFr
     return g.select("feature", "n", "clusters", F.when(F.col("sst") > 0, F.col("ssb") / F.col("sst")).alias("eta_squared"))
 
 
-# Edges of one length, whatever the order of additions that gave it.
-SAME_LENGTH = 1e-9
-
-
 def linkage_cut_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The spanning-tree edges at which single linkage cuts each task into three clusters.
 
@@ -163,14 +159,14 @@ def linkage_cut_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     points = _points(spark, tables_dir, ONE_D_TASKS, False)
     values = lk.distinct_values(points).cache()
     gaps = lk.neighbour_gaps(values, carry=("min_id",)).select("task", F.col("lo_min_id").alias("a"), F.col("hi_min_id").alias("b"), F.col("gap").alias("distance")).cache()
-    distinct = stored(lk2.distinct_points(_combined_points(spark, tables_dir, False)), "points")
-    _, tree = lk2.spanning_tree(distinct.select("node", "x", "y"), K)
-    trees = [(t, gaps.filter(F.col("task") == t)) for t in ONE_D_TASKS] + [(COMBINED, tree.select("a", "b", F.sqrt("d2").alias("distance")).cache())]
     rows = []
-    for task, edges in trees:
+    for task in ONE_D_TASKS:
+        edges = gaps.filter(F.col("task") == task)
         for number, r in enumerate(edges.orderBy(F.desc("distance"), "a", "b").limit(K - 1).collect(), 1):
-            tied = edges.filter(F.abs(F.col("distance") - r["distance"]) <= SAME_LENGTH * r["distance"]).count()
+            tied = edges.filter(F.abs(F.col("distance") - r["distance"]) <= SAME * r["distance"]).count()
             rows.append((task, number, *sorted((r["a"], r["b"])), r["distance"], tied))
+    combined = lk2.cut_edges(_combined_points(spark, tables_dir, False), K)
+    rows += [(COMBINED, number, *edge) for number, edge in enumerate(combined, 1)]
     values.unpersist()
     gaps.unpersist()
     return spark.createDataFrame(rows, "task string, edge int, track_a string, track_b string, distance double, tied bigint")

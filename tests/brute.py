@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import heapq
 import math
 import re
 from collections import Counter
@@ -108,3 +109,63 @@ def term_kmeans(terms, seeds, rounds=10):
                 new[cid] = sorted(common.elements())
             cent = new
     return assign, cent
+
+
+def spanning_edges(points):
+    """Minimum spanning tree of distinct points (tuples of coordinates) as (length, point, point), longest first."""
+    first, *rest = sorted(points)
+    near, edges = {p: (math.dist(first, p), first) for p in rest}, []
+    while near:
+        p = min(near, key=near.get)
+        edges.append((near[p][0], p, near.pop(p)[1]))
+        for q in near:
+            near[q] = min(near[q], (math.dist(p, q), p))
+    return sorted(edges, reverse=True)
+
+
+def linkage(ids, k=3):
+    """Single linkage of ``{id: point}``: cluster name of each point, and (name, name, distance) of each pair."""
+    edges = spanning_edges(set(ids.values()))
+    members = {p: {p} for p in ids.values()}
+    for _, a, b in edges[k - 1 :]:
+        if members[a] is not members[b]:
+            members[a] |= members[b]
+            for p in members[b]:
+                members[p] = members[a]
+    least = {}
+    for i, p in ids.items():
+        least[p] = min(i, least.get(p, i))
+    names = {p: min(least[q] for q in own) for p, own in members.items()}
+    groups = {name: [p for p in names if names[p] == name] for name in names.values()}
+    order = sorted(groups)
+    pairs = [(a, b, min(math.dist(p, q) for p in groups[a] for q in groups[b])) for n, a in enumerate(order) for b in order[n + 1 :]]
+    return names, pairs
+
+
+def nearest_centres(graph, centres):
+    """Dijkstra from several centres ``{label: node}`` over ``{node: {neighbour: length}}``: (distance, label) of each reached node."""
+    queue, done = [(0, label, node) for label, node in centres.items()], {}
+    heapq.heapify(queue)
+    while queue:
+        distance, label, node = heapq.heappop(queue)
+        if node not in done:
+            done[node] = distance, label
+            for other, length in graph.get(node, {}).items():
+                if other not in done:
+                    heapq.heappush(queue, (distance + length, label, other))
+    return done
+
+
+def graph_kmeans(shared, centres, rounds=10):
+    """Graph k-means over ``{node: {neighbour: shared terms}}``; centres and (distance, cluster) of each node per round."""
+    lengths = {a: {b: 1_000_000 // (1 + n) for b, n in near.items()} for a, near in shared.items()}
+    history = []
+    for _ in range(rounds):
+        assigned = nearest_centres(lengths, centres)
+        history.append((centres, assigned))
+        best = {}
+        for node, (_, label) in assigned.items():
+            total = sum(n for b, n in shared.get(node, {}).items() if assigned[b][1] == label)
+            best[label] = min(best.get(label, (1,)), (-total, node != centres[label], node))
+        centres = {label: b[2] for label, b in best.items()}
+    return history

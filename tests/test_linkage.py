@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import math
 import random
+from collections import Counter
+from statistics import mean
 
 import duckdb
 import pytest
 
+from cadence.operators import box_tree
 from cadence.operators import linkage as lk
 from cadence.operators.linkage2d import single_linkage_2d
 from cadence.plans import song_linkage
@@ -44,14 +47,91 @@ def test_one_dimensional_memberships_match_gap_cut(spark, sf001):
         assert have == want, feature
 
 
-def test_pair_distances_are_least_member_distances(spark, sf001):
-    rows = song_linkage.linkage_duration(spark, sf001).collect()
-    assert len(rows) == 3
-    assert all(r["cluster_a"] < r["cluster_b"] for r in rows)
-
-
+MEASURES = ("loudness", "duration", "tempo", "song_hotness", "artist_hotness")
+
+
+@pytest.fixture(scope="module")
+def songs(sf0001):
+    """Delivered rows as (track_id, {measure: number})."""
+    rows = duckdb.sql(f"SELECT track_id, {', '.join(MEASURES)} FROM '{sf0001}/song_info.parquet'").fetchall()
+    return [(r[0], dict(zip(MEASURES, map(brute.parse, r[1:])))) for r in rows]
+
+
+def sized_pairs(songs, *measures):
+    points = {t: tuple(m[x] for x in measures) for t, m in songs}
+    names, pairs = brute.linkage(points)
+    sizes = Counter(names[points[t]] for t, _ in songs)
+    return names, [(a, b, sizes[a], sizes[b], pytest.approx(d)) for a, b, d in pairs]
+
+
+@pytest.mark.parametrize("measure", ["loudness", "duration", "tempo", "song_hotness"])
+def test_cluster_distances_of_one_measure(spark, sf0001, songs, measure):
+    found = getattr(song_linkage, f"linkage_{measure}")(spark, sf0001).collect()
+    assert sorted(map(tuple, found)) == sized_pairs(songs, measure)[1]
+
+
+@pytest.mark.parametrize("boxes", [box_tree.MOST_BOXES, 5])
+def test_clusters_of_combined_hotness(spark, sf0001, songs, boxes, monkeypatch):
+    monkeypatch.setattr(box_tree, "MOST_BOXES", boxes)
+    names, pairs = sized_pairs(songs, "song_hotness", "artist_hotness")
+    assert sorted(map(tuple, song_linkage.linkage_combined_hotness(spark, sf0001).collect())) == pairs
+    if boxes > 5:
+        members = {r["track_id"]: r["cluster"] for r in song_linkage.linkage_membership_2d(spark, sf0001).collect()}
+        assert members == {t: names[m["song_hotness"], m["artist_hotness"]] for t, m in songs}
+
+
+def test_variance_explained_by_combined_hotness(spark, sf0001, songs):
+    names, _ = sized_pairs(songs, "song_hotness", "artist_hotness")
+    tracks = dict(songs)
+    for r in song_linkage.combined_hotness_association(spark, sf0001).collect():
+        values = {}
+        for m in tracks.values():
+            values.setdefault(names[m["song_hotness"], m["artist_hotness"]], []).append(m[r["feature"]])
+        everything = [v for own in values.values() for v in own]
+        between = sum(len(own) * (mean(own) - mean(everything)) ** 2 for own in values.values())
+        assert (r["n"], r["clusters"]) == (len(tracks), len(values))
+        assert r["eta_squared"] == pytest.approx(between / sum((v - mean(everything)) ** 2 for v in everything))
+
+
+def test_cut_edges(spark, sf0001, songs):
+    found = {(r["task"], r["edge"]): r for r in song_linkage.linkage_cut_edges(spark, sf0001).collect()}
+    assert len(found) == 10
+    for task in ("loudness", "duration", "tempo", "song_hotness", "combined_hotness"):
+        measures = ("song_hotness", "artist_hotness") if task == "combined_hotness" else (task,)
+        points = {t: tuple(m[x] for x in measures) for t, m in songs}
+        edges = brute.spanning_edges(set(points.values()))
+        for number in (1, 2):
+            r, length = found[task, number], edges[number - 1][0]
+            assert r["distance"] == pytest.approx(length)
+            assert r["tied"] == sum(abs(e[0] - length) <= 1e-9 * length for e in edges)
+            assert r["track_a"] < r["track_b"] and math.dist(points[r["track_a"]], points[r["track_b"]]) == pytest.approx(length)
+
+
+def test_methods_compared(spark, sf0001, songs):
+    """Every delivered row is counted once under its k-means and its linkage cluster."""
+    found = song_linkage.method_agreement(spark, sf0001).collect()
+    for feature in ("loudness", "song_hotness"):
+        xs = [m[feature] for _, m in songs]
+        names, _ = brute.linkage({t: (m[feature],) for t, m in songs})
+        expected = Counter((cluster, names[x,]) for cluster, x in zip(brute.kmeans_1d(xs)[0], xs))
+        own = {(r["kmeans_cluster"], r["linkage_cluster"]): r for r in found if r["feature"] == feature}
+        assert {k: r["n"] for k, r in own.items()} == expected
+        assert all(r["share"] == pytest.approx(r["n"] / len(xs)) for r in own.values())
+
+
+@pytest.mark.parametrize("points", [[], [(1, 1)], [(1, 1), (2, 2)], [(x, y) for x in range(4) for y in range(4)]])
+def test_few_and_tied_points(spark, points):
+    rows = [(f"p{k}", float(x), float(y)) for k, (x, y) in enumerate(points * 2)]
+    membership, pairs = single_linkage_2d(spark.createDataFrame(rows, "id string, x double, y double"), 3)
+    clusters = {r["cluster"] for r in membership.collect()}
+    assert len(clusters) == min(3, len(points)) and len(pairs) == math.comb(len(clusters), 2)
+    assert sum(r[2] for r in pairs) == sum(len(clusters) - 1 - sorted(clusters).index(r["cluster"]) for r in membership.collect())
+
+
+@pytest.mark.parametrize("boxes", [box_tree.MOST_BOXES, 5])
 @pytest.mark.parametrize("far", [3.0, 1e9])
-def test_two_dimensions_match_naive_merging(spark, far):
+def test_two_dimensions_match_naive_merging(spark, far, boxes, monkeypatch):
+    monkeypatch.setattr(box_tree, "MOST_BOXES", boxes)
     rng = random.Random(3)
     pts = [(f"p{i:03d}", round(rng.random(), 2), round(rng.random(), 2)) for i in range(60)]
     pts += [(f"l{i}", 0.0, round(rng.random(), 3)) for i in range(30)]
@@ -83,7 +163,8 @@ def test_two_dimensions_match_naive_merging(spark, far):
                 na, nb, sa, sb = nb, na, sb, sa
             want.append((na, nb, sa, sb, round(d, 9)))
     assert sorted((a, b, sa, sb, round(d, 9)) for a, b, sa, sb, d in pairs) == sorted(want)
-    assert membership.count() == len(pts)
+    names = {p: min(min(groups[q]) for q in c) for c in clusters for p in c}
+    assert {r["id"]: r["cluster"] for r in membership.collect()} == {i: names[x, y] for i, x, y in pts}
 
 
 def test_closest_pair(spark, sf001):

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from collections import deque
+import random
+from collections import Counter, deque
 
 import duckdb
+import pytest
+from pyspark.sql import functions as F
 
 from cadence.functions.words import bag_intersection_size, python_bag_intersection, term_words
+from cadence.operators import graph as operators
 from cadence.operators import terms as tk
 from cadence.plans import graph, terms
 from tests import brute
@@ -69,3 +73,74 @@ def test_hop_distance_matches_bfs(spark, sf001):
     nodes = set(adj) | set(ts)
     want = {v: best.get(v, (None, None)) for v in nodes}
     assert got == want
+
+
+@pytest.fixture(scope="module")
+def shared(sf001):
+    """The commonality graph as ``{artist: {artist: shared terms}}``."""
+    own, graph_ = {}, {}
+    for artist, term in duckdb.sql(f"SELECT artist_id, term FROM '{sf001}/artist_term.parquet' WHERE term IS NOT NULL").fetchall():
+        own.setdefault(artist, set()).add(term)
+    for a, b in duckdb.sql(f"SELECT artist_id, similar_artist_id FROM '{sf001}/similar_artist.parquet'").fetchall():
+        a, b = (a or "").strip(), (b or "").strip()
+        if a and b and a != b:
+            graph_.setdefault(a, {})[b] = graph_.setdefault(b, {})[a] = len(own.get(a, set()) & own.get(b, set()))
+    return graph_
+
+
+def test_graph_clusters_in_all_rounds(spark, sf001, shared):
+    from cadence.plans import artists
+
+    trend = {r["rank"] - 1: r["artist_id"] for r in artists.trendsetters(spark, sf001).collect()}
+    history = brute.graph_kmeans(shared, trend)
+    expected = {(r, label, node, sum(x == label for _, x in assigned.values())) for r, (centres, assigned) in enumerate(history, 1) for label, node in centres.items()}
+    assert set(map(tuple, graph.graph_kmeans_rounds(spark, sf001).collect())) == expected
+    last_centres, last = history[-1]
+    found = {r["artist_id"]: (r["cluster"], r["centre_id"], r["distance"]) for r in graph.graph_kmeans(spark, sf001).collect()}
+    assert found == {n: (last[n][1], last_centres[last[n][1]], last[n][0]) if n in last else (None, None, None) for n in {*shared, *last_centres.values()}}
+
+    profile = {r["cluster"]: r for r in graph.graph_cluster_profile(spark, sf001).collect()}
+    tracks = duckdb.sql(f"SELECT artist_id, count(DISTINCT track_id) FROM '{sf001}/song_info.parquet' GROUP BY 1").fetchall()
+    held = set(duckdb.sql(f"SELECT artist_id, term FROM '{sf001}/artist_term.parquet' WHERE term IS NOT NULL").fetchall())
+    for label, r in profile.items():
+        members = {n for n, (_, x) in last.items() if x == label}
+        terms_ = Counter(t for a, t in held if a in members)
+        assert (r["trendsetter_id"], r["centre_id"], r["artists"]) == (trend[label], last_centres[label], len(members))
+        assert r["tracks"] == sum(n for a, n in tracks if a in members)
+        assert r["top_terms"] == sorted(terms_, key=lambda t: (-terms_[t], t))[:5]
+
+
+def test_moving_centres(spark):
+    """Distances are repaired where centres move; the graph is made up."""
+    rng = random.Random(11)
+    edges = {tuple(sorted((f"n{k:03d}", f"n{rng.randrange(k):03d}"))): rng.choice((0, 0, 1, 2, 5)) for k in range(1, 120) for _ in range(2)}
+    near = {}
+    for (a, b), n in edges.items():
+        near.setdefault(a, {})[b] = near.setdefault(b, {})[a] = n
+    centres = {k: f"n{100 + k:03d}" for k in range(8)} | {8: "alone"}
+    expected = brute.graph_kmeans(near, centres)
+    assert len({tuple(c.items()) for c, _ in expected}) > 2
+    table = spark.createDataFrame([(a, b, n) for (a, b), n in edges.items()], "artist_a string, artist_b string, commonality long")
+    history, last = operators.cluster_graph(table, centres, 10)
+    assert [(c, members) for c, members in history] == [(c, dict(Counter(label for _, label in assigned.values()))) for c, assigned in expected]
+    assert {r["node"]: (r["distance"], r["label"]) for r in last.collect()} == expected[-1][1]
+
+
+def test_hubs_are_spread_over_tasks(spark, monkeypatch):
+    """One artist with half of all pairs and most terms; the numbers are made up."""
+    rng = random.Random(5)
+    monkeypatch.setattr(operators, "HUB_ROWS", 50)
+    pairs = [("hub", f"a{k}") for k in range(600)] + [(f"a{rng.randrange(300)}", f"a{rng.randrange(300)}") for _ in range(600)]
+    pairs = sorted(set(pairs))
+    own = {"hub": {f"t{k}" for k in range(80)}} | {f"a{k}": {f"t{rng.randrange(100)}" for _ in range(rng.choice((1, 5)))} for k in range(500)}
+    pair_table = spark.createDataFrame(pairs, "artist_id string, similar_artist_id string")
+    term_table = spark.createDataFrame([(a, t) for a, ts in own.items() for t in ts], "artist_id string, term string")
+    found = operators.commonality(pair_table, term_table).collect()
+    assert {(r[0], r[1]): r[2] for r in found} == {(a, b): len(own.get(a, set()) & own.get(b, set())) for a, b in pairs} and len(found) == len(pairs)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        joined = operators.join_spread(pair_table.repartition(7), term_table.select("artist_id").distinct().hint("merge"), "artist_id").filter("artist_id = 'hub'")
+        sizes = [r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert sum(sizes) == 600 and max(sizes) < 350
