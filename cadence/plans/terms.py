@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from cadence.functions.words import python_words, term_words
 from cadence.operators import popularity as pop
 from cadence.operators import terms as tk
-from cadence.session import output_dir
+from cadence.session import output_dir, stored
 from cadence.sources.tables import SIMILAR, SONGS, TERMS, read_table
-from cadence.sources.text import read_folders, write_folders
+from cadence.sources.text import latest_run, read_folders, write_run
 
 SEEDS = 30
 ROUNDS = 10
@@ -90,35 +90,30 @@ def kmeans_commonality(spark: SparkSession, tables_dir: str, out_dir: str | None
     """Entry point of term clustering: popularity picks 30 seed terms, then ten rounds.
 
     Every round's assignment is written as headerless comma text
-    ``cluster,artist_id,term`` to ``<out>/kmeans_commonality/<round>``, all
-    rounds in one parallel pass. Each run writes to a fresh folder, so a rerun
-    after a stop leaves complete folders. Returns the last round's assignment.
+    ``cluster,artist_id,term`` to the folder ``kmeans_commonality/<round>`` of
+    one run, which counts once all rounds are written. Returns the last
+    round's assignment.
     """
     history, rows = _final(spark, tables_dir)
     if not history:
         return rows.limit(0).select(F.lit(None).cast("int").alias("cluster"), "artist_id", "term")
-    target = out_dir or output_dir(spark, "term-clusters")
-    per = _per_term(history, rows)
-    joined = rows.join(per, "term")
-    all_rounds = joined.select("artist_id", "term", F.posexplode("rounds").alias("pos", "cluster")).select(
-        (F.col("pos") + 1).alias("round"), "cluster", "artist_id", "term"
-    )
-    write_folders(all_rounds, f"{target.rstrip('/')}/kmeans_commonality", ["round"])
-    return joined.select(F.element_at("rounds", -1).alias("cluster"), "artist_id", "term")
+    joined = stored(rows.join(_per_term(history, rows), "term"), "term-clusters")
+    rounds = {state.round: joined.select(F.element_at("rounds", state.round).alias("cluster"), "artist_id", "term") for state in history}
+    write_run(spark, {f"kmeans_commonality/{k}": clusters for k, clusters in rounds.items()}, out_dir or output_dir(spark, "term-clusters"))
+    return rounds[len(history)]
 
 
 def read_saved_term_clusters(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
-    """Term clusters of all rounds read back from the ``kmeans_commonality/<round>`` text folders.
+    """Term clusters of all rounds of the last complete run in ``root``, read from its text folders.
 
-    With no ``root``, the clustering first runs on the tables and writes a
-    fresh set of folders. Returns ``(round, cluster, artist_id, term)``.
+    With no ``root``, the clustering first runs on the tables. Returns ``(round, cluster, artist_id, term)``.
     """
     schema = "cluster int, artist_id string, term string"
     if root is None:
         root = output_dir(spark, "term-clusters")
         if kmeans_commonality(spark, tables_dir, out_dir=root).isEmpty():
             return spark.createDataFrame([], f"round int, {schema}")
-    saved = read_folders(spark, f"{root.rstrip('/')}/kmeans_commonality", schema, 1, ["round"])
+    saved = read_folders(spark, f"{latest_run(spark, root)}/kmeans_commonality", schema, 1, ["round"])
     return saved.select(F.col("round").cast("int").alias("round"), "cluster", "artist_id", "term")
 
 

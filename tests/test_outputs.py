@@ -2,24 +2,65 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from cadence.plans import artists, ingest
+from cadence.plans import artists, ingest, runs, song_kmeans
 from cadence.sources import keyed, text, versions
+from tests import brute
 
 
-def test_text_folders_survive_a_stopped_run(spark, tmp_path):
-    """A rerun finishes the folders; terms keep their blanks."""
+def test_readers_see_the_old_or_the_new_run(spark, tmp_path, monkeypatch):
     out = str(tmp_path / "out")
-    df = spark.createDataFrame([(1, 0, "  hard   rock "), (2, 1, "pop")], "round int, cluster int, term string")
-    text.write_folders(df.where("round = 1"), out, ["round"])
-    (tmp_path / "out" / "_staging" / "round=9").mkdir(parents=True)
-    text.write_folders(df, out, ["round"])
-    text.write_folders(df, out, ["round"])
-    assert sorted(p.name for p in (tmp_path / "out").iterdir()) == ["1", "2", "_staging"]
-    lines = [line for p in (tmp_path / "out" / "1").glob("part-*") for line in p.read_text().splitlines()]
-    assert lines == ["0,  hard   rock "] and not [p for p in (tmp_path / "out" / "1").iterdir() if p.is_dir()]
+    rows = lambda v: {f"task/{k}": spark.createDataFrame([(k, v)], "k int, v string") for k in (1, 2)}
+    read = lambda: sorted(map(tuple, text.read_folders(spark, text.latest_run(spark, out), "k int, v string", 2, ["task", "round"]).collect()))
+    with pytest.raises(FileNotFoundError):
+        text.latest_run(spark, out)
+    text.write_run(spark, rows("old"), out)
+    old = [(1, "old", "task", "1"), (2, "old", "task", "2")]
+    assert read() == old
+    # A run that stops after some folders, and one that stops just before it counts.
+    with pytest.raises(Exception, match="division|DIVIDE"):
+        text.write_run(spark, rows("new") | {"task/3": spark.sql("SELECT 1 k, string(raise_error('division')) v")}, out)
+    assert read() == old
+    with monkeypatch.context() as m:
+        m.setattr(text, "_complete_runs", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            text.write_run(spark, rows("new"), out)
+    assert read() == old
+    text.write_run(spark, rows("new"), out)
+    assert read() == [(1, "new", "task", "1"), (2, "new", "task", "2")]
+
+
+def test_saved_song_clusters_of_all_rounds(spark, sf0001, tmp_path):
+    """Two runs into one folder, each with its own random start; the last one is read back whole."""
+    songs = duckdb.sql(f"SELECT track_id, loudness, duration, tempo, song_hotness, artist_hotness FROM '{sf0001}/song_info.parquet'").fetchall()
+    songs = [(t, *map(brute.parse, m)) for t, *m in songs]
+    for seed in (1, 2):
+        last = runs.song_kmeans_run(spark, sf0001, str(tmp_path), seed)
+    saved = {}
+    for r in runs.read_saved_assignments(spark, sf0001, str(tmp_path)).collect():
+        saved.setdefault((r["task"], r["round"]), []).append((r["cluster"], r["track_id"], r["x"], r["y"]))
+    assert len(saved) == 50
+    for k, task in enumerate(("loudness", "duration", "tempo", "song_hotness"), 1):
+        for rounds in range(1, 11):
+            clusters, _ = brute.kmeans_1d([s[k] for s in songs], rounds)
+            assert Counter(saved[task, rounds]) == Counter((c, s[0], s[k], None) for c, s in zip(clusters, songs)), (task, rounds)
+    seeds = [(r["cluster"], (r["song_hotness"], r["artist_hotness"])) for r in song_kmeans.sample_seeds(spark, sf0001, seed=2).collect()]
+    for rounds in range(1, 11):
+        clusters, _ = brute.kmeans_2d([s[4:] for s in songs], seeds, rounds)
+        assert Counter(saved["combined_hotness", rounds]) == Counter((c, s[0], *s[4:]) for c, s in zip(clusters, songs))
+    assert Counter(map(tuple, last.collect())) == Counter((task, *row) for (task, k), rows in saved.items() if k == 10 for row in rows)
+
+
+def test_saved_linkage_pairs(spark, sf0001, tmp_path):
+    pairs = {tuple(r) for r in runs.song_linkage_run(spark, sf0001, str(tmp_path)).collect()}
+    schema = "cluster_a string, cluster_b string, size_a bigint, size_b bigint, distance double"
+    saved = text.read_folders(spark, text.latest_run(spark, str(tmp_path)), schema, 1, ["folder"]).collect()
+    assert {(r["folder"].removeprefix("agg_"), *r[:5]) for r in saved} == pairs and len(saved) == 15
 
 
 def test_stop_between_writing_and_switching_loses_nothing(spark, tmp_path, monkeypatch):
@@ -52,8 +93,8 @@ def test_any_text_is_read_back_as_it_was(spark, tmp_path):
     """The texts are made up to hold everything that comma text treats specially."""
     texts = ["", " a  b ", 'say "x", y', "back\\slash\\", '\\"', "two\nlines", "cr\rlf\r\n", "ﬁlm, música", '"', "#x"]
     df = spark.createDataFrame([(1, k, t) for k, t in enumerate(texts)], "round int, k int, t string")
-    text.write_folders(df, str(tmp_path / "saved"), ["round"])
-    back = text.read_folders(spark, str(tmp_path / "saved"), "k int, t string", 1, ["round"])
+    run = text.write_run(spark, {"1": df.select("k", "t")}, str(tmp_path))
+    back = text.read_folders(spark, run, "k int, t string", 1, ["round"])
     assert [r["t"] for r in back.orderBy("k").collect()] == texts
 
 
