@@ -4,11 +4,12 @@ The points of every task are first reduced to a histogram ``(task, x, y, w)``
 of distinct points and their row counts; repeated values, which are common in
 the song measures (a defaulted 0.0 can hold a third of a column), become one
 row. Each round is then a single aggregation over that histogram for all tasks
-together: the centres are inlined as literals in a CASE expression, so the
-assignment runs in generated code with no join, and only k rows per task come
-back to the driver. A fixed number of rounds is run; each round assigns with
-the current centres, and after every round but the last the non-empty
-clusters move to their means while empty ones vanish for good.
+together: the centres of a task are one row, broadcast to the points, and only
+k rows per task come back to the driver. As the centres are data and not part
+of the expressions, all rounds run the same generated code. A fixed number of
+rounds is run; each round assigns with the current centres, and after every
+round but the last the non-empty clusters move to their means while empty ones
+vanish for good.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -69,13 +71,16 @@ def assign(task: KMeansTask, centres: Sequence[tuple], x: Column, y: Column | No
     return nearest_2d(x, y, [(c[0], c[1], c[2]) for c in centres])
 
 
-def _centre_component(cluster: Column, centres: Sequence[tuple], k: int) -> Column:
-    expr = None
-    for c in centres:
-        cond = cluster == F.lit(int(c[0]))
-        val = F.lit(float(c[k]))
-        expr = F.when(cond, val) if expr is None else expr.when(cond, val)
-    return expr if expr is not None else F.lit(None).cast("double")
+def _nearest(prefix: str, k: int) -> tuple[Column, Column]:
+    """Least distance of a point to the centres in columns ``<prefix>_id<i>``, ``_x<i>``, ``_y<i>``, and the nearest one's id.
+
+    Missing centres are null. Ties go to the centre listed first.
+    """
+    dx, dy = ([F.col(axis) - F.col(f"{prefix}_{axis}{i}") for i in range(k)] for axis in "xy")
+    distances = [F.when(F.col("dims") == 1, F.abs(a)).otherwise(a * a + b * b) for a, b in zip(dx, dy)]
+    least = F.least(*distances, F.lit(None).cast("double"))
+    nearest = F.coalesce(*[F.when(d == least, F.col(f"{prefix}_id{i}")) for i, d in enumerate(distances)])
+    return least, nearest
 
 
 def run_kmeans(hist: DataFrame, tasks: Sequence[KMeansTask], rounds: int = 10) -> dict[str, list[RoundState]]:
@@ -86,43 +91,34 @@ def run_kmeans(hist: DataFrame, tasks: Sequence[KMeansTask], rounds: int = 10) -
     """
     history: dict[str, list[RoundState]] = {t.name: [] for t in tasks}
     current = {t.name: priority(t.seeds, 1, t) for t in tasks}
-    previous: dict[str, list[tuple] | None] = {t.name: None for t in tasks}
-    x, y, w = F.col("x"), F.col("y"), F.col("w")
+    previous: dict[str, list[tuple]] = {t.name: [] for t in tasks}
+    k = max((len(t.seeds) for t in tasks), default=0)
+    fields = [(f"{p}_{c}{i}", kind) for p in ("now", "before") for i in range(k) for c, kind in (("id", pa.int32()), ("x", pa.float64()), ("y", pa.float64()))]
+    schema = pa.schema([("task", pa.string()), ("dims", pa.int32()), *fields])
+    padded = lambda centres: [v for c in centres for v in (*c, 0.0)[:3]] + [None] * 3 * (k - len(centres))
+
+    w = F.col("w")
+    if k:
+        (least, cluster), (_, before) = _nearest("now", k), _nearest("before", k)
+        squared = F.when(F.col("dims") == 1, F.col("least") * F.col("least")).otherwise(F.col("least"))
+        sums = [
+            F.sum("w").alias("n"),
+            F.sum(F.col("x") * w).alias("sx"),
+            F.sum(F.col("y") * w).alias("sy"),
+            F.sum(squared * w).alias("sse"),
+            F.sum(F.when(F.col("before") != F.col("cluster"), w).otherwise(0)).alias("moved"),
+        ]
     for r in range(1, rounds + 1):
         live = [t for t in tasks if current[t.name]]
         if not live:
             break
-        cluster_expr = prev_expr = sq_expr = None
-        for t in live:
-            is_t = F.col("task") == F.lit(t.name)
-            c_now = assign(t, current[t.name], x, y)
-            c_prev = assign(t, previous[t.name], x, y) if previous[t.name] else F.lit(None).cast("int")
-            cluster_expr = F.when(is_t, c_now) if cluster_expr is None else cluster_expr.when(is_t, c_now)
-            prev_expr = F.when(is_t, c_prev) if prev_expr is None else prev_expr.when(is_t, c_prev)
-        staged = hist.filter(F.col("task").isin([t.name for t in live])).select(
-            "task", "x", "y", "w", cluster_expr.alias("cluster"), prev_expr.alias("prev")
-        )
-        for t in live:
-            is_t = F.col("task") == F.lit(t.name)
-            dx = x - _centre_component(F.col("cluster"), current[t.name], 1)
-            sq = dx * dx
-            if t.dims == 2:
-                dy = y - _centre_component(F.col("cluster"), current[t.name], 2)
-                sq = sq + dy * dy
-            sq_expr = F.when(is_t, sq) if sq_expr is None else sq_expr.when(is_t, sq)
-        rows = (
-            staged.groupBy("task", "cluster")
-            .agg(
-                F.sum("w").alias("n"),
-                F.sum(x * w).alias("sx"),
-                F.sum(y * w).alias("sy"),
-                F.sum(sq_expr * w).alias("sse"),
-                F.sum(F.when(F.col("prev") != F.col("cluster"), w).otherwise(0)).alias("moved"),
-            )
-            .collect()
-        )
+        rows = [(t.name, t.dims, *padded(current[t.name]), *padded(previous[t.name])) for t in live]
+        # An Arrow table is part of the plan itself, which saves a job for each round.
+        table = pa.Table.from_arrays([pa.array(c, kind) for c, kind in zip(zip(*rows), schema.types)], schema=schema)
+        centres = F.broadcast(hist.sparkSession.createDataFrame(table))
+        assigned = hist.join(centres, "task").select("task", "x", "y", "w", "dims", least.alias("least"), cluster.alias("cluster"), before.alias("before"))
         by_task: dict[str, list] = {}
-        for row in rows:
+        for row in assigned.groupBy("task", "cluster").agg(*sums).collect():
             by_task.setdefault(row["task"], []).append(row)
         for t in live:
             got = by_task.get(t.name, [])
@@ -130,18 +126,12 @@ def run_kmeans(hist: DataFrame, tasks: Sequence[KMeansTask], rounds: int = 10) -
             state.counts = {int(g["cluster"]): int(g["n"]) for g in got}
             state.sse = {int(g["cluster"]): float(g["sse"]) for g in got}
             state.sums = {int(g["cluster"]): (float(g["sx"]), float(g["sy"])) for g in got}
-            state.moved = None if previous[t.name] is None else int(sum(int(g["moved"]) for g in got))
+            state.moved = sum(int(g["moved"]) for g in got) if previous[t.name] else None
             history[t.name].append(state)
             previous[t.name] = current[t.name]
             if r < rounds:
-                moved = []
-                for g in got:
-                    n = int(g["n"])
-                    if t.dims == 1:
-                        moved.append((int(g["cluster"]), float(g["sx"]) / n))
-                    else:
-                        moved.append((int(g["cluster"]), float(g["sx"]) / n, float(g["sy"]) / n))
-                current[t.name] = priority(moved, r + 1, t)
+                means = [(c, sx / state.counts[c], sy / state.counts[c]) for c, (sx, sy) in state.sums.items()]
+                current[t.name] = priority([m[: t.dims + 1] for m in means], r + 1, t)
     return history
 
 

@@ -139,7 +139,7 @@ def test_hubs_are_spread_over_tasks(spark, monkeypatch):
     assert {(r[0], r[1]): r[2] for r in found} == {(a, b): len(own.get(a, set()) & own.get(b, set())) for a, b in pairs} and len(found) == len(pairs)
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        joined = operators.join_spread(pair_table.repartition(7), term_table.select("artist_id").distinct().hint("merge"), "artist_id").filter("artist_id = 'hub'")
+        joined = operators.join_spread(pair_table.repartition(7), term_table.select("artist_id").distinct().hint("merge"), "artist_id", operators.crowded(pair_table, "artist_id")).filter("artist_id = 'hub'")
         sizes = [r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
     finally:
         spark.conf.unset("spark.sql.adaptive.enabled")
