@@ -6,22 +6,23 @@ zero overlaps going to the lowest cluster id, and then replaces each centre
 by the multiset intersection of its members' bags, which may be empty.
 
 The rounds run on the distinct terms, which are far fewer than term rows and
-free of the skew of very common terms. Centres are inlined as literal bags,
-so assignment is a narrow projection; the centre update is two small
-aggregations whose result is bounded by the shortest member bag. The final
-assignment is again a projection of the term rows themselves, so no join
-back is needed.
+free of the skew of very common terms. An index from words to the centres that
+hold them is one constant, so assignment is a narrow projection that looks only
+at centres sharing a word with the term; the centre update is two small
+aggregations whose result is bounded by the shortest member bag.
 """
 
 from __future__ import annotations
 
+import json
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cadence.functions.words import bag_intersection_size, python_words, term_words
+from cadence.functions.words import python_words, term_words
 
 
 @dataclass
@@ -47,13 +48,33 @@ def term_seeds(pop: DataFrame, rows: DataFrame, k: int = 30) -> list[tuple[int,
     return [(i, r["artist_id"], r["term"], float(r["popularity"])) for i, r in enumerate(top)]
 
 
+def word_index(centres: dict[int, list[str]]) -> Column:
+    """Constant map from each word to the centres ``c`` that hold it, ``n`` times each."""
+    index: dict[str, list[dict[str, int]]] = {}
+    for cid, bag in centres.items():
+        for word, n in Counter(bag).items():
+            index.setdefault(word, []).append({"c": int(cid), "n": n})
+    return F.from_json(F.lit(json.dumps(index)), "map<string, array<struct<c: int, n: int>>>")
+
+
 def overlap_choice(words: Column, centres: dict[int, list[str]]) -> Column:
     """``struct(k, c)`` with c the centre of greatest overlap (lowest id on ties) and k = -overlap."""
-    cands = [
-        F.struct((-bag_intersection_size(words, bag)).alias("k"), F.lit(int(cid)).alias("c"))
-        for cid, bag in sorted(centres.items())
-    ]
-    return F.array_min(F.array(*cands))
+    index = word_index(centres)
+
+    def shared(word: Column) -> Column:
+        own = F.size(F.filter(words, lambda w: w == word))
+        return F.transform(index[word], lambda h: F.struct(h["c"].alias("c"), F.least(h["n"], own).alias("n")))
+
+    def best(hits: Column) -> Column:
+        def overlap(c: Column) -> Column:
+            return F.aggregate(hits, F.lit(0), lambda sum_, h: sum_ + F.when(h["c"] == c, h["n"]).otherwise(0))
+
+        found = F.transform(F.array_distinct(hits["c"]), lambda c: F.struct((-overlap(c)).alias("k"), c.alias("c")))
+        # Terms that share no word go to the lowest centre.
+        return F.array_min(F.concat(found, F.array(F.struct(F.lit(0).alias("k"), F.lit(int(min(centres))).alias("c")))))
+
+    found = F.filter(F.array_distinct(words), lambda w: F.map_contains_key(index, w))
+    return F.transform(F.array(F.flatten(F.transform(found, shared))), best)[0]
 
 
 def assign_cluster(words: Column, centres: dict[int, list[str]]) -> Column:
@@ -69,7 +90,7 @@ def update_centres(assigned: DataFrame) -> tuple[dict[int, list[str]], dict[int,
     members = assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("m"), F.sum("rows").alias("rows")).collect()
     if not members:
         return {}, {}
-    terms = F.create_map(*[F.lit(int(v)) for r in members for v in (r["cluster"], r["m"])])
+    terms = F.from_json(F.lit(json.dumps({r["cluster"]: r["m"] for r in members})), "map<string, long>")
     per_word = (
         assigned.select("cluster", "term", F.explode("words").alias("word"))
         .groupBy("cluster", "term", "word")
@@ -77,7 +98,7 @@ def update_centres(assigned: DataFrame) -> tuple[dict[int, list[str]], dict[int,
         .groupBy("cluster", "word")
         .agg(F.count(F.lit(1)).alias("n_with"), F.min("cnt").alias("least"))
     )
-    common = per_word.filter(F.col("n_with") == terms[F.col("cluster")])
+    common = per_word.filter(F.col("n_with") == terms[F.col("cluster").cast("string")])
     counts = {int(r["cluster"]): int(r["rows"]) for r in members}
     bags: dict[int, list[str]] = {c: [] for c in counts}
     for r in common.select("cluster", "word", "least").collect():

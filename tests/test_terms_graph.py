@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cadence.functions.words import bag_intersection_size, python_bag_intersection, term_words
 from cadence.operators import graph as operators
 from cadence.operators import terms as tk
-from cadence.plans import graph, terms
+from cadence.plans import artists, graph, terms
 from tests import brute
 
 
@@ -47,6 +47,28 @@ def test_term_clustering_matches_plain_run(spark, sf001):
     assert all(summary[c] == sorted(cent[c]) for c in summary)
 
 
+def test_seeds_assignment_and_centres_of_each_round(spark, sf0001):
+    popularity = {r["artist_id"]: r["popularity"] for r in artists.artist_popularity(spark, sf0001).collect()}
+    rows = duckdb.sql(f"SELECT artist_id, term FROM '{sf0001}/artist_term.parquet' WHERE term IS NOT NULL").fetchall()
+    first = sorted((-popularity[a], a, t) for a, t in rows if popularity.get(a) is not None)[:30]
+    seeds = [(k, t) for k, (_, _, t) in enumerate(first)]
+    found = sorted((r["cluster"], r["artist_id"], r["term"], r["popularity"], r["words"]) for r in terms.term_seeds(spark, sf0001).collect())
+    assert found == [(k, a, t, pytest.approx(-p), sorted(brute.words(t))) for k, (p, a, t) in enumerate(first)]
+
+    assigned, _ = brute.term_kmeans([t for _, t in rows], seeds, 1)
+    expected = Counter((c, a, t, brute.overlap(brute.words(t), brute.words(seeds[c][1]))) for c, (a, t) in zip(assigned, rows))
+    assert Counter(map(tuple, terms.assign_terms(spark, sf0001).collect())) == expected
+
+    trace = {(r["round"], r["cluster"]): (r["words"], r["members"]) for r in terms.term_kmeans_trace(spark, sf0001).collect()}
+    for number in range(1, 11):
+        assigned, centres = brute.term_kmeans([t for _, t in rows], seeds, number)
+        members = Counter(assigned)
+        assert {c: v for (n, c), v in trace.items() if n == number} == {c: (sorted(bag), members[c]) for c, bag in centres.items()}
+    updated = {r["cluster"]: (r["words"], r["members"]) for r in terms.update_term_centroids(spark, sf0001).collect()}
+    members = Counter(brute.term_kmeans([t for _, t in rows], seeds, 1)[0])
+    assert updated == {c: (sorted(bag), members[c]) for c, bag in brute.term_kmeans([t for _, t in rows], seeds, 2)[1].items()}
+
+
 def test_hop_distance_matches_bfs(spark, sf001):
     got = {r["artist_id"]: (r["hops"], r["trendsetter_rank"]) for r in graph.trendsetter_hop_distance(spark, sf001).collect()}
     edges = [tuple(r) for r in graph.commonality_graph(spark, sf001).select("artist_a", "artist_b").collect()]
@@ -54,8 +76,6 @@ def test_hop_distance_matches_bfs(spark, sf001):
     for a, b in edges:
         adj.setdefault(a, set()).add(b)
         adj.setdefault(b, set()).add(a)
-    from cadence.plans import artists
-
     ts = {r["artist_id"]: r["rank"] for r in artists.trendsetters(spark, sf001).collect()}
     best = {}
     for t, rank in ts.items():
@@ -89,8 +109,6 @@ def shared(sf001):
 
 
 def test_graph_clusters_in_all_rounds(spark, sf001, shared):
-    from cadence.plans import artists
-
     trend = {r["rank"] - 1: r["artist_id"] for r in artists.trendsetters(spark, sf001).collect()}
     history = brute.graph_kmeans(shared, trend)
     expected = {(r, label, node, sum(x == label for _, x in assigned.values())) for r, (centres, assigned) in enumerate(history, 1) for label, node in centres.items()}
