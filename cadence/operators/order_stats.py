@@ -115,23 +115,18 @@ def weighted_order_statistics(
             if not pending:
                 return result
 
+        # Targets of a group share their window until pivots part them.
+        windows = {(t.group, t.lo, t.hi): t for t in pending}
+        inside = [_in_window(group_col, value_col, t) for t in windows.values()]
         pivot_row = hist.agg(
-            *[
-                F.percentile_approx(
-                    F.when(_in_window(group_col, value_col, t), F.col(value_col)), fractions, accuracy
-                ).alias(f"p{i}")
-                for i, t in enumerate(pending)
-            ]
+            *[F.percentile_approx(F.when(c, F.col(value_col)), fractions, accuracy).alias(f"p{i}") for i, c in enumerate(inside)]
         ).collect()[0]
-        pivots = [sorted(set(pivot_row[f"p{i}"] or [])) for i in range(len(pending))]
-        # One row per (target, slice) a histogram row falls in; slices are cut at the pivots.
+        cuts_of = {key: sorted(set(pivot_row[f"p{i}"] or [])) for i, key in enumerate(windows)}
+        # One row per (window, slice) a histogram row falls in; slices are cut at the pivots.
         tagged = F.array(
             *[
-                F.when(
-                    _in_window(group_col, value_col, t),
-                    F.struct(F.lit(i).alias("t"), range_bucket(value_col, pivots[i]).alias("b")),
-                )
-                for i, t in enumerate(pending)
+                F.when(c, F.struct(F.lit(i).alias("t"), range_bucket(value_col, cuts).alias("b")))
+                for i, (c, cuts) in enumerate(zip(inside, cuts_of.values()))
             ]
         )
         sliced = (
@@ -140,17 +135,18 @@ def weighted_order_statistics(
             .agg(F.sum("w").alias("w"), F.count(F.lit(1)).alias("d"))
             .collect()
         )
-        slices: dict[int, dict[int, tuple[int, int]]] = {}
+        slices: dict[tuple, dict[int, tuple[int, int]]] = {key: {} for key in windows}
         for r in sliced:
-            slices.setdefault(int(r["t"]), {})[int(r["b"])] = (int(r["w"]), int(r["d"]))
+            slices[list(windows)[r["t"]]][int(r["b"])] = (int(r["w"]), int(r["d"]))
 
         advanced: list[_Target] = []
-        for i, t in enumerate(pending):
-            cuts = pivots[i]
+        for t in pending:
+            window = (t.group, t.lo, t.hi)
+            cuts = cuts_of[window]
             seen_w = 0
             nxt = None
             for b in range(len(cuts) + 1):
-                w_b, d_b = slices.get(i, {}).get(b, (0, 0))
+                w_b, d_b = slices[window].get(b, (0, 0))
                 if seen_w + w_b > t.rank:
                     lo = t.lo if b == 0 else cuts[b - 1]
                     hi = t.hi if b == len(cuts) else cuts[b]
