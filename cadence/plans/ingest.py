@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cadence.plans.song_features import ONE_D_TASKS, cluster_songs, track_labels
-from cadence.session import output_dir
-from cadence.sources import catalogue, delimited, versions
+from cadence.session import output_dir, work_dir
+from cadence.sources import catalogue, delimited, loads, versions
 from cadence.sources import songs as song_src
 from cadence.sources.tables import SIMILAR, SONG_FILES, SONG_LINES, SONGS, TERMS, read_table
 from cadence.sources.validate import split_similar, split_terms
@@ -78,6 +78,39 @@ def load_song_info(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     return spark.read.parquet(f"{target}/songs").join(own, ["file_name", "line_no"], "left_semi")
 
 
+def load_further_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Loads delivered files month by month into one songs table and reports what every load added.
+
+    A file belongs to the month in which its last line arrived. Files that an
+    earlier load or run put into ``out_dir`` are skipped. ``new_tracks`` counts
+    the tracks that the table lacked before the load.
+    """
+    target = out_dir or output_dir(spark, "song-loads")
+    lines = read_table(spark, tables_dir, SONG_LINES)
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_micros(F.max("received_at").cast("timestamp")) / 86_400_000_000).cast("int"))
+    months = lines.groupBy("file_name").agg(F.trunc(day, "month").cast("string").alias("month"))
+    # Dealt by month once, so that each load reads its own files only.
+    offered = f"{work_dir(spark, 'deliveries')}/lines"
+    lines.select("file_name", "line_no", "line").join(months, "file_name").write.partitionBy("month").parquet(offered)
+    offered = spark.read.schema("file_name string, line_no long, line string, month string").parquet(offered)
+    for (month,) in months.select("month").distinct().orderBy("month").collect():
+        loads.load_files(spark, offered.filter(F.col("month") == month).drop("month"), target, month)
+
+    files = loads.loaded(spark, target, "files")
+    if files is None:
+        return spark.createDataFrame([], "month date, files bigint, added bigint, quarantined bigint, new_tracks bigint, table_rows bigint")
+    songs, count = loads.loaded(spark, target, "songs"), F.count(F.lit(1))
+    first = songs.groupBy("track_id").agg(F.min("load").alias("load"))
+    parts = {"files": files, "added": songs, "quarantined": loads.loaded(spark, target, "quarantine"), "new_tracks": first}
+    report = None
+    for name, rows in parts.items():
+        counts = rows.groupBy("load").agg(count.alias(name))
+        report = counts if report is None else report.join(counts, "load", "left")
+    report = report.fillna(0)
+    # One row per load, so a single partition is right here.
+    return report.select(F.col("load").cast("date").alias("month"), *parts, F.sum("added").over(Window.orderBy("load")).alias("table_rows"))
+
+
 def load_similar_artists(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validated directed pairs: ids trimmed, pairs missing an id quarantined with a reason."""
     target = out_dir or output_dir(spark, "similar-artists")

@@ -31,8 +31,8 @@ def initial_catalogue(typed_songs: DataFrame) -> DataFrame:
 
 def create(spark: SparkSession, path: str, typed_songs: DataFrame) -> None:
     """Writes the starting catalogue unless the table already exists."""
-    if versions.latest(spark, path) is None:
-        versions.replace(initial_catalogue(typed_songs), path)
+    if versions.read(spark, path) is None:
+        versions.update(spark, path, lambda current: initial_catalogue(typed_songs) if current is None else current)
 
 
 def latest_versions(deliveries: DataFrame) -> DataFrame:
@@ -54,9 +54,8 @@ def latest_versions(deliveries: DataFrame) -> DataFrame:
     ).select(*TYPED_COLUMNS, *VERSION_COLS)
 
 
-def upsert(spark: SparkSession, path: str, deliveries: DataFrame) -> None:
-    """Merges delivered records (typed, with sent_at, file_name, line_no) into the catalogue."""
-    current = versions.read(spark, path)
+def merged(current: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """The catalogue with delivered records (typed, with sent_at, file_name, line_no) worked in."""
     key = F.struct(F.col("version_sent_at"), F.col("version_file"), F.col("version_line"))
     both = current.select(*TYPED_COLUMNS, *VERSION_COLS, F.lit(0).alias("src")).unionByName(
         latest_versions(deliveries).withColumn("src", F.lit(1))
@@ -73,7 +72,12 @@ def upsert(spark: SparkSession, path: str, deliveries: DataFrame) -> None:
             )
         ).alias("m")
     )
-    versions.replace(ranked.select("track_id", "m.row.*").select(*TYPED_COLUMNS, *VERSION_COLS), path)
+    return ranked.select("track_id", "m.row.*").select(*TYPED_COLUMNS, *VERSION_COLS)
+
+
+def upsert(spark: SparkSession, path: str, deliveries: DataFrame) -> None:
+    """Merges delivered records into the catalogue at ``path``."""
+    versions.update(spark, path, lambda current: merged(current, deliveries))
 
 
 def read(spark: SparkSession, path: str) -> DataFrame:

@@ -15,10 +15,13 @@ from cadence.sources import versions
 
 def replace_rows(spark: SparkSession, path: str, rows: DataFrame, key: Sequence[str]) -> None:
     """Rows of ``rows`` replace the rows with the same key; other rows stay."""
-    current = versions.read(spark, path, rows.schema)
-    if current is not None:
-        rows = current.join(rows.select(*key), list(key), "left_anti").select(*rows.columns).unionByName(rows)
-    versions.replace(rows, path)
+
+    def change(current: DataFrame | None) -> DataFrame:
+        if current is None:
+            return rows
+        return current.join(rows.select(*key), list(key), "left_anti").select(*rows.columns).unionByName(rows)
+
+    versions.update(spark, path, change, rows.schema)
 
 
 def append_new_keys(spark: SparkSession, path: str, rows: DataFrame, key: Sequence[str]) -> None:

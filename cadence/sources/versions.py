@@ -1,27 +1,25 @@
 """Tables that are replaced as a whole.
 
-A new version is written to a staging folder beside the others and renamed
-into place when complete; readers take the latest version. A job that stops
-on the way leaves the last version as it was.
+Every version is a complete run of the table's folder (``sources.commits``),
+and readers take the last one. A job that stops on the way leaves the last
+version as it was, and of two jobs that change a table at once the slower one
+works its change into the other's version.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from cadence.sources.commits import commit, file_system, last_run
+
 # Versions that this process wrote and may remove again, by table.
 _own: dict[str, list[str]] = {}
 
 
-def file_system(spark: SparkSession, path: str):
-    """The Hadoop file system of a path, and the path."""
-    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     fs, p = file_system(spark, path)
     return fs.exists(p)
@@ -39,32 +37,31 @@ def write_once(df: DataFrame, path: str) -> None:
         raise OSError(f"cannot move {staging} to {path}")
 
 
-def latest(spark: SparkSession, path: str) -> str | None:
-    """Folder of the latest complete version."""
-    fs, p = file_system(spark, path)
-    names = [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
-    versions = [n for n in names if n[:1] == "v" and n[1:].isdigit()]
-    return f"{path.rstrip('/')}/{max(versions)}" if versions else None
-
-
 def read(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
-    version = latest(spark, path)
+    """The last version; None before the first one."""
+    run, _ = last_run(spark, path)
     reader = spark.read.schema(schema) if schema else spark.read
-    return reader.parquet(version) if version else None
+    return reader.parquet(f"{path.rstrip('/')}/{run}") if run else None
 
 
-def replace(df: DataFrame, path: str) -> None:
-    """Makes ``df``, which may read the current version, the new one.
+def update(spark: SparkSession, path: str, change: Callable[[DataFrame | None], DataFrame], schema: T.StructType | None = None) -> None:
+    """Makes ``change(last version)`` the new version; it is called again if another job was quicker.
 
     Of the versions written by this process, the last two stay.
     """
-    spark = df.sparkSession
-    before = latest(spark, path)
-    number = int(before.rsplit("/v", 1)[1]) + 1 if before else 1
-    target = f"{path.rstrip('/')}/v{number:010}"
-    write_once(df, target)
-    own = _own.setdefault(path, [])
-    own.append(target)
+    while True:
+        _, number = last_run(spark, path)
+        run = f"version-{uuid.uuid4().hex[:12]}"
+        change(read(spark, path, schema)).write.parquet(f"{path.rstrip('/')}/{run}")
+        own = _own.setdefault(path, [])
+        if commit(spark, path, run, number):
+            own.append(run)
+            break
+        _remove(spark, path, run)
     while len(own) > 2:
-        fs, old = file_system(spark, own.pop(0))
-        fs.delete(old, True)
+        _remove(spark, path, own.pop(0))
+
+
+def _remove(spark: SparkSession, path: str, run: str) -> None:
+    fs, old = file_system(spark, f"{path.rstrip('/')}/{run}")
+    fs.delete(old, True)

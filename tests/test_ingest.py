@@ -7,9 +7,11 @@ import os
 import tempfile
 
 import duckdb
+import pytest
 
 from cadence.functions.parsing import parse_key, parse_measure
 from cadence.plans import ingest
+from cadence.sources import commits, loads
 from cadence.sources import songs as song_src
 from cadence.sources.tables import SONG_FIELDS
 from cadence.streaming import jobs
@@ -114,3 +116,51 @@ def test_streaming_ingest_restarts_without_repeats(spark):
     assert got == [("f1", 2, 1), ("f2", 1, 3)]
     quarantine = spark.read.parquet(os.path.join(out, "scores")).count()
     assert quarantine == 2
+
+
+def song_rows(table):
+    return sorted(tuple("" if v is None else str(v) for v in r) for r in table.select("file_name", "line_no", "track_id", "duration", "song_hotness").collect())
+
+
+def test_files_are_loaded_once_month_by_month(spark, sf0001, tmp_path):
+    lines = {(f, n): (str(at)[:7], line) for f, n, at, line in duckdb.sql(f"SELECT file_name, line_no, received_at, line FROM '{sf0001}/song_info_lines.parquet'").fetchall()}
+    months = {}
+    for (f, _), (month, _) in lines.items():
+        months[f] = max(month, months.get(f, ""))
+    for _ in range(2):  # the second time, all files are there
+        report = {str(r["month"])[:7]: r for r in ingest.load_further_files(spark, sf0001, str(tmp_path)).collect()}
+        whole = song_rows(ingest.load_song_info(spark, sf0001))
+        assert song_rows(loads.loaded(spark, str(tmp_path), "songs")) == whole
+        assert len(report) == len(set(months.values())) and commits.complete_runs(spark, str(tmp_path))[len(report):] == []
+        seen, so_far = set(), 0
+        for month in sorted(report):
+            own = [r for r in whole if months[r[0]] == month]
+            tracks, so_far = {r[2] for r in own}, so_far + len(own)
+            r = report[month]
+            assert (r["files"], r["added"], r["new_tracks"], r["table_rows"]) == (sum(m == month for m in months.values()), len(own), len(tracks - seen), so_far)
+            seen |= tracks
+
+
+def test_stopped_and_simultaneous_loads(spark, tmp_path, monkeypatch):
+    """The records are made up for the test."""
+    line = lambda track: ";".join([track, *["x"] * 25])
+    deliver = lambda *files: spark.createDataFrame([(f, n, line(f"{f}{n}") if n else "bad") for f in files for n in range(3)], "file_name string, line_no long, line string")
+    out = str(tmp_path)
+    tracks = lambda: sorted(r["track_id"] for r in loads.loaded(spark, out, "songs").collect())
+    loads.load_files(spark, deliver("a"), out, "1")
+    with monkeypatch.context() as m:
+        m.setattr(loads, "commit", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            loads.load_files(spark, deliver("a", "b"), out, "2")
+    assert tracks() == ["a1", "a2"]
+
+    def slower(*args):
+        """Another load of file b is quicker."""
+        monkeypatch.undo()
+        loads.load_files(spark, deliver("b"), out, "other")
+        return commits.commit(*args)
+
+    monkeypatch.setattr(loads, "commit", slower)
+    loads.load_files(spark, deliver("a", "b", "c"), out, "2")
+    assert tracks() == ["a1", "a2", "b1", "b2", "c1", "c2"]
+    assert {r["file_name"]: r["load"] for r in loads.loaded(spark, out, "quarantine").collect()} == {"a": "1", "b": "other", "c": "2"}

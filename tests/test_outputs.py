@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cadence.plans import artists, ingest, runs, song_kmeans
-from cadence.sources import keyed, text, versions
+from cadence.sources import commits, keyed, text, versions
 from tests import brute
 
 
@@ -27,7 +27,7 @@ def test_readers_see_the_old_or_the_new_run(spark, tmp_path, monkeypatch):
         text.write_run(spark, rows("new") | {"task/3": spark.sql("SELECT 1 k, string(raise_error('division')) v")}, out)
     assert read() == old
     with monkeypatch.context() as m:
-        m.setattr(text, "_complete_runs", lambda *_: 1 / 0)
+        m.setattr(text, "last_run", lambda *_: 1 / 0)
         with pytest.raises(ZeroDivisionError):
             text.write_run(spark, rows("new"), out)
     assert read() == old
@@ -69,12 +69,9 @@ def test_stop_between_writing_and_switching_loses_nothing(spark, tmp_path, monke
     keyed.replace_rows(spark, path, old, ["k"])
     new = spark.range(90, 110).select(F.col("id").alias("k"), F.lit("new").alias("v"))
 
-    def stop(*_):
-        raise KeyboardInterrupt
-
     with monkeypatch.context() as m:
-        m.setattr(versions, "file_system", lambda s, p, own=versions.file_system: stop() if "staging" in p else own(s, p))
-        with pytest.raises(KeyboardInterrupt):
+        m.setattr(versions, "commit", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
             keyed.replace_rows(spark, path, new, ["k"])
     assert versions.read(spark, path).where("v = 'old'").count() == 100
     for _ in range(3):
@@ -83,6 +80,22 @@ def test_stop_between_writing_and_switching_loses_nothing(spark, tmp_path, monke
     assert rows == {k: "new" if k >= 90 else "old" for k in range(110)}
 
 
+def test_two_writers_lose_nothing(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "table")
+    row = lambda k, v: spark.createDataFrame([(k, v)], "k int, v string")
+    keyed.replace_rows(spark, path, row(0, "start"), ["k"])
+
+    def slower(*args):
+        """Another writer is quicker."""
+        monkeypatch.undo()
+        keyed.replace_rows(spark, path, row(1, "other"), ["k"])
+        return commits.commit(*args)
+
+    monkeypatch.setattr(versions, "commit", slower)
+    keyed.replace_rows(spark, path, row(2, "own"), ["k"])
+    assert sorted(map(tuple, versions.read(spark, path).collect())) == [(0, "start"), (1, "other"), (2, "own")]
+
+
 def test_distinct_song_estimates_are_within_five_percent(spark, sf001):
     exact = {r[0]: r[1] for r in artists._songs(spark, sf001).where("song_id is not null").groupBy("artist_id").agg(F.count_distinct("song_id")).collect()}
     for r in artists.approx_distinct_songs_per_artist(spark, sf001).collect():
