@@ -20,6 +20,10 @@ def parse(token):
     return v if math.isfinite(v) else 0.0
 
 
+def is_number(token):
+    return bool(token) and bool(DECIMAL.match(token)) and math.isfinite(float(token))
+
+
 def kmeans_1d(xs, rounds=10):
     """Round-by-round history of the song k-means rule; returns (assignments, centres per round)."""
     n = len(xs)

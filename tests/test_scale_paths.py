@@ -23,6 +23,10 @@ def test_distributed_components_match_union_find(spark):
     edges = [(rng.choice(nodes), rng.choice(nodes)) for _ in range(60)]
     ndf = spark.createDataFrame([(n,) for n in nodes], "node string")
     edf = spark.createDataFrame(edges, "a string, b string")
-    local = {r["node"]: r["comp"] for r in components.connected_components(ndf, edf).collect()}
-    dist = {r["node"]: r["comp"] for r in components.connected_components(ndf, edf).collect()}
-    assert local == dist
+    found = {r["node"]: r["comp"] for r in components.connected_components(ndf, edf).collect()}
+    joined = {n: {n} for n in nodes}
+    for a, b in edges:
+        joined[a] |= joined[b]
+        for n in joined[a]:
+            joined[n] = joined[a]
+    assert found == {n: min(own) for n, own in joined.items()}
