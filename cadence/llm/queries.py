@@ -14,8 +14,8 @@ from cadence.llm.text import read_documents, read_labels
 
 def prefix_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count of every document, whether it is over 512 tokens, and how many characters fit 512."""
-    counted = token_counts.count_prefixes(read_documents(spark, tables_dir), packing.tokenizer_file("byte_bpe_50k.json"))
-    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 512).alias("over_limit"), token_counts.chars_within(F.col("prefix_steps"), 512).alias("chars_in_limit"))
+    counted = token_counts.count_prefixes(read_documents(spark, tables_dir), packing.tokenizer_file("byte_bpe_50k.json"), budget=512)
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 512).alias("over_limit"), F.col("chars_in_budget").alias("chars_in_limit"))
 
 
 def line_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,11 +21,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cadence.llm.token_cache import CHUNK, KEPT, SPACE, load_tokenizer, visible
+from cadence.llm.token_cache import CHUNK, SPACE, load_tokenizer, visible
 
 # Split pattern of the byte-level vocabularies.
 PIECE = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 LEADING = re.compile(f"[{SPACE}]*")
+# A worker forgets what it has learnt beyond about this many bytes; an entry takes about ENTRY besides its characters.
+CACHE_BYTES = 250_000_000
+ENTRY = 200
 
 
 class PrefixCounter:
@@ -46,10 +49,12 @@ class PrefixCounter:
         # Steps of the chunks and pieces seen so far: by how much each character changes the token count.
         self.chunks: dict[str, bytes] = {}
         self.pieces: dict[str, bytes] = {}
+        self.held = 0
 
     def _follows(self, pair: tuple[str, str]) -> bool:
         found = self.pairs.get(pair)
         if found is None:
+            self.held += ENTRY
             found = self.pairs[pair] = [t.value for t in self.tokenizer.model.tokenize(pair[0] + pair[1])] == [*pair]
         return found
 
@@ -91,12 +96,12 @@ class PrefixCounter:
         return run + np.int8(back).tobytes() + steps[space + 1 :]
 
     def _learn(self, new: set[str]) -> None:
-        if len(self.chunks) > KEPT or len(self.pieces) > KEPT or len(self.pairs) > KEPT:
-            self.pieces.clear(), self.pairs.clear()
         split = {chunk: self.split(chunk) for chunk in new}
         runs = {chunk[: LEADING.match(chunk).end()] for chunk in new} - {""}
-        self._learn_pieces(runs.union(*split.values()).difference(self.pieces))
+        new_pieces = runs.union(*split.values()).difference(self.pieces)
+        self._learn_pieces(new_pieces)
         self.chunks.update((chunk, self._chunk_steps(chunk, pieces)) for chunk, pieces in split.items())
+        self.held += sum(ENTRY + 2 * len(x) for x in (*new, *new_pieces))
 
     def _plain_steps(self, parts: list[str]) -> bytes:
         if new := set(parts).difference(self.chunks):
@@ -110,8 +115,9 @@ class PrefixCounter:
             end, size = at, 0
             while end < len(texts) and size < 1_000_000:
                 size, end = size + len(texts[end]), end + 1
-            if len(self.chunks) > KEPT:
-                self.chunks.clear()
+            if self.held > CACHE_BYTES:
+                self.chunks.clear(), self.pieces.clear(), self.pairs.clear()
+                self.held = 0
             split = [None if self.special_split.search(t) else CHUNK.findall(t) for t in texts[at:end]]
             if new := set().union(*filter(None, split)).difference(self.chunks):
                 self._learn(new)
@@ -139,8 +145,11 @@ def _counter(path: str) -> PrefixCounter:
     return PrefixCounter(path)
 
 
-def count_prefixes(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: its id, ``n_bytes``, ``n_tokens`` and ``prefix_steps`` (one signed byte per character).
+def count_prefixes(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text", budget: int = 512) -> DataFrame:
+    """One row per document: its id, ``n_bytes``, ``n_tokens``, ``chars_in_budget`` and ``prefix_steps``.
+
+    ``prefix_steps`` holds one signed byte per character, and
+    ``chars_in_budget`` is the length of the longest prefix of at most ``budget`` tokens.
 
     Special strings inside a text are single tokens, as the tokenizer treats
     them by default. A null text counts as empty, with no steps. Repeated
@@ -151,11 +160,15 @@ def count_prefixes(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text
         counter = _counter(tokenizer)
         for batch in batches:
             steps = list(counter.all_steps(batch["body"].tolist()))
-            yield pd.DataFrame({"id": batch["id"], "n_bytes": batch["n_bytes"], "n_tokens": [counter._total(s) for s in steps], "prefix_steps": steps})
+            yield pd.DataFrame({"id": batch["id"], "n_bytes": batch["n_bytes"], "n_tokens": [counter._total(s) for s in steps], "chars_in_budget": [_chars_within(s, budget) for s in steps], "prefix_steps": steps})
 
     body = F.coalesce(docs[text_col], F.lit(""))
     rows = docs.select(docs[id_col].alias("id"), body.alias("body"), F.octet_length(body).cast("long").alias("n_bytes"))
-    return rows.mapInPandas(count, f"id {docs.schema[id_col].dataType.simpleString()}, n_bytes long, n_tokens long, prefix_steps binary").withColumnRenamed("id", id_col)
+    return rows.mapInPandas(count, f"id {docs.schema[id_col].dataType.simpleString()}, n_bytes long, n_tokens long, chars_in_budget long, prefix_steps binary").withColumnRenamed("id", id_col)
+
+
+def _chars_within(steps: bytes, budget: int) -> int:
+    return int(np.flatnonzero(np.cumsum(np.frombuffer(b"\0" + steps, "int8"), dtype="int64") <= budget)[-1])
 
 
 def tokens_at(steps: Column, n_chars: int) -> Column:
@@ -173,6 +186,6 @@ def chars_within(steps: Column, budget: int) -> Column:
 
     @F.pandas_udf("long")
     def read(column: pd.Series) -> pd.Series:
-        return column.map(lambda s: int(np.flatnonzero(np.cumsum(np.frombuffer(b"\0" + s, "int8"), dtype="int64") <= budget)[-1]))
+        return column.map(lambda s: _chars_within(s, budget))
 
     return read(steps)

@@ -26,10 +26,18 @@ def test_counts_at_every_prefix():
         assert np.cumsum(np.frombuffer(steps, "int8"), dtype="int64").tolist() == [len(tokenizer.encode(text[: i + 1], add_special_tokens=False).ids) for i in range(len(text))]
 
 
+def test_counts_do_not_depend_on_what_was_forgotten(monkeypatch):
+    path = packing.tokenizer_file("byte_bpe_50k.json")
+    expected = list(token_counts.PrefixCounter(path).all_steps(ODD * 2))
+    monkeypatch.setattr(token_counts, "CACHE_BYTES", 0)
+    counter = token_counts.PrefixCounter(path)
+    assert [s for text in ODD * 2 for s in counter.all_steps([text])] == expected
+
+
 def test_counts_of_a_table(docs, corpus, no_docs):
     path = packing.tokenizer_file("byte_bpe_50k.json")
     tokenizer = load_tokenizer(path)
-    counted = token_counts.count_prefixes(docs, path)
+    counted = token_counts.count_prefixes(docs, path, budget=7)
     rows = counted.select("*", token_counts.tokens_at(counted["prefix_steps"], 20).alias("at"), token_counts.chars_within(counted["prefix_steps"], 7).alias("within")).collect()
     texts = {k: t or "" for k, t, *_ in corpus}
     size = lambda t: len(tokenizer.encode(t, add_special_tokens=False).ids)
@@ -37,6 +45,7 @@ def test_counts_of_a_table(docs, corpus, no_docs):
     for r in rows:
         text = texts[r["doc_id"]]
         assert (r["n_bytes"], r["n_tokens"], r["at"]) == (len(text.encode()), size(text), size(text[:20]))
+        assert r["chars_in_budget"] == r["within"]
         assert size(text[: r["within"]]) <= 7 and (r["within"] == len(text) or size(text[: r["within"] + 1]) > 7)
     assert token_counts.count_prefixes(no_docs, path).collect() == []
 
