@@ -12,6 +12,7 @@ from __future__ import annotations
 import heapq
 import os
 import zlib
+from bisect import insort
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,7 +24,7 @@ from cadence.llm.text import stored
 from cadence.llm.token_cache import encoder
 
 # Remainders of one group; groups are packed independently.
-GROUP_PIECES = 500
+GROUP_PIECES = 2000
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
@@ -48,29 +49,29 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int, id
 def balanced_windows(lengths: list[int], windows: int) -> list[list[int]]:
     """Partitions item numbers into windows of nearly equal total length by multiway differencing.
 
-    A partial partition is its window sums in falling order. The two with the
-    widest spread between largest and smallest window are merged, largest
-    onto smallest, until one is left.
+    The two partial partitions with the widest spread between largest and
+    smallest window are merged, largest onto smallest, until one is left.
     """
-    # Only windows above the smallest are stored: (sum over the smallest, items); the rest are equal and empty.
-    heap = [(-n, i, [(n, [i])], []) for i, n in enumerate(lengths)]
+    # Windows as (sum, own number, items) in rising order; those not listed are empty.
+    heap = [(-n, i, [(n, i, [i])]) for i, n in enumerate(lengths)]
     heapq.heapify(heap)
     if not heap:
         return [[] for _ in range(windows)]
     while len(heap) > 1:
-        _, _, a, low_a = heapq.heappop(heap)
-        _, tie, b, low_b = heapq.heappop(heap)
-        a = a + [(0, x) for x in low_a]
-        b = b + [(0, x) for x in low_b]
-        # Largest of a meets smallest of b and the other way round; windows that only one of them has filled stay as they are.
-        over = max(0, len(a) + len(b) - windows)
-        merged = a[: len(a) - over] + b[: len(b) - over] + [(x + y, p + q) for (x, p), (y, q) in zip(a[len(a) - over :], reversed(b[len(b) - over :]))]
-        merged.sort(key=lambda w: -w[0])
-        least = merged[-1][0] if len(merged) == windows else 0
-        levelled = [(x - least, p) for x, p in merged]
-        heapq.heappush(heap, (-levelled[0][0], tie, [w for w in levelled if w[0]], [p for x, p in levelled if not x]))
-    _, _, high, low = heap[0]
-    out = [p for _, p in high] + low
+        (_, tie, a), (_, _, b) = heapq.heappop(heap), heapq.heappop(heap)
+        a, b = sorted((a, b), key=len, reverse=True)
+        if len(b) == 1:
+            n, number, items = b[0]
+            if len(a) == windows:
+                least, _, others = a.pop(0)
+                n, items = n + least, items + others
+            insort(a, (n, number, items))
+        else:
+            over = max(0, len(a) + len(b) - windows)
+            a = sorted([*a[over:], *b[over:], *((x + y, i, p + q) for (x, i, p), (y, _, q) in zip(a[:over], reversed(b[:over])))])
+        spread = a[-1][0] - (a[0][0] if len(a) == windows else 0)
+        heapq.heappush(heap, (-spread, tie, a))
+    out = [items for *_, items in heap[0][2]]
     return out + [[] for _ in range(windows - len(out))]
 
 
@@ -93,7 +94,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 4096, id_
     gives no sequence. Other columns are ignored.
     """
     pieces = stored(token_pieces(docs, tokenizer, end_id, capacity, id_col, text_col), "pack-pieces")
-    # One window per full piece; its sequence number is drawn from the document and start, in the upper half of the range.
+    # A full piece is a sequence of its own, with a negative number; groups number theirs from 0 on.
     loose = pieces.where(F.col("length") < capacity)
     groups = max(1, -(-loose.count() // GROUP_PIECES))
 

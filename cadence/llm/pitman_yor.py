@@ -332,6 +332,8 @@ def _answers(row: dict, model: Model) -> Iterator[tuple]:
             of_word = totals.frequent[names.astype("int64")][word] if often else np.bincount(word, tables, len(names))[word]
             back = (CONCENTRATION + model.discount * totals.contexts[context]) * model.root(of_word, totals)
             chance += (count - model.discount * tables + back) / (CONCENTRATION + model.customers[context]) / SAMPLES
+    # The chance of any new word, shared among as many new words as known ones: one of them is not likelier than rare known words.
+    chance[seen == 0] /= model.types + 1
     score, base = np.log10(chance), np.log10((seen + 1) / (model.tokens + model.types + 1))
     at = 0
     for number, asked in zip(row["slice"], row["texts"]):
@@ -349,7 +351,8 @@ def score_texts(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str
     (A-Z) words and one end per text. Returns ``held_out``, ``n_tokens``,
     ``n_known`` (tokens seen in training), ``train_tokens``, ``base_score``
     (add-one word frequencies) and ``score``, both log10 of the text's
-    probability over the known words and one event for any other. A null or
+    probability. Words never seen share the chance of a new word, as many of
+    them as are known, so texts of invented words score low. A null or
     blank text is its end alone. Repeated rows count each; other columns are
     ignored.
     """

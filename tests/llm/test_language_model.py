@@ -49,10 +49,14 @@ def test_context_helps_on_held_out_texts(spark, monkeypatch):
             text.append(f"w{word}")
             word = (word * 7 + rng.choice((1, 1, 1, 5))) % 300
         rows.append((k, " ".join(text)))
+    invented = next(k for k in range(700, 800) if zlib.crc32(str(k).encode()) % 7 == 2)
+    rows.append((invented, " ".join(f"zq{k}" for k in range(60))))
     df = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
     out = {r["doc_id"]: r for r in pitman_yor.score_texts(df, held_out(df)).collect()}
     check_counts(rows, out)
-    test = [r for r in out.values() if r["held_out"]]
+    test = [r for k, r in out.items() if r["held_out"] and k != invented]
+    # Each text has 61 tokens.
+    assert out[invented]["score"] < min(r["score"] for r in test)
     # The source has 0.24 digits a word (log10 of its perplexity); word frequencies alone cost 2.5.
     assert sum(r["score"] for r in test) / sum(r["n_tokens"] for r in test) > -0.45
     assert out[3]["score"] == {r["doc_id"]: r for r in pitman_yor.score_texts(df, held_out(df)).collect()}[3]["score"]
