@@ -148,6 +148,11 @@ def filter_flags(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 
 def labelled(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """Adds ``good`` and ``toxic`` from labels of quality 1 and toxic 1; of several labels any counts, and none means false."""
+    """Adds ``good`` and ``toxic`` from labels of quality 1 and toxic 1; of several labels any counts, and none means false.
+
+    Columns of these names in ``docs`` are replaced.
+    """
+    flags = ("good", "toxic")
     known = labels.groupBy(labels[id_col].alias("labelled_id")).agg(F.max(labels["quality"] == 1).alias("good"), F.max(labels["toxic"] == 1).alias("toxic"))
-    return docs.join(known, docs[id_col] == F.col("labelled_id"), "left").select(docs["*"], *(F.coalesce(c, F.lit(False)).alias(c) for c in ("good", "toxic")))
+    kept = [docs[c] for c in docs.columns if c not in flags]
+    return docs.join(known, docs[id_col] == known["labelled_id"], "left").select(*kept, *(F.coalesce(known[c], F.lit(False)).alias(c) for c in flags))

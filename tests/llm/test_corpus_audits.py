@@ -71,7 +71,8 @@ def brute_orders(rows, good, toxic):
 def test_filters_in_all_orders(spark, rows, table):
     labels = spark.createDataFrame([(k, k % 3 % 2, k % 7 == 0) for k in range(0, 90, 2)] + [(4, 1, None), (None, 1, True)], "doc_id long, quality int, toxic boolean")
     labels = labels.withColumn("toxic", F.col("toxic").cast("int"))
-    flags = filter_audit.labelled(filter_audit.filter_flags(table), labels)
+    flags = filter_audit.filter_flags(table).withColumns({"good": F.lit("x"), "labelled_id": F.lit("y")})
+    flags = filter_audit.labelled(flags, labels)
     found = filter_audit.filter_interactions(flags, FILTERS, ["good", "toxic"]).collect()
     good = {k for k in range(0, 90, 2) if k % 3 % 2} | {4}
     expected = brute_orders(rows, good, {k for k in range(0, 90, 2) if k % 7 == 0})
