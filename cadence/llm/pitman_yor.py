@@ -12,6 +12,11 @@ with them its root counts, meet in one bucket; the few very frequent words
 are dealt by word and context. A bucket depends on the others only through
 the tables per context and the root counts of the frequent words. These
 totals have a fixed size and are exchanged after each sweep.
+
+A slice of texts sends each bucket the distinct pairs of context and word that
+it holds, and gets one probability for each. Which text holds which pair stays
+with the slice, so what moves is in proportion to the pairs, however many
+buckets there are and however many texts repeat a pair.
 """
 
 from __future__ import annotations
@@ -82,41 +87,49 @@ def _frequent_words(docs: DataFrame, total_bytes: int) -> np.ndarray:
     return np.array(sorted(w for w, n in found.items() if n > FREQUENT * total), "uint64")
 
 
-# Rows numbered from here on hold a slice's own ids, training flags and token counts.
+# Rows numbered from here on hold what a slice keeps: ids, training flags and token counts of its texts, and the texts of each pair.
 SLICES = 1 << 60
 
-REQUEST = "bucket long, slice long, words binary, contexts_per_word binary, contexts binary, texts_per_context binary, texts binary, times binary"
+REQUEST = "bucket long, slice long, words binary, contexts_per_word binary, contexts binary, learnt binary, texts binary, times binary"
+
+
+def _starts(*sorted_keys: np.ndarray) -> np.ndarray:
+    """Where a new combination of the keys starts."""
+    changes = np.any([k[1:] != k[:-1] for k in sorted_keys], axis=0)
+    return np.flatnonzero(np.concatenate((np.ones(min(1, len(sorted_keys[0])), bool), changes)))
 
 
 def _requests(docs: DataFrame, buckets: int, frequent: np.ndarray) -> DataFrame:
-    """Each slice of texts asks each bucket for the words it holds; one more row keeps the slice's ids."""
+    """Each slice of texts asks each bucket for the pairs it holds; one more row keeps what belongs to the slice."""
 
-    def grouped(keys: np.ndarray, texts: np.ndarray, held_out: np.ndarray, bucket_of, slice_id: int) -> Iterator[tuple]:
+    def grouped(keys: np.ndarray, texts: np.ndarray, held_out: np.ndarray, bucket_of) -> tuple[list[tuple], list[np.ndarray]]:
+        """Messages to the buckets, and texts per pair, texts and times in the order of the messages."""
         if not len(keys):
-            return
+            return [], [np.zeros(0, "uint32")] * 3
         order = np.argsort(keys, kind="stable")
         keys, texts = keys[order], texts[order]
-        first = np.flatnonzero(np.concatenate(([True], (keys[1:] != keys[:-1]) | (texts[1:] != texts[:-1]))))
+        first = _starts(keys, texts)
         times = np.diff(np.append(first, len(keys)))
-        keys, texts = keys[first], (texts[first] * 2 + held_out[texts[first]]).astype("uint16")
-        of = bucket_of(keys)
-        edges = np.flatnonzero(np.concatenate(([True], of[1:] != of[:-1], [True])))
+        keys, texts = keys[first], texts[first]
+        cell = _starts(keys)
+        learnt = np.add.reduceat(times * (1 - held_out[texts]), cell)
+        kept = [np.diff(np.append(cell, len(keys))), texts, times]
+        keys = keys[cell]
+        of, messages = bucket_of(keys), []
+        edges = np.append(_starts(of), len(of))
         for a, b in zip(edges[:-1], edges[1:]):
-            k = keys[a:b]
-            cell = np.flatnonzero(np.concatenate(([True], k[1:] != k[:-1])))
-            words = k[cell] >> LOW
-            word = np.flatnonzero(np.concatenate(([True], words[1:] != words[:-1])))
-            yield (
-                int(of[a]), slice_id, _packed(words[word]), _packed(np.diff(np.append(word, len(cell))).astype("uint32")), _packed((k[cell] & np.uint64(CONTEXTS - 1)).astype("uint16")),
-                _packed(np.diff(np.append(cell, b - a)).astype("uint32")), _packed(texts[a:b]), _packed(times[a:b].astype("uint32")),
-            )
+            words = keys[a:b] >> LOW
+            word = _starts(words)
+            contexts = (keys[a:b] & np.uint64(CONTEXTS - 1)).astype("uint16")
+            messages.append((int(of[a]), _packed(words[word]), _packed(np.diff(np.append(word, b - a)).astype("uint32")), _packed(contexts), _packed(learnt[a:b].astype("uint32")), b"", b""))
+        return messages, kept
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("bucket", pa.int64()), ("slice", pa.int64()), *((c.split()[0], pa.binary()) for c in REQUEST.split(", ")[2:])])
         number = TaskContext.get().partitionId() << 32
         n = np.uint64(buckets)
         for whole in batches:
-            for part in (whole.slice(at, 30_000) for at in range(0, len(whole), 30_000)):
+            for part in (whole.slice(at, 60_000) for at in range(0, len(whole), 60_000)):
                 for start, end in slices(part.column(1)):
                     number += 1
                     batch = part.slice(start, end - start)
@@ -124,12 +137,14 @@ def _requests(docs: DataFrame, buckets: int, frequent: np.ndarray) -> DataFrame:
                     held_out = batch.column(2).to_numpy(zero_copy_only=False).astype("int64")
                     place = np.searchsorted(frequent, words)
                     often = np.isin(words, frequent)
-                    size = np.bincount(texts, minlength=len(batch))
-                    rows = [(SLICES + number, number, _packed(batch.column(0).to_numpy()), _packed(held_out), _packed(size), b"", b"", b"")]
-                    rows += grouped((words[~often] << LOW) | contexts[~often], texts[~often], held_out, lambda k: ((k >> np.uint64(32)) * n) >> np.uint64(32), number)
+                    rare, kept = grouped((words[~often] << LOW) | contexts[~often], texts[~often], held_out, lambda k: ((k >> np.uint64(32)) * n) >> np.uint64(32))
                     # Frequent words go by their number, into buckets of their own by context.
                     own = (contexts[often] * n) >> LOW
-                    rows += [(-1 - b, *rest) for b, *rest in grouped((own << np.uint64(40)) | (place[often].astype("uint64") << LOW) | contexts[often], texts[often], held_out, lambda k: k >> np.uint64(40), number)]
+                    common, kept_too = grouped((own << np.uint64(40)) | (place[often].astype("uint64") << LOW) | contexts[often], texts[often], held_out, lambda k: k >> np.uint64(40))
+                    per_pair, holders, times = (np.concatenate(both) for both in zip(kept, kept_too))
+                    rows = [(b, number, *rest) for b, *rest in rare] + [(-1 - b, number, *rest) for b, *rest in common]
+                    size = np.bincount(texts, minlength=len(batch))
+                    rows.append((SLICES + number, number, _packed(batch.column(0).to_numpy()), _packed(held_out), _packed(size), _packed(per_pair.astype("uint32")), _packed(holders.astype("uint16")), _packed(times.astype("uint32"))))
                     yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
     return docs.mapInArrow(ask, REQUEST)
@@ -139,17 +154,13 @@ def _cells(row: dict, column: str, dtype: str) -> np.ndarray:
     return np.concatenate([_unpacked(part, dtype) for part in row[column]])
 
 
-def _expand(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, Arrays]:
-    """A bucket's requests as one list: cell number and text of each entry, times, and the bucket's training counts."""
+def _expand(row: dict) -> tuple[np.ndarray, Arrays]:
+    """A bucket's requests as one list: the cell of each pair asked for, and the training counts of all cells."""
     words = np.repeat(_cells(row, "words", "uint64"), _cells(row, "contexts_per_word", "uint32")) & np.uint64((1 << 48) - 1)
     if row["bucket"] < 0:
         words &= np.uint64((1 << 24) - 1)
     keys, cell = np.unique((words << LOW) | _cells(row, "contexts", "uint16"), return_inverse=True)
-    cell = np.repeat(cell.astype("int32"), _cells(row, "texts_per_context", "uint32"))
-    texts, times = _cells(row, "texts", "uint16"), _cells(row, "times", "uint32")
-    learnt = texts % 2 == 0
-    count = np.bincount(cell[learnt], times[learnt], len(keys)).astype("int64")
-    return cell, texts // 2, times, {"key": keys, "count": count}
+    return cell, {"key": keys, "count": np.bincount(cell, _cells(row, "learnt", "uint32"), len(keys)).astype("int64")}
 
 
 def _stirling(discount: float) -> np.ndarray:
@@ -315,8 +326,8 @@ def _learn(state: DataFrame, frequent: int) -> Model:
 
 
 def _answers(row: dict, model: Model) -> Iterator[tuple]:
-    """For each slice that asked a bucket: log10 probabilities, base scores and known words, summed by text."""
-    cell, texts, times, cells = _expand(row)
+    """For each slice that asked a bucket: the log10 probability and the word's training count for each of its pairs."""
+    cell, cells = _expand(row)
     key, count = cells["key"], cells["count"]
     context = (key & np.uint64(CONTEXTS - 1)).astype("int64")
     names, word = np.unique(key >> LOW, return_inverse=True)
@@ -334,14 +345,10 @@ def _answers(row: dict, model: Model) -> Iterator[tuple]:
             chance += (count - model.discount * tables + back) / (CONCENTRATION + model.customers[context]) / SAMPLES
     # The chance of any new word, shared among as many new words as known ones: one of them is not likelier than rare known words.
     chance[seen == 0] /= model.types + 1
-    score, base = np.log10(chance), np.log10((seen + 1) / (model.tokens + model.types + 1))
-    at = 0
-    for number, asked in zip(row["slice"], row["texts"]):
-        part = slice(at, at := at + len(_unpacked(asked, "uint16")))
-        who, place = np.unique(texts[part], return_inverse=True)
-        c, n = cell[part], times[part]
-        sums = [np.bincount(place, n * v[c], len(who)) for v in (score, base, seen > 0)]
-        yield number, who.astype("uint16").tobytes(), sums[0].astype("float32").tobytes(), sums[1].astype("float32").tobytes(), sums[2].astype("uint32").tobytes()
+    score, at = np.log10(chance).astype("float32"), 0
+    for number, asked in zip(row["slice"], row["contexts"]):
+        part = cell[at : (at := at + len(_unpacked(asked, "uint16")))]
+        yield number, row["bucket"], _packed(score[part]), _packed(seen[part].astype("uint32"))
 
 
 def score_texts(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -366,7 +373,7 @@ def score_texts(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str
         table = table.combine_chunks().sort_by("slice")
         row = {c: table.column(c).to_pylist() for c in ("slice", *asked)} | {"bucket": table.column("bucket")[0].as_py(), **dict.fromkeys(STATE)}
         if row["bucket"] < SLICES:
-            row |= _summary(row["bucket"], _expand(row)[3], len(frequent))
+            row |= _summary(row["bucket"], _expand(row)[1], len(frequent))
         return pa.Table.from_pylist([row], schema=pa.schema([("bucket", pa.int64()), ("slice", pa.list_(pa.int64())), *((c, pa.list_(pa.binary())) for c in asked), *((c, pa.binary()) for c in STATE)]))
 
     requests = _requests(docs, 1 + size // BUCKET_BYTES, frequent)
@@ -374,26 +381,26 @@ def score_texts(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str
     buckets = state.where(F.col("bucket") < SLICES)
     model = _learn(buckets.select("bucket", *STATE), len(frequent))
 
+    tokens, types = model.tokens, model.types
+
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(len(batch)):
                 columns = zip(*_answers(batch.slice(at, 1).to_pylist()[0], model))
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.binary() if k else pa.int64()) for k, c in enumerate(columns)], names=["slice", "a", "b", "c", "d"])
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.binary() if k > 1 else pa.int64()) for k, c in enumerate(columns)], names=["slice", "bucket", "scores", "seen"])
 
     def add_up(table: pa.Table) -> pa.Table:
-        """Adds the buckets' answers for each text of a slice."""
-        rows = table.sort_by("bucket").select(["bucket", "a", "b", "c", "d"]).to_pylist()
+        """Puts the buckets' answers in the order in which the slice asked, and adds them up for each text."""
+        rows = sorted(table.to_pylist(), key=lambda r: (r["bucket"] >= SLICES, r["bucket"] < 0, abs(r["bucket"])))
         own = rows.pop()
-        ids, held, size = (_unpacked(own[c], "int64") for c in "abc")
-        sums = np.zeros((3, len(ids)))
-        for row in rows:
-            who = np.frombuffer(row["a"], "uint16")
-            for total, (c, kind) in zip(sums, (("b", "float32"), ("c", "float32"), ("d", "uint32"))):
-                total[who] += np.frombuffer(row[c], kind)
-        n = len(ids)
-        return pa.table({"id": ids, "held_out": held.astype(bool), "n_tokens": size, "n_known": sums[2].astype("int64"), "train_tokens": np.full(n, model.tokens), "base_score": sums[1], "score": sums[0]})
-
-    answers = buckets.drop(*STATE).mapInArrow(answer, "slice long, a binary, b binary, c binary, d binary").withColumn("bucket", F.lit(0).cast("long"))
-    own = state.where(F.col("bucket") >= SLICES).select(F.col("slice")[0].alias("slice"), *[F.col(c)[0].alias(n) for c, n in zip(asked, "abcd")], "bucket")
-    scored = answers.unionByName(own).groupBy("slice").applyInArrow(add_up, "id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+        ids, held, size = (_unpacked(own[c], "int64") for c in asked[:3])
+        per_pair, texts, times = (_unpacked(own[c], kind) for c, kind in zip(asked[3:], ("uint32", "uint16", "uint32")))
+        score, seen = (np.repeat(np.concatenate([_unpacked(r[c], kind) for r in rows]), per_pair) for c, kind in (("scores", "float32"), ("seen", "uint32")))
+        base = np.log10((seen + 1.0) / (tokens + types + 1))
+        known, base, score = (np.bincount(texts, times * v, len(ids)) for v in (seen > 0, base, score.astype("float64")))
+        return pa.table({"id": ids, "held_out": held.astype(bool), "n_tokens": size, "n_known": known.astype("int64"), "train_tokens": np.full(len(ids), tokens), "base_score": base, "score": score})
+
+    answers = buckets.drop(*STATE).mapInArrow(answer, "slice long, bucket long, scores binary, seen binary")
+    own = state.where(F.col("bucket") >= SLICES).select(F.col("slice")[0].alias("slice"), "bucket", *[F.col(c)[0].alias(c) for c in asked])
+    scored = answers.unionByName(own, allowMissingColumns=True).groupBy("slice").applyInArrow(add_up, "id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
     return scored.withColumnRenamed("id", id_col)
