@@ -90,8 +90,9 @@ def block_keys(shingles: np.ndarray) -> np.ndarray:
         name = np.uint64((band << 40) + 1)
         out.append(mixed(np.bitwise_xor.reduceat(shingles, starts) ^ mixed(held + name)))
         if len(starts) <= _most_apart(size, min(top, size * 100 // PERCENT)):
-            # Equal blocks may all be empty in such sets. A pair can only be missed if that holds for both, so these alone join on empty blocks.
-            out.append(mixed(mixed(np.setdiff1d(np.arange(blocks, dtype="uint64"), held) + name)))
+            # Equal blocks may all be empty in such sets, which are small. A pair can only be missed if that holds for both.
+            # Linked sets have a shingle in common among the smallest of each, so these join on them.
+            out.append(mixed(shingles[: size + size * -PERCENT // 100 + 1] ^ mixed(np.array([name]))))
     return np.concatenate(out)
 
 
@@ -220,5 +221,5 @@ def _close(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
 def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` whose id names their class, with their columns unchanged."""
     classes = near_duplicates(docs, id_col, text_col)
-    dropped = classes.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("__id")).distinct()
-    return docs.join(dropped, docs[id_col] == F.col("__id"), "left_anti")
+    dropped = classes.where(F.col(id_col) != F.col("component_id")).select(id_col).distinct()
+    return docs.join(dropped, docs[id_col] == dropped[id_col], "left_anti")

@@ -83,3 +83,11 @@ def test_linked_sets_share_a_block():
             a, b = np.sort(pool[:size]), np.sort(np.concatenate((pool[lost:size], pool[size : size + added])))
             if 100 * (size - lost) >= 80 * (size + added):
                 assert np.intersect1d(similarity_join.block_keys(a), similarity_join.block_keys(b)).size
+
+
+def test_unrelated_short_texts_share_no_blocks():
+    """Sets of four shingles often fall into one block; that alone must not bring them together."""
+    rng = np.random.default_rng(3)
+    sets = np.sort(rng.integers(0, 1 << 63, (20_000, 4), dtype="uint64") * np.uint64(2), axis=1)
+    keys = np.concatenate([np.unique(similarity_join.block_keys(s)) for s in sets])
+    assert len(np.unique(keys)) == len(keys)
