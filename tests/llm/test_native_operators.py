@@ -7,6 +7,7 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from cadence.llm import content_dedup, license_scan, line_filter, mixing
 
@@ -88,6 +89,23 @@ def test_stubs_are_rejected_where_they_are_the_majority(spark):
     assert all(out[200 + k]["removed_words"] == 8 for k in range(20))
 
 
+def test_host_of_stubs_only_and_removed_lines(spark):
+    """Pages made up for the test: one host has nothing but a menu, a footer and two words; the other has texts under them."""
+    menu, footer = "Menu home about contact login help search news", "all our pages are made with care since 1999"
+    stubs = [(k, f"{menu}\nx{k} y{k}\n{footer}", "stubs") for k in range(60)]
+    own = [" ".join(f"w{k}n{i}" for i in range(30)) for k in range(30)]
+    pages = [(100 + k, f"{menu}\n\n{own[k]}\n{footer}\n{menu.upper()}", "pages") for k in range(30)]
+    other = [(100, "another text of the same id " + own[0], "pages"), (None, f"{menu}\n{own[1]} and more", "pages"), (None, "too short", "pages")]
+    df = spark.createDataFrame(stubs + pages + pages[:3] + other, "doc_id long, text string, source string").withColumn("body", F.lit(1)).withColumn("removed_lines", F.lit("x"))
+    out = line_filter.quality_rules(df, max_docs=10).collect()
+    assert len(out) == 96 and all(r["kept"] == (r["n_words"] > 20) for r in out)
+    assert {r["removed_words"] for r in out if r["n_words"] == 55} == {25}
+    kept = line_filter.kept_documents(df, max_docs=10)
+    assert kept.columns == df.columns
+    texts = sorted(r["text"] for r in kept.collect())
+    assert texts == sorted(["\n" + t for t in own + own[:3]] + [other[0][1], own[1] + " and more"])
+
+
 def test_license_places_and_notices(spark, docs, corpus):
     texts = [
         "Free. Licensed under the Apache License, Version 2.0.\nmore apache LICENSE here",
