@@ -14,8 +14,12 @@ from cadence.llm.text import read_documents, stored
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that fail the text measures or are little more than boilerplate."""
-    return line_filter.kept_documents(docs)
+    """Removes boilerplate lines, and documents that fail the text measures or are little more than such lines.
+
+    Null and blank texts fail. ``n_chars`` is counted again, as texts get shorter.
+    """
+    kept = line_filter.kept_documents(docs)
+    return kept.withColumns({c: F.length("text").cast(docs.schema[c].dataType) for c in docs.columns if c == "n_chars"})
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
