@@ -32,6 +32,8 @@ SHINGLE = 5
 PERCENT = 80
 # Longs of the bit sketch.
 SKETCH = 8
+# Longs of the marks that tell which texts a comparison needs.
+MARKS = 1 << 19
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -158,11 +160,24 @@ def _linked(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
     both = pairs
     for end in ("a", "b"):
         both = both.join(nodes.select(F.col("node").alias(end), F.col("doc").alias(f"doc_{end}")), end)
+    both = stored(both, "pairs-to-compare")
     for end in ("a", "b"):
-        both = both.join(docs.select(F.col("id").alias(f"doc_{end}"), F.col("body").alias(f"text_{end}")), f"doc_{end}")
+        texts = _perhaps_in(docs, both.select(F.col(f"doc_{end}").alias("id")))
+        both = both.join(texts.select(F.col("id").alias(f"doc_{end}"), F.col("body").alias(f"text_{end}")), f"doc_{end}")
     return both.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
 
+def _perhaps_in(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents whose id is in ``ids`` and few others, found where they are, so that no other text moves.
+
+    Ids are marked in a bit field of fixed size; ids that share a bit are let through.
+    """
+    spot = F.pmod(F.xxhash64("id"), F.lit(64 * MARKS))
+    at, bit = F.floor(spot / 64).alias("at"), (spot % 64).cast("int").alias("bit")
+    marks = ids.select(at, bit).groupBy("at").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits"))
+    return docs.select("*", at, bit).join(F.broadcast(marks), "at").where(F.getbit("bits", "bit") == 1).select(*docs.columns)
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: ``id_col``, ``n_shingles`` and ``component_id``.
 

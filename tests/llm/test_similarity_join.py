@@ -91,3 +91,12 @@ def test_unrelated_short_texts_share_no_blocks():
     sets = np.sort(rng.integers(0, 1 << 63, (20_000, 4), dtype="uint64") * np.uint64(2), axis=1)
     keys = np.concatenate([np.unique(similarity_join.block_keys(s)) for s in sets])
     assert len(np.unique(keys)) == len(keys)
+
+
+def test_only_texts_to_compare_are_looked_up(spark):
+    docs = spark.range(-500, 20_000).selectExpr("id", "cast(id as string) as body")
+    wanted = [-500, -1, 0, 63, 64, 7_000, 19_999]
+    found = {r["id"] for r in similarity_join._perhaps_in(docs, spark.createDataFrame([(i,) for i in wanted * 2], "id long")).collect()}
+    assert found >= set(wanted)
+    assert len(found) < 20
+    assert similarity_join._perhaps_in(docs, spark.createDataFrame([], "id long")).isEmpty()
