@@ -5,7 +5,8 @@ keeps the XOR of its shingles. Sketches of two texts differ in at most as
 many blocks as the texts differ in shingles. Texts of similarity 0.8 or more
 differ in at most a ninth of their joint size, so with more blocks than that
 (per band of text sizes) at least one block is equal: texts are joined on
-equal blocks. The pairs found are thinned by the Hamming distance of short
+equal blocks. Of its blocks a set needs only as many as can differ and one
+more, the first in an order that all sets share. The pairs found are thinned by the Hamming distance of short
 bit sketches, a lower bound of the difference too, and the rest is compared
 in full.
 
@@ -32,6 +33,9 @@ SHINGLE = 5
 PERCENT = 80
 # Longs of the bit sketch.
 SKETCH = 8
+# Sets over this size fill that sketch, so they have a wider one too, which is compared before their texts move.
+LARGE = 800
+WIDE_SKETCH = 64
 # Longs of the marks that tell which texts a comparison needs.
 MARKS = 1 << 19
 
@@ -66,12 +70,13 @@ def _fingerprint(shingles: np.ndarray) -> int:
 
 def _bands(size: int) -> Iterator[tuple[int, int]]:
     """Bands in which a set can meet a partner, with their largest size: its own, and the next if a larger partner can lie there."""
+    # A band is as wide as two steps from a set to its largest partner, so that half of the sets need the next one.
     top, band = SHINGLE, 0
     while top < size:
-        top, band = top * 100 // PERCENT, band + 1
+        top, band = top * 100**2 // PERCENT**2, band + 1
     yield band, top
     if (top + 1) * PERCENT <= size * 100:
-        yield band + 1, top * 100 // PERCENT
+        yield band + 1, top * 100**2 // PERCENT**2
 
 
 def _most_apart(size: int, other: int) -> int:
@@ -80,7 +85,7 @@ def _most_apart(size: int, other: int) -> int:
 
 
 def block_keys(shingles: np.ndarray) -> np.ndarray:
-    """Keys of the set's sketch blocks in each of its bands."""
+    """Keys of the set's sketch blocks in each of its bands: the least ones, one more than can differ from those of a linked set."""
     size, out = len(shingles), []
     for band, top in _bands(size):
         apart = _most_apart(top, top)
@@ -90,30 +95,35 @@ def block_keys(shingles: np.ndarray) -> np.ndarray:
         starts = np.flatnonzero(np.concatenate(([True], block[1:] != block[:-1])))
         held = block[starts]
         name = np.uint64((band << 40) + 1)
-        out.append(mixed(np.bitwise_xor.reduceat(shingles, starts) ^ mixed(held + name)))
-        if len(starts) <= _most_apart(size, min(top, size * 100 // PERCENT)):
+        keys = mixed(np.bitwise_xor.reduceat(shingles, starts) ^ mixed(held + name))
+        differ = _most_apart(size, min(top, size * 100 // PERCENT))
+        out.append(np.sort(keys)[: differ + 1])
+        if len(starts) <= differ:
             # Equal blocks may all be empty in such sets, which are small. A pair can only be missed if that holds for both.
             # Linked sets have a shingle in common among the smallest of each, so these join on them.
             out.append(mixed(shingles[: size + size * -PERCENT // 100 + 1] ^ mixed(np.array([name]))))
     return np.concatenate(out)
 
 
-def bit_sketch(shingles: np.ndarray) -> np.ndarray:
+def bit_sketch(shingles: np.ndarray, longs: int = SKETCH) -> np.ndarray:
     """Parities of the number of shingles per bit."""
-    bits = np.bincount((shingles & np.uint64(64 * SKETCH - 1)).astype("int64"), minlength=64 * SKETCH) & 1
+    bits = np.bincount((shingles & np.uint64(64 * longs - 1)).astype("int64"), minlength=64 * longs) & 1
     return np.packbits(bits.astype("uint8")).view("int64")
 
 
 def _sets(docs: DataFrame) -> DataFrame:
-    """Per document: its set's name and size."""
+    """Per document: its set's name, size and sketches."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [(_fingerprint(s), len(s), *bit_sketch(s).tolist()) for s in shingle_sets(batch.column(1))]
+            sets, wide = [], []
+            for s in shingle_sets(batch.column(1)):
+                sets.append((_fingerprint(s), len(s), *bit_sketch(s).tolist()))
+                wide.append(bit_sketch(s, WIDE_SKETCH) if len(s) > LARGE else None)
             columns = [pa.array(c, pa.int64()) for c in zip(*sets)] if sets else [pa.array([], pa.int64())] * (2 + SKETCH)
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["id", "node", "size", *_sketch()])
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns, pa.array(wide, pa.list_(pa.int64()))], names=["id", "node", "size", *_sketch(), "wide"])
 
-    return docs.mapInArrow(describe, "id long, node long, size long, " + ", ".join(f"{c} long" for c in _sketch()))
+    return docs.mapInArrow(describe, "id long, node long, size long, " + ", ".join(f"{c} long" for c in _sketch()) + ", wide array<long>")
 
 
 def _sketch() -> list[str]:
@@ -159,8 +169,10 @@ def _linked(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
     # Texts are looked up by document, so that they move once for each end of a pair.
     both = pairs
     for end in ("a", "b"):
-        both = both.join(nodes.select(F.col("node").alias(end), F.col("doc").alias(f"doc_{end}")), end)
-    both = stored(both, "pairs-to-compare")
+        both = both.join(nodes.select(F.col("node").alias(end), *[F.col(c).alias(f"{c}_{end}") for c in ("doc", "size", "wide")]), end)
+    apart = F.aggregate(F.zip_with("wide_a", "wide_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
+    both = both.where(F.coalesce(_allowed(apart, F.col("size_a"), F.col("size_b")), F.lit(True)))
+    both = stored(both.select("a", "b", "doc_a", "doc_b"), "pairs-to-compare")
     for end in ("a", "b"):
         texts = _perhaps_in(docs, both.select(F.col(f"doc_{end}").alias("id")))
         both = both.join(texts.select(F.col("id").alias(f"doc_{end}"), F.col("body").alias(f"text_{end}")), f"doc_{end}")
@@ -188,7 +200,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     docs = docs.select(docs[id_col].cast("long").alias("id"), F.coalesce(docs[text_col], F.lit("")).alias("body"))
     sets = stored(_sets(docs), "shingle-sets")
-    nodes = stored(sets.where("size > 0").groupBy("node").agg(F.min("id").alias("doc"), *[F.first(c).alias(c) for c in ("size", *_sketch())]), "shingle-nodes")
+    nodes = stored(sets.where("size > 0").groupBy("node").agg(F.min("id").alias("doc"), *[F.first(c).alias(c) for c in ("size", *_sketch())], F.first("wide").alias("wide")), "shingle-nodes")
 
     # Keys that two different nodes hold; the rest, nearly all, end here.
     by_key = Window.partitionBy("key")
@@ -207,7 +219,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     # Blocks that still join different classes.
     held = shared.join(classes, "node").select("key", "node", "comp")
     open_keys = held.groupBy("key").agg(F.min("comp").alias("low"), F.max("comp").alias("high")).where("low != high").select("key")
-    held = stored(held.join(open_keys, "key").join(nodes, "node"), "open-blocks")
+    held = stored(held.join(open_keys, "key").join(nodes.drop("wide"), "node"), "open-blocks")
     a, b = held.alias("a"), held.alias("b")
     across = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.comp") < F.col("b.comp")) & _may_link()).select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
     far = stored(_linked(across, nodes, docs), "other-links")
@@ -224,7 +236,12 @@ def _may_link():
     """Whether the sizes and bit sketches of rows ``a`` and ``b`` allow a link."""
     size_a, size_b = F.col("a.size"), F.col("b.size")
     apart = sum((F.bit_count(F.col(f"a.{c}").bitwiseXOR(F.col(f"b.{c}"))) for c in _sketch()), F.lit(0))
-    return (F.least(size_a, size_b) * 100 >= F.greatest(size_a, size_b) * PERCENT) & (apart * (100 + PERCENT) <= (size_a + size_b) * (100 - PERCENT))
+    return (F.least(size_a, size_b) * 100 >= F.greatest(size_a, size_b) * PERCENT) & _allowed(apart, size_a, size_b)
+
+
+def _allowed(apart, size_a, size_b):
+    """Whether linked sets of these sizes can be so many shingles apart."""
+    return apart * (100 + PERCENT) <= (size_a + size_b) * (100 - PERCENT)
 
 
 def _close(pairs: DataFrame, nodes: DataFrame) -> DataFrame:

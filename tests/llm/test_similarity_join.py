@@ -100,3 +100,15 @@ def test_only_texts_to_compare_are_looked_up(spark):
     assert found >= set(wanted)
     assert len(found) < 20
     assert similarity_join._perhaps_in(docs, spark.createDataFrame([], "id long")).isEmpty()
+
+
+def test_a_set_gives_few_keys():
+    rng = np.random.default_rng(8)
+    counts = [len(similarity_join.block_keys(np.unique(rng.integers(0, 1 << 63, n, dtype="uint64") * np.uint64(2)))) / n for n in range(200, 2000, 7)]
+    assert max(counts) < 0.51
+    assert sum(counts) / len(counts) < 0.42
+
+
+def test_long_near_copies_are_linked(spark):
+    rows = list(enumerate(near_copies(random.Random(9), 12, (801, 1000, 2500), lambda n: n // 30)))
+    assert result(spark.createDataFrame(rows, "doc_id long, text string")) == brute_force(rows)
