@@ -162,3 +162,18 @@ def test_hubs_are_spread_over_tasks(spark, monkeypatch):
     finally:
         spark.conf.unset("spark.sql.adaptive.enabled")
     assert sum(sizes) == 600 and max(sizes) < 350
+
+
+def test_terms_and_artists_are_numbered(spark):
+    """Equal terms share a number and different ones do not; artists keep their order."""
+    rows = [(f"a{k % 7}", f"t{k}") for k in range(3000)] + [("b", "t5"), ("b", "T5"), ("b", "t5 "), ("b", "")]
+    numbered = operators._numbered_terms(spark.createDataFrame(rows, "artist_id string, term string"))
+    assert dict(numbered.dtypes)["term"] == "int"
+    assert numbered.count() == len(rows) and numbered.select("term").distinct().count() == len({t for _, t in rows})
+    names = ["b", "a", "é", "Z", "aa", "a", "10", "9"]
+    found = operators.numbered_artists(spark.createDataFrame([(n,) for n in names], "name string").repartition(4))
+    assert [r["name"] for r in sorted(found.collect(), key=lambda r: r["number"])] == sorted(set(names), key=str.encode)
+    pairs = spark.createDataFrame([("a", "b"), ("b", "a"), ("a", "é")], "x string, y string")
+    there = operators.with_numbers(pairs, found, "x", "y")
+    assert dict(there.dtypes) == {"x": "bigint", "y": "bigint"}
+    assert sorted(map(tuple, operators.with_names(there, found, "x", "y").select("x", "y").collect())) == [("a", "b"), ("a", "é"), ("b", "a")]
