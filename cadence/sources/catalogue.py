@@ -1,9 +1,11 @@
 """The song catalogue table: one row per track, upserted by version.
 
 An upsert writes the merged catalogue as a new version of the table and then
-switches to it, so a stop on the way loses nothing. A batch that is run again
-gives the same table, because the winner of each track is decided by its
-version key ``(sent_at, file_name, line_no)`` and never by arrival order.
+switches to it, so a stop on the way loses nothing. Small batches are added
+beside the last version instead, and readers take the newest row of each track.
+A batch that is run again gives the same table, because the winner of each track
+is decided by its version key ``(sent_at, file_name, line_no)`` and never by
+arrival order.
 """
 
 from __future__ import annotations
@@ -54,6 +56,16 @@ def latest_versions(deliveries: DataFrame) -> DataFrame:
     ).select(*TYPED_COLUMNS, *VERSION_COLS)
 
 
+def newest(rows: DataFrame) -> DataFrame:
+    """The row with the newest version of each track.
+
+    Struct ordering puts null fields first, so a row without a version loses to any delivery.
+    """
+    fields = [c for c in TYPED_COLUMNS if c != "track_id"]
+    best = rows.groupBy("track_id").agg(F.max(F.struct(*VERSION_COLS, *fields)).alias("row"))
+    return best.select("track_id", "row.*").select(*TYPED_COLUMNS, *VERSION_COLS)
+
+
 def merged(current: DataFrame, deliveries: DataFrame) -> DataFrame:
     """The catalogue with delivered records (typed, with sent_at, file_name, line_no) worked in."""
     key = F.struct(F.col("version_sent_at"), F.col("version_file"), F.col("version_line"))
@@ -80,5 +92,13 @@ def upsert(spark: SparkSession, path: str, deliveries: DataFrame) -> None:
     versions.update(spark, path, lambda current: merged(current, deliveries))
 
 
+def upsert_batch(spark: SparkSession, path: str, deliveries: DataFrame) -> None:
+    """As ``upsert``, but writes only the delivered tracks, and the whole catalogue once these have piled up."""
+    versions.add(spark, path, latest_versions(deliveries))
+    if versions.crowded(spark, path):
+        versions.update(spark, path, newest)
+
+
 def read(spark: SparkSession, path: str) -> DataFrame:
-    return versions.read(spark, path).select(*CATALOGUE_COLUMNS)
+    rows, additions = versions.read_parts(spark, path)
+    return (newest(rows) if additions else rows).select(*CATALOGUE_COLUMNS)

@@ -45,6 +45,16 @@ def last_run(spark: SparkSession, out_dir: str) -> tuple[str | None, int]:
     return next(filter(None, (_named(spark, mark) for mark in reversed(marks))), None), len(marks)
 
 
+def runs_from(spark: SparkSession, out_dir: str, prefix: str) -> tuple[list[str], int]:
+    """Names of the complete runs from the last one that begins with ``prefix`` on, and how many numbers are taken."""
+    marks, names = _marks(spark, out_dir), []
+    for mark in reversed(marks):
+        names.append(_named(spark, mark))
+        if names[-1].startswith(prefix):
+            break
+    return [n for n in reversed(names) if n], len(marks)
+
+
 def commit(spark: SparkSession, out_dir: str, run: str, before: int) -> bool:
     """Marks a run as the one after the first ``before``; False if another run was quicker."""
     fs, mark = file_system(spark, f"{out_dir.rstrip('/')}/{FOLDER}/{before + 1:010}")

@@ -78,7 +78,7 @@ def merge_song_lines(spark: SparkSession, source: str, catalogue_path: str, out_
         accepted = song_src.parse_accepted_lines(lines, keep=("file_name", "line_no", "sent_at")).cache()
         try:
             if not accepted.isEmpty():
-                catalogue.upsert(spark, catalogue_path, accepted)
+                catalogue.upsert_batch(spark, catalogue_path, accepted)
         finally:
             accepted.unpersist()
 

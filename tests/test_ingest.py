@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 import tempfile
 
 import duckdb
@@ -11,7 +12,7 @@ import pytest
 
 from cadence.functions.parsing import parse_key, parse_measure
 from cadence.plans import ingest
-from cadence.sources import commits, loads
+from cadence.sources import catalogue, commits, loads, versions
 from cadence.sources import songs as song_src
 from cadence.sources.tables import SONG_FIELDS
 from cadence.streaming import jobs
@@ -118,6 +119,35 @@ def test_streaming_ingest_restarts_without_repeats(spark):
     assert quarantine == 2
 
 
+def test_a_batch_writes_only_its_own_tracks(spark, tmp_path, monkeypatch):
+    src, out, path = (str(tmp_path / name) for name in ("arrivals", "stream", "catalogue"))
+    # made-up songs and delivery lines for the test
+    rng = random.Random(1)
+    songs = spark.createDataFrame([tuple([f"TR{i}", *[f"x{rng.random()}" for _ in range(25)]]) for i in range(500)], SONG_FIELDS)
+    catalogue.create(spark, path, song_src.clean_song_measures(songs))
+    day = [dt.datetime(2026, 1, d) for d in range(1, 5)]
+    batches = [
+        [("f3", 1, day[2], day[2], _line("TR1", "-3"))],
+        [("f2", 1, day[1], day[3], _line("TR1", "-2")), ("f2", 2, day[1], day[3], _line("NEW", "-2"))],
+        [("f3", 1, day[2], day[3], _line("TR1", "-3"))],
+    ]
+
+    def arrive(lines):
+        spark.createDataFrame(lines, jobs.LINE_SCHEMA).coalesce(1).write.mode("append").parquet(src)
+        rows = {r["track_id"]: (r["loudness"], r["version_sent_at"]) for r in jobs.merge_song_lines(spark, src, path, out).collect()}
+        assert len(rows) == (500 if lines is batches[0] else 501) and rows["TR1"] == (-3.0, day[2]) and rows["TR2"] == (0.0, None)
+        return rows
+
+    for lines in batches:
+        rows = arrive(lines)
+    assert rows["NEW"] == (-2.0, day[1])
+    assert spark.read.parquet(f"{path}/version-*", f"{path}/addition-*").count() == 500 + 4
+    # Once additions have piled up, the catalogue is written anew.
+    monkeypatch.setattr(versions, "MOST_ADDITIONS", 4)
+    assert arrive(batches[2]) == rows
+    assert versions.read_parts(spark, path)[1] == 0 and versions.read(spark, path).count() == 501
+
+
 def song_rows(table):
     return sorted(tuple("" if v is None else str(v) for v in r) for r in table.select("file_name", "line_no", "track_id", "duration", "song_hotness").collect())
 
