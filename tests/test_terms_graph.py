@@ -144,6 +144,18 @@ def test_moving_centres(spark):
     assert {r["node"]: (r["distance"], r["label"]) for r in last.collect()} == expected[-1][1]
 
 
+def test_numbered_artists_and_long_paths(spark):
+    """Artists may be given by number, and distances beyond 2^42 stay exact; the graphs are made up."""
+    table = spark.createDataFrame([(1, 2, 3), (2, 3, 0), (7, 8, 1)], "artist_a long, artist_b long, commonality long")
+    history, last = operators.cluster_graph(table, {0: 1, 1: 7}, 1)
+    assert history == [({0: 1, 1: 7}, {0: 3, 1: 2})]
+    assert {tuple(r) for r in last.select("node", "distance", "label").collect()} == {(1, 0, 0), (2, 250_000, 0), (3, 1_250_000, 0), (7, 0, 1), (8, 500_000, 1)}
+    far = 2**42 + 1
+    arcs = spark.createDataFrame([(1, 3, far), (2, 3, far), (3, 4, 1)], "src long, dst long, length long")
+    found = operators.multi_source_shortest_paths(arcs, spark.createDataFrame([(1, 9), (2, 5)], "node long, label int"))
+    assert {tuple(r) for r in found.select("node", "distance", "label").collect()} == {(1, 0, 9), (2, 0, 5), (3, far, 5), (4, far + 1, 5)}
+
+
 def test_hubs_are_spread_over_tasks(spark, monkeypatch):
     """One artist with half of all pairs and most terms; the numbers are made up."""
     rng = random.Random(5)
