@@ -128,6 +128,21 @@ def test_graph_clusters_in_all_rounds(spark, sf001, shared):
         assert r["top_terms"] == sorted(terms_, key=lambda t: (-terms_[t], t))[:5]
 
 
+def test_cluster_profile_prepares_terms_once(spark, tmp_path):
+    """The terms compared in clustering are also those that are counted; the tables are made up."""
+    tables = {
+        "song_info": ("artist_id string, track_id string, artist_familiarity string", [("a", "t1", "0.9"), ("a", "t1", "0.9"), ("a", "t2", "0.9"), ("b", "t3", "0.1"), ("x", "t4", "0.5")]),
+        "similar_artist": ("artist_id string, similar_artist_id string", [("a", "b"), ("b", "c"), (" b ", "c"), ("c", None)]),
+        "artist_term": ("artist_id string, term string", [("a", "rock"), ("b", "rock"), ("b", "rock"), ("b", "Rock"), ("c", "pop"), ("c", None), ("x", "jazz")]),
+    }
+    for name, (schema, rows) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / f"{name}.parquet"))
+    profile = graph.graph_cluster_profile(spark, str(tmp_path))
+    found = {r["trendsetter_id"]: (r["artists"], r["tracks"], r["top_terms"]) for r in profile.collect()}
+    assert found == {"a": (1, 2, ["rock"]), "b": (2, 1, ["Rock", "pop", "rock"])}
+    assert not any("artist_term.parquet" in f for f in profile.inputFiles())
+
+
 def test_moving_centres(spark):
     """Distances are repaired where centres move; the graph is made up."""
     rng = random.Random(11)
